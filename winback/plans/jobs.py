@@ -422,8 +422,7 @@ def reviews_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _monitor(spark: SparkSession, tables_dir: str, name: str, by_restaurant: bool) -> DataFrame:
     apply_job_settings(spark)
     monitor = ReviewMonitor(spark, _store(spark, tables_dir), name, by_restaurant)
-    source = f"{tables_dir.rstrip('/')}/fact_ratings.parquet"
-    query = monitor.run(source)
+    query = monitor.run(tables_dir, file_glob="fact_ratings.parquet")
     query.awaitTermination()
     return monitor.result()
 

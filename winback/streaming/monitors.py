@@ -63,13 +63,17 @@ class ReviewMonitor:
         entry.coalesce(1).write.mode("append").parquet(self._log)
 
     def run(self, source_dir: str, max_files_per_trigger: int | None = None,
-            available_now: bool = True):
+            available_now: bool = True, file_glob: str | None = None):
         """Start the stream over the Parquet review files in `source_dir`.
 
-        With `available_now` the query processes every file present and stops;
-        call again later to pick up new files from the checkpoint.
+        `file_glob` keeps only matching file names, e.g. to stream one table's
+        file out of a folder holding several.  With `available_now` the query
+        processes every file present and stops; call again later to pick up new
+        files from the checkpoint.
         """
         reader = self.spark.readStream.schema(RATINGS.schema)
+        if file_glob:
+            reader = reader.option("pathGlobFilter", file_glob)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         stream = self._keyed(reader.parquet(source_dir))
