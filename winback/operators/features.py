@@ -1,29 +1,40 @@
 """Per-customer recency, frequency, monetary and experience features.
 
-All features come out of one `groupBy('customer_id').agg(...)`: a partial
-aggregate per partition, one shuffle of at most one row per customer and
-partition, and a final aggregate.  A customer holding a large share of the
-rows is therefore combined map-side and never lands in one task as raw rows.
+The features are defined over the rows of the wide order table (one per
+matched order line and matching review), so an order with three lines counts
+three times.  None of them reads a line-level column, though: every input is
+an order, review, delivery, restaurant or courier attribute.  So the rows are
+never materialized.  Instead
+
+* order lines are reduced to (order_id, restaurant_id, n_lines) and reviews
+  to their distinct rows with a copy count, each by a partial + final
+  aggregate, so a hot order or a large group of copied rows is combined
+  map-side before any shuffle;
+* the reduced tables are joined at order grain (all joins keyed on order_id);
+* each joined row carries a weight, n_lines x n_copies, the number of wide-table
+  rows it stands for, and every count, sum and mean below is weighted by it.
+
+All features then come out of one `groupBy('customer_id').agg(...)`: a
+partial aggregate per partition, one shuffle of at most one row per customer
+and partition, and a final aggregate, so a customer holding a large share of
+the rows never lands in one task as raw rows.
 
 `live` means is_cancelled = 0; `pre` means pre_crisis = 1 and `post` means
-pre_crisis = 0 (Crisis and Recovery).  Sums and means of doubles are exact
-(see `winback.functions.exact`) so reruns rank customers identically.
+pre_crisis = 0 (Crisis and Recovery).  Money, ratings and scores are rounded
+to six decimals and summed as decimals, so results are exact and reruns rank
+customers identically (see `winback.functions.exact`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winback.config import DEFAULT_CONFIG, RecoveryConfig
-from winback.functions.exact import exact_mean, exact_sum
-from winback.operators.details import (
-    REVIEW_KEYS,
-    bounded_broadcast,
-    by_order,
-    order_lines,
-    reviews_with_keys,
-)
+from winback.functions.prep import PREP_BANDS
+from winback.operators.details import REVIEW_KEYS, bounded_broadcast, reviews_with_keys
 from winback.operators.prepare import (
     prepare_deliveries,
     prepare_delivery_partners,
@@ -31,10 +42,11 @@ from winback.operators.prepare import (
     prepare_ratings,
     prepare_restaurants,
 )
-from winback.session import shuffle_partitions
 from winback.sources.readers import Tables
 
-# Columns of the wide table the features read.
+WEIGHT = "_w"
+
+# Columns (besides the weight) the features read.
 FEATURE_INPUTS = (
     "customer_id", "order_timestamp", "pre_crisis", "is_cancelled", "total_amount",
     "discount_amount", "rating", "sentiment_score", "review_sentiment", "food_sentiment",
@@ -74,6 +86,44 @@ FEATURE_GROUPS = {
     "sla_compliance_rate": ("sla_compliance_rate",),
 }
 
+# prep_time_level only takes these values (0 for an unknown band).
+PREP_LEVELS = tuple(range(0, len(PREP_BANDS) + 1))
+
+
+def _w() -> Column:
+    return F.col(WEIGHT)
+
+
+def weighted_count(cond: Column) -> Column:
+    """Rows meeting `cond`, counting each row `weight` times."""
+    return F.coalesce(F.sum(F.when(cond, _w())), F.lit(0).cast("bigint"))
+
+
+def weighted_sum(c: str, cond: Column, scale: int = 6) -> Column:
+    """Exact weighted sum of `c` (rounded to `scale` decimals) over rows meeting `cond`;
+    NULL when no such row has a value."""
+    x = F.col(c).cast(f"decimal(18,{scale})")
+    return F.sum(F.when(cond, x * _w())).cast("double")
+
+
+def weighted_mean(c: str, cond: Column, scale: int = 6) -> Column:
+    """Weighted mean of the non-NULL values of `c` over rows meeting `cond`."""
+    has = cond & F.col(c).isNotNull()
+    return weighted_sum(c, has, scale) / F.sum(F.when(has, _w()))
+
+
+def level_mode(c: str = "prep_time_level", levels: tuple[int, ...] = PREP_LEVELS) -> Column:
+    """Most frequent value of a column with a small closed domain; lowest on ties,
+    NULL when every value is NULL.
+
+    One weighted count per level keeps the aggregate a plain (codegen'd) hash
+    aggregate with a fixed-size buffer; `mode()` would need a map per group.
+    """
+    ranked = [F.struct(weighted_count(F.col(c) == lv).alias("n"), F.lit(-lv).alias("neg"))
+              for lv in levels]
+    best = F.greatest(*ranked)
+    return F.when(best["n"] > 0, -best["neg"]).cast("int")
+
 
 def _feature_exprs(cfg: RecoveryConfig) -> dict[str, Column]:
     live = F.col("is_cancelled") == 0
@@ -83,63 +133,138 @@ def _feature_exprs(cfg: RecoveryConfig) -> dict[str, Column]:
     as_of = F.lit(cfg.as_of)
     start = F.lit(cfg.crisis_start.date())
     zero = F.lit(0)
+    every = F.lit(True)
 
-    def when(cond: Column, c: str) -> Column:
-        return F.when(cond, F.col(c))
+    def mean0(c: str, cond: Column) -> Column:
+        return F.coalesce(weighted_mean(c, cond), F.lit(0.0))
 
-    def mean0(cond: Column, c: str) -> Column:
-        return F.coalesce(exact_mean(when(cond, c)), F.lit(0.0))
+    def sum0(c: str, cond: Column) -> Column:
+        return F.coalesce(weighted_sum(c, cond), F.lit(0.0))
 
-    def total0(cond: Column, c: str) -> Column:
-        return F.coalesce(F.sum(when(cond, c)), zero.cast("bigint"))
+    def total0(c: str, cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, F.col(c) * _w())), zero.cast("bigint"))
 
+    slack = F.col("delayed_delivery_mins")
     return {
         "recency_days": F.coalesce(F.datediff(as_of, F.max(day)), zero),
-        "frequency": F.count_if(live),
-        "monetary": F.coalesce(exact_sum(when(live, "total_amount")), F.lit(0.0)),
+        "frequency": weighted_count(live),
+        "monetary": sum0("total_amount", live),
         "recency_days_pre": F.coalesce(F.datediff(start, F.max(F.when(pre, day))), zero),
         "recency_days_post": F.coalesce(F.datediff(as_of, F.max(F.when(post, day))), zero),
-        "frequency_pre": F.count_if(live & pre),
-        "frequency_post": F.count_if(live & post),
-        "monetary_pre": F.coalesce(exact_sum(when(live & pre, "total_amount")), F.lit(0.0)),
-        "monetary_post": F.coalesce(exact_sum(when(live & post, "total_amount")), F.lit(0.0)),
-        "discount_used_pre": mean0(live & pre, "discount_amount"),
-        "discount_used_post": mean0(live & post, "discount_amount"),
-        "rating_pre": mean0(live & pre, "rating"),
-        "rating_post": mean0(live & post, "rating"),
-        "sentiment_score_pre": mean0(live & pre, "sentiment_score"),
-        "sentiment_score_post": mean0(live & post, "sentiment_score"),
-        "cummulative_review_sentiment_pre": total0(live & pre, "review_sentiment"),
-        "cummulative_review_sentiment_post": total0(live & post, "review_sentiment"),
-        "cummulative_food_sentiment_pre": total0(live & pre, "food_sentiment"),
-        "cummulative_food_sentiment_post": total0(live & post, "food_sentiment"),
-        "cummulative_service_sentiment_pre": total0(live & pre, "service_sentiment"),
-        "cummulative_service_sentiment_post": total0(live & post, "service_sentiment"),
-        "prep_time_mode": F.mode("prep_time_level", deterministic=True),
-        "delivery_rating_pre": mean0(live & pre, "avg_rating"),
-        "delivery_rating_post": mean0(live & post, "avg_rating"),
-        "cummulative_delivery_sentiment": F.coalesce(F.sum("delivery_sentiment"),
-                                                     zero.cast("bigint")),
-        "expected_delivery_delayed": F.coalesce(F.avg("delayed_delivery_mins"), F.lit(0.0)),
+        "frequency_pre": weighted_count(live & pre),
+        "frequency_post": weighted_count(live & post),
+        "monetary_pre": sum0("total_amount", live & pre),
+        "monetary_post": sum0("total_amount", live & post),
+        "discount_used_pre": mean0("discount_amount", live & pre),
+        "discount_used_post": mean0("discount_amount", live & post),
+        "rating_pre": mean0("rating", live & pre),
+        "rating_post": mean0("rating", live & post),
+        "sentiment_score_pre": mean0("sentiment_score", live & pre),
+        "sentiment_score_post": mean0("sentiment_score", live & post),
+        "cummulative_review_sentiment_pre": total0("review_sentiment", live & pre),
+        "cummulative_review_sentiment_post": total0("review_sentiment", live & post),
+        "cummulative_food_sentiment_pre": total0("food_sentiment", live & pre),
+        "cummulative_food_sentiment_post": total0("food_sentiment", live & post),
+        "cummulative_service_sentiment_pre": total0("service_sentiment", live & pre),
+        "cummulative_service_sentiment_post": total0("service_sentiment", live & post),
+        "prep_time_mode": level_mode(),
+        "delivery_rating_pre": mean0("avg_rating", live & pre),
+        "delivery_rating_post": mean0("avg_rating", live & post),
+        "cummulative_delivery_sentiment": total0("delivery_sentiment", every),
+        "expected_delivery_delayed": F.coalesce(
+            F.sum(slack * _w()) / F.sum(F.when(slack.isNotNull(), _w())), F.lit(0.0)),
         "sla_compliance_rate": F.floor(
-            F.count_if(F.col("delayed_delivery_mins") >= 0) * 100 / F.count(F.lit(1))
-        ).cast("double"),
+            weighted_count(slack >= 0) * 100 / F.sum(_w())).cast("double"),
     }
 
 
 def aggregate_features(rows: DataFrame, cfg: RecoveryConfig = DEFAULT_CONFIG,
                        columns: tuple[str, ...] = CUSTOMER_RFM_COLUMNS[1:]) -> DataFrame:
-    """Group feature rows (wide-table shape, see FEATURE_INPUTS) by customer."""
+    """Group weighted feature rows (FEATURE_INPUTS plus `_w`) by customer.
+
+    Rows without a `_w` column count once each.
+    """
+    if WEIGHT not in rows.columns:
+        rows = rows.withColumn(WEIGHT, F.lit(1).cast("bigint"))
     exprs = _feature_exprs(cfg)
     return rows.groupBy("customer_id").agg(*(exprs[c].alias(c) for c in columns))
 
 
+def _dimension_attributes(rows: DataFrame, t: Tables, cfg: RecoveryConfig) -> DataFrame:
+    """Adds prep_time_level (order's restaurant) and avg_rating (order's courier).
+
+    Both dimensions are fixed-size; they are broadcast after a row-count check."""
+    rest = bounded_broadcast(prepare_restaurants(t.restaurants)
+                             .select("restaurant_id", "prep_time_level"), cfg.broadcast_max_rows)
+    couriers = bounded_broadcast(prepare_delivery_partners(t.delivery_partners)
+                                 .select("delivery_partner_id", "avg_rating"),
+                                 cfg.broadcast_max_rows)
+    return (rows.join(rest, "restaurant_id", "left")
+            .join(couriers, "delivery_partner_id", "left"))
+
+
+def line_grain_rows(t: Tables, cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Weighted rows standing for the wide-table rows, one per (order, distinct review).
+
+    Weight = matching lines x copies of the review (1 when the order has no
+    review).  Lines match an order on (order_id, restaurant_id), reviews on
+    (order_id, customer_id, restaurant_id); a NULL key never matches.
+    """
+    orders = prepare_orders(t.orders, cfg).select(
+        "order_id", "customer_id", "restaurant_id", "delivery_partner_id", "order_timestamp",
+        "pre_crisis", "is_cancelled", "total_amount", "discount_amount")
+    lines = (t.order_items.groupBy("order_id", "restaurant_id")
+             .agg(F.count(F.lit(1)).alias("_lines")))
+    reviews = prepare_ratings(
+        reviews_with_keys(t.ratings)
+        .groupBy(*REVIEW_KEYS, "rating", "review_text", "sentiment_score")
+        .agg(F.count(F.lit(1)).alias("_copies")))
+    deliveries = prepare_deliveries(t.deliveries).select("order_id", "delayed_delivery_mins")
+    # Deliveries first: the order side is then hash-partitioned on order_id,
+    # which the line and review joins reuse (their keys include order_id), so
+    # only the small pre-aggregated line and review tables are moved to match.
+    rows = (orders.join(deliveries, "order_id", "left")
+            .join(lines, ["order_id", "restaurant_id"], "inner")
+            .join(reviews, list(REVIEW_KEYS), "left")
+            .withColumn(WEIGHT, F.col("_lines") * F.coalesce(F.col("_copies"), F.lit(1))))
+    return _dimension_attributes(rows, t, cfg).select(*FEATURE_INPUTS, WEIGHT)
+
+
+def order_grain_rows(t: Tables, cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row per distinct order that has at least one matched line.
+
+    The order carries its latest review (NULL review times last; ties broken by
+    the remaining review columns ascending, NULLs last), its delivery record and
+    its own restaurant's prep level.  The latest review is picked with a
+    grouped `min_by`, a partial aggregate, so an order with very many review
+    copies is reduced map-side.
+    """
+    orders = prepare_orders(t.orders, cfg)
+    lines = t.order_items.select("order_id", "restaurant_id").distinct()
+    matched = orders.join(lines, ["order_id", "restaurant_id"], "left_semi")
+
+    r = reviews_with_keys(t.ratings)
+    micros = F.unix_micros(F.col("review_timestamp").cast("timestamp"))
+    order_key = F.struct(
+        F.col("review_timestamp").isNull().alias("a"), (F.lit(0) - micros).alias("b"),
+        F.col("rating").isNull().alias("c"), F.col("rating").alias("d"),
+        F.col("review_text").isNull().alias("e"), F.col("review_text").alias("f"),
+        F.col("sentiment_score").isNull().alias("g"), F.col("sentiment_score").alias("h"))
+    latest = (r.groupBy(*REVIEW_KEYS)
+              .agg(F.min_by(F.struct("rating", "review_text", "sentiment_score"), order_key)
+                   .alias("_r"))
+              .select(*REVIEW_KEYS, "_r.rating", "_r.review_text", "_r.sentiment_score"))
+    deliveries = prepare_deliveries(t.deliveries).select("order_id", "delayed_delivery_mins")
+    rows = (matched.join(deliveries, "order_id", "left")
+            .join(prepare_ratings(latest), list(REVIEW_KEYS), "left"))
+    return _dimension_attributes(rows, t, cfg).select(*FEATURE_INPUTS)
+
+
 def feature_rows(t: Tables, cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rows the customer features aggregate, at the configured grain."""
     if cfg.grain == "order":
         return order_grain_rows(t, cfg)
-    # Customer and dish attributes feed no feature; their joins are left out.
-    return order_lines(t, cfg, customers=False, menu=False).select(*FEATURE_INPUTS)
+    return line_grain_rows(t, cfg)
 
 
 def customer_rfm(t: Tables, cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -153,42 +278,6 @@ def feature_group(t: Tables, name: str, cfg: RecoveryConfig = DEFAULT_CONFIG) ->
     return aggregate_features(feature_rows(t, cfg), cfg, cols).select("customer_id", *cols)
 
 
-def order_grain_rows(t: Tables, cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One feature row per distinct order that has at least one matched line.
-
-    The order carries its latest review (NULL review times last; ties broken by
-    the remaining review columns ascending, NULLs last), its delivery record and
-    its own restaurant's prep level.  Everything is keyed on order_id, so the
-    semi-join, the review pick and the delivery join share one partitioning.
-    """
-    spark = t.orders.sparkSession
-    n = shuffle_partitions(spark)
-    orders = by_order(prepare_orders(t.orders, cfg), n)
-    lines = by_order(t.order_items.select("order_id", "restaurant_id"), n)
-    matched = orders.join(lines, ["order_id", "restaurant_id"], "left_semi")
-
-    order_by = [F.col("review_timestamp").desc_nulls_last(), F.col("rating").asc_nulls_last(),
-                F.col("review_text").asc_nulls_last(), F.col("sentiment_score").asc_nulls_last()]
-    reviews = by_order(reviews_with_keys(prepare_ratings(t.ratings)), n)
-    latest = (reviews
-              .withColumn("_rank", F.row_number().over(
-                  Window.partitionBy(*REVIEW_KEYS).orderBy(*order_by)))
-              .where(F.col("_rank") == 1).drop("_rank"))
-
-    rest = bounded_broadcast(prepare_restaurants(t.restaurants)
-                             .select("restaurant_id", "prep_time_level"), cfg.broadcast_max_rows)
-    couriers = bounded_broadcast(prepare_delivery_partners(t.delivery_partners)
-                                 .select("delivery_partner_id", "avg_rating"),
-                                 cfg.broadcast_max_rows)
-    deliveries = by_order(prepare_deliveries(t.deliveries), n)
-    rows = (matched.join(latest, list(REVIEW_KEYS), "left")
-            .join(deliveries, "order_id", "left")
-            .join(rest, "restaurant_id", "left")
-            .join(couriers, "delivery_partner_id", "left"))
-    return rows.select(*FEATURE_INPUTS)
-
-
 def customer_rfm_order_grain(t: Tables, cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
     """customer_rfm counted once per order instead of once per line."""
-    from dataclasses import replace
     return customer_rfm(t, replace(cfg, grain="order"))
