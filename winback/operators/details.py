@@ -1,17 +1,18 @@
 """The wide order-line table and the joins that build it.
 
-Join plan.  Every fact table is hash-partitioned on order_id exactly once:
-order lines, reviews and delivery records are repartitioned on it, and the
-deduplicated orders (after their customer attributes are attached at order
-grain, which is cheaper than at line grain) are too.  With
-`spark.sql.requireAllClusterKeysForCoPartition=false` the joins on
-(order_id, restaurant_id) and (order_id, customer_id, restaurant_id) then reuse
-that partitioning, so the three fact joins run in one stage without moving the
-wide rows again.  order_id is near-unique, so this partitioning is never
-skewed, whatever a hot restaurant or customer does.  Restaurants, dishes and
-couriers do not grow with the orders; they are broadcast after a row count
-proves them small, and otherwise left to a shuffle join.  Customers grow with
-the data and are never forced into a broadcast.
+Join plan.  Exact copies are collapsed before anything moves: orders are
+deduplicated, and lines and reviews become distinct rows carrying a copy
+count, each by a partial + final aggregate, so a group of copies holding a
+large share of a table is a single row in every shuffle.  The order side is
+built first (orders, customer, delivery record, reviews); it ends up
+hash-partitioned on order_id, and with
+`spark.sql.requireAllClusterKeysForCoPartition=false` the line join on
+(order_id, restaurant_id) reuses that partitioning, so only the lines move.
+Restaurants, dishes and couriers do not grow with the orders; they are
+broadcast after a row count proves them small, and otherwise left to a
+shuffle join.  Customers grow with the data and are never forced into a
+broadcast.  Finally every joined row is expanded back into line copies x
+review copies rows (see `expand_copies`).
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from winback.config import DEFAULT_CONFIG, RecoveryConfig
 from winback.operators.prepare import (
     distinct_orders,
+    with_copy_counts,
     prepare_deliveries,
     prepare_delivery_partners,
     prepare_menu_items,
@@ -61,83 +63,114 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def by_order(df: DataFrame, n: int) -> DataFrame:
-    return df.repartition(n, "order_id")
-
-
 def reviews_with_keys(ratings: DataFrame) -> DataFrame:
     """Reviews that can match an order: a NULL key never matches, so those rows
-    are dropped before the shuffle instead of piling up in one partition."""
+    are dropped before any shuffle instead of piling up in one partition."""
     return ratings.where(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull()
                          & F.col("restaurant_id").isNotNull())
 
 
+# --- copies ------------------------------------------------------------------------------------
+
+COPIES = "_copies"
+EXPAND_CHUNK = 1_000
+
+
+def expand_copies(df: DataFrame, copies: str = COPIES, chunk: int = EXPAND_CHUNK) -> DataFrame:
+    """Turn each row back into `copies` identical rows and drop the count.
+
+    Rows with at most `chunk` copies expand where they are.  Larger counts are
+    first cut into pieces of `chunk` copies and the pieces spread round-robin
+    over the partitions, so no task generates a large copy group alone.
+    """
+    cols = [c for c in df.columns if c != copies]
+    n = F.col(copies)
+    small = (df.where(n <= chunk)
+             .select(*cols, F.explode(F.array_repeat(F.lit(0), n.cast("int"))).alias("_x"))
+             .drop("_x"))
+    pieces = (df.where(n > chunk)
+              .select(*cols, n.alias("_n"),
+                      F.explode(F.sequence(F.lit(0), ((n - 1) / chunk).cast("long")))
+                      .alias("_piece"))
+              .withColumn("_size", F.least(F.lit(chunk).cast("long"),
+                                           F.col("_n") - F.col("_piece") * chunk))
+              .repartition(shuffle_partitions(df.sparkSession)))
+    big = (pieces.select(*cols, F.explode(F.array_repeat(F.lit(0), F.col("_size").cast("int")))
+                         .alias("_x"))
+           .drop("_x"))
+    return small.unionByName(big)
+
+
 # --- the three fact joins, on their own -------------------------------------------------------
 
+LINE_COLUMNS = ("order_id", "item_id", "menu_item_id", "restaurant_id", "quantity", "unit_price",
+                "item_discount", "line_total")
+ORDER_COLUMNS = ("customer_id", "delivery_partner_id", "order_timestamp", "subtotal_amount",
+                 "discount_amount", "delivery_fee", "total_amount", "is_cod", "is_cancelled")
+
+
+def _matched_lines_counted(order_items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Distinct matched lines with their copy count and the order's raw columns."""
+    lines = with_copy_counts(order_items.select(*LINE_COLUMNS), "_line_copies")
+    return distinct_orders(orders).join(lines, ["order_id", "restaurant_id"], "inner")
+
+
 def join_orders(order_items: DataFrame, orders: DataFrame) -> DataFrame:
     """Order lines whose (order_id, restaurant_id) matches a distinct order, with the
-    order's columns (flags as raw text).  Unmatched lines are dropped."""
-    o = distinct_orders(orders)
-    n = shuffle_partitions(order_items.sparkSession)
-    out = by_order(order_items, n).join(by_order(o, n), ["order_id", "restaurant_id"], "inner")
-    return out.select(
-        "order_id", "item_id", "menu_item_id", "restaurant_id", "quantity", "unit_price",
-        "item_discount", "line_total", "customer_id", "delivery_partner_id", "order_timestamp",
-        "subtotal_amount", "discount_amount", "delivery_fee", "total_amount", "is_cod",
-        "is_cancelled")
-
-
-def join_ratings(matched_lines: DataFrame, ratings: DataFrame) -> DataFrame:
+    order's columns (flags as raw text).  Unmatched lines are dropped; repeated
+    lines are kept (joined once, then expanded)."""
+    out = _matched_lines_counted(order_items, orders).withColumnRenamed("_line_copies", COPIES)
+    return expand_copies(out).select(*LINE_COLUMNS, *ORDER_COLUMNS)
+
+
+def join_ratings(order_items: DataFrame, orders: DataFrame, ratings: DataFrame) -> DataFrame:
     """Each matched line once per review equal on order, customer and restaurant;
     once with NULL review columns when it has none."""
-    n = shuffle_partitions(matched_lines.sparkSession)
-    r = by_order(reviews_with_keys(ratings).select(
-        *REVIEW_KEYS, "rating", "review_text", "review_timestamp", "sentiment_score"), n)
-    out = by_order(matched_lines, n).join(r, list(REVIEW_KEYS), "left")
-    return out.select("order_id", "item_id", "customer_id", "restaurant_id", "rating",
-                      "review_text", "review_timestamp", "sentiment_score")
+    review_cols = ("rating", "review_text", "review_timestamp", "sentiment_score")
+    reviews = with_copy_counts(reviews_with_keys(ratings).select(*REVIEW_KEYS, *review_cols),
+                               "_review_copies")
+    out = (_matched_lines_counted(order_items, orders)
+           .join(reviews, list(REVIEW_KEYS), "left")
+           .withColumn(COPIES, F.col("_line_copies") * F.coalesce(F.col("_review_copies"), F.lit(1))))
+    return expand_copies(out.select("order_id", "item_id", "customer_id", "restaurant_id",
+                                    *review_cols, COPIES))
 
 
-def join_menu_items(matched_lines: DataFrame, menu_items: DataFrame,
+def join_menu_items(order_items: DataFrame, orders: DataFrame, menu_items: DataFrame,
                     max_broadcast_rows: int = DEFAULT_CONFIG.broadcast_max_rows) -> DataFrame:
     """Each matched line with its dish, only when the dish belongs to the line's restaurant."""
     menu = bounded_broadcast(
         menu_items.select("menu_item_id", "restaurant_id", "item_name", "category", "is_veg",
                           "price"), max_broadcast_rows)
-    out = matched_lines.join(menu, ["menu_item_id", "restaurant_id"], "left")
-    return out.select("order_id", "item_id", "menu_item_id", "restaurant_id", "item_name",
-                      "category", "is_veg", "price")
+    out = (_matched_lines_counted(order_items, orders)
+           .join(menu, ["menu_item_id", "restaurant_id"], "left")
+           .withColumnRenamed("_line_copies", COPIES))
+    return expand_copies(out.select("order_id", "item_id", "menu_item_id", "restaurant_id",
+                                    "item_name", "category", "is_veg", "price", COPIES))
 
 
 # --- the wide table ---------------------------------------------------------------------------
 
-def order_lines(t: Tables, cfg: RecoveryConfig = DEFAULT_CONFIG, *, customers: bool = True,
-                menu: bool = True) -> DataFrame:
+def order_lines(t: Tables, cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
     """Matched order lines joined to everything the wide table carries.
 
-    `customers` and `menu` can be switched off for consumers that read none of
-    their columns: dimension keys are unique, so those left joins never change
-    the rows, only add columns.
+    Orders are deduplicated, and exact copies of lines and of reviews are
+    collapsed to one row with a copy count, all by partial aggregates before
+    any shuffle.  The order side (orders, customer, delivery, reviews) is built
+    first; the join to the lines then reuses its order_id partitioning.  Each
+    joined row is finally expanded to line copies x review copies rows.
     """
-    spark = t.orders.sparkSession
-    n = shuffle_partitions(spark)
     limit = cfg.broadcast_max_rows
-
     orders = prepare_orders(t.orders, cfg)
-    if customers:
-        cust = t.customers.select(
-            "customer_id", "signup_date", F.col("city").alias("customer_city"),
-            "acquisition_channel")
-        orders = orders.join(cust, "customer_id", "left")
-    orders = by_order(orders, n)
-
-    lines = by_order(t.order_items, n)
-    reviews = by_order(reviews_with_keys(prepare_ratings(t.ratings)), n)
-    deliveries = by_order(prepare_deliveries(t.deliveries), n)
-
-    wide = (lines.join(orders, ["order_id", "restaurant_id"], "inner")
-            .join(reviews, list(REVIEW_KEYS), "left")
-            .join(deliveries, "order_id", "left"))
+    cust = t.customers.select(
+        "customer_id", "signup_date", F.col("city").alias("customer_city"), "acquisition_channel")
+    reviews = prepare_ratings(with_copy_counts(reviews_with_keys(t.ratings), "_review_copies"))
+    deliveries = prepare_deliveries(t.deliveries)
+    order_side = (orders.join(cust, "customer_id", "left")
+                  .join(deliveries, "order_id", "left")
+                  .join(reviews, list(REVIEW_KEYS), "left"))
+    lines = with_copy_counts(t.order_items, "_line_copies")
+    wide = order_side.join(lines, ["order_id", "restaurant_id"], "inner")
 
     rest = bounded_broadcast(prepare_restaurants(t.restaurants).select(
         "restaurant_id", "restaurant_name", F.col("city").alias("restaurant_city"),
@@ -147,13 +180,14 @@ def order_lines(t: Tables, cfg: RecoveryConfig = DEFAULT_CONFIG, *, customers: b
         "delivery_partner_id", "partner_name", F.col("city").alias("delivery_partner_city"),
         "vehicle_type", "employment_type", "avg_rating",
         F.col("is_active").alias("is_delivery_partner_active")), limit)
-    wide = wide.join(rest, "restaurant_id", "left").join(couriers, "delivery_partner_id", "left")
-    if menu:
-        dishes = bounded_broadcast(prepare_menu_items(t.menu_items).select(
-            "menu_item_id", "restaurant_id", "item_name", "category", "is_veg",
-            F.col("price").alias("menu_price")), limit)
-        wide = wide.join(dishes, ["menu_item_id", "restaurant_id"], "left")
-    return wide
+    dishes = bounded_broadcast(prepare_menu_items(t.menu_items).select(
+        "menu_item_id", "restaurant_id", "item_name", "category", "is_veg",
+        F.col("price").alias("menu_price")), limit)
+    wide = (wide.join(rest, "restaurant_id", "left")
+            .join(couriers, "delivery_partner_id", "left")
+            .join(dishes, ["menu_item_id", "restaurant_id"], "left"))
+    return wide.withColumn(
+        COPIES, F.col("_line_copies") * F.coalesce(F.col("_review_copies"), F.lit(1)))
 
 
 def order_details(t: Tables, cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -163,7 +197,7 @@ def order_details(t: Tables, cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
     with several reviews appears once per review; exact repeated order rows
     count once and nothing else is deduplicated.
     """
-    return order_lines(t, cfg).select(*ORDER_DETAILS_COLUMNS)
+    return expand_copies(order_lines(t, cfg).select(*ORDER_DETAILS_COLUMNS, COPIES))
 
 
 # --- diagnostics of the joins -----------------------------------------------------------------
@@ -180,28 +214,27 @@ def missing_key_rows(details: DataFrame) -> DataFrame:
 
 def unmatched_order_lines(order_items: DataFrame, orders: DataFrame) -> DataFrame:
     """Lines the wide table drops: 'no_order' when no order has their order_id,
-    else 'restaurant_mismatch'.  Both anti-joins are keyed on order_id first."""
-    n = shuffle_partitions(order_items.sparkSession)
-    keys = by_order(orders.select("order_id", "restaurant_id").distinct(), n)
-    ids = by_order(orders.select("order_id").distinct(), n)
-    lines = by_order(order_items.select("order_id", "item_id", "restaurant_id"), n)
+    else 'restaurant_mismatch'.  Line copies are collapsed before the anti-join
+    and expanded after it."""
+    keys = orders.select("order_id", "restaurant_id").distinct()
+    known = orders.select("order_id").distinct().withColumn("_known", F.lit(True))
+    lines = with_copy_counts(order_items.select("order_id", "item_id", "restaurant_id"))
     dropped = lines.join(keys, ["order_id", "restaurant_id"], "left_anti")
-    known = ids.withColumn("_known", F.lit(True))
-    return (dropped.join(known, "order_id", "left")
-            .select("order_id", "item_id", "restaurant_id",
-                    F.when(F.col("_known"), F.lit("restaurant_mismatch"))
-                    .otherwise(F.lit("no_order")).alias("reason")))
+    out = dropped.join(known, "order_id", "left").select(
+        "order_id", "item_id", "restaurant_id",
+        F.when(F.col("_known"), F.lit("restaurant_mismatch")).otherwise(F.lit("no_order"))
+        .alias("reason"), COPIES)
+    return expand_copies(out)
 
 
 def multi_review_orders(orders: DataFrame, ratings: DataFrame) -> DataFrame:
     """Distinct orders matched by two or more reviews on all three keys."""
-    n = shuffle_partitions(orders.sparkSession)
     per_order = (reviews_with_keys(ratings)
                  .groupBy(*REVIEW_KEYS)
                  .agg(F.count(F.lit(1)).alias("n_reviews"),
                       F.count_distinct(F.struct("rating", "review_text", "review_timestamp",
-                                                "sentiment_score")).alias("_n_distinct"))
+                                                "sentiment_score")).alias("n_distinct_reviews"))
                  .where(F.col("n_reviews") >= 2))
     o = distinct_orders(orders).select(*REVIEW_KEYS)
-    return (by_order(o, n).join(by_order(per_order, n), list(REVIEW_KEYS), "inner")
-            .select("order_id", "n_reviews", F.col("_n_distinct").alias("n_distinct_reviews")))
+    return o.join(per_order, list(REVIEW_KEYS), "inner").select(
+        "order_id", "n_reviews", "n_distinct_reviews")

@@ -25,13 +25,35 @@ from winback.functions import (
 from winback.sources.readers import Tables
 
 
+def with_copy_counts(df: DataFrame, name: str = "_copies") -> DataFrame:
+    """Distinct rows of `df` with the number of times each occurs, in column `name`.
+
+    A partial + final aggregate: exact copies collapse map-side, so even a copy
+    group holding a large share of the table is one row before any shuffle.
+    Spark normalizes -0.0 to 0.0 in grouping keys; to return values exactly as
+    stored, a double column is grouped on its (exact) text form and carried
+    through unchanged.
+    """
+    floats = [c for c, t in df.dtypes if t in ("double", "float")]
+    keys = [F.col(c) for c in df.columns if c not in floats]
+    keys += [F.col(c).cast("string").alias(f"_exact_{c}") for c in floats]
+    counted = df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in floats],
+                                    F.count(F.lit(1)).alias(name))
+    return counted.select(*df.columns, name)
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """`df.distinct()` that returns every value exactly as stored (see with_copy_counts)."""
+    return with_copy_counts(df).select(*df.columns)
+
+
 def distinct_orders(orders: DataFrame) -> DataFrame:
     """One row per distinct order row: exact repeats of a row count once.
 
     Rows that share an order_id but differ elsewhere are both kept; the key
     audit reports them.
     """
-    return orders.distinct()
+    return distinct_rows(orders)
 
 
 def with_phase(orders: DataFrame, cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from winback.operators.prepare import distinct_rows
 from winback.sources.store import StoredTable
 
 
@@ -20,7 +21,7 @@ def split_order_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     The window is partitioned by order_id, which holds a handful of rows at
     most, so no task ever holds a large group.
     """
-    distinct = feed.distinct()
+    distinct = distinct_rows(feed)
     versions = distinct.withColumn("_versions",
                                    F.count(F.lit(1)).over(Window.partitionBy("order_id")))
     clean = versions.where(F.col("_versions") == 1).drop("_versions")
@@ -68,7 +69,7 @@ def reviews_upsert(feed: DataFrame, root: str, table: str = "reviews") -> DataFr
     """
     spark = feed.sparkSession
     store = StoredTable(spark, root, table)
-    distinct = feed.distinct()
+    distinct = distinct_rows(feed)
     if not store.exists():
         return store.replace(distinct)
     stored = store.read()

@@ -11,7 +11,7 @@ from winback.functions.flags import is_live
 from winback.functions.phases import is_pre
 from winback.functions.sentiment import is_negative_phrase
 from winback.operators import segments as seg
-from winback.operators.prepare import distinct_orders
+from winback.operators.prepare import distinct_orders, distinct_rows
 
 # Recovery priority of each level-1 group; 'Others' gets none.
 PRIORITY = {seg.RECOVERABLE: 1, seg.STRATEGY: 2, seg.LOW_PRIORITY: 3}
@@ -102,7 +102,8 @@ def complaint_followup_queue(segments: DataFrame, ratings: DataFrame) -> DataFra
     unhappy = segments.where(F.col("segmentation_level_2").isin(seg.LOYAL_UNHAPPY, seg.NEW_UNHAPPY)
                              ).select("customer_id", "segmentation_level_2")
     complaints = ratings.where(F.col("customer_id").isNotNull()
-                               & is_negative_phrase("review_text")).distinct()
+                               & is_negative_phrase("review_text"))
+    complaints = distinct_rows(complaints)
     return complaints.join(unhappy, "customer_id", "inner").select(
         "customer_id", "segmentation_level_2", "order_id", "restaurant_id", "review_text",
         "rating", "review_timestamp")

@@ -111,13 +111,12 @@ def join_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def join_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return det.join_ratings(det.join_orders(t.order_items, t.orders), t.ratings)
+    return det.join_ratings(t.order_items, t.orders, t.ratings)
 
 
 def join_menu_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return det.join_menu_items(det.join_orders(t.order_items, t.orders), t.menu_items,
-                               CFG.broadcast_max_rows)
+    return det.join_menu_items(t.order_items, t.orders, t.menu_items, CFG.broadcast_max_rows)
 
 
 def order_details(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,9 +16,8 @@ from winback.functions.exact import exact_mean, exact_sum, pct
 from winback.functions.flags import is_live, yes_no
 from winback.functions.phases import crisis_phase, is_pre
 from winback.functions.sentiment import is_negative_phrase
-from winback.operators.details import REVIEW_KEYS, bounded_broadcast, by_order, reviews_with_keys
-from winback.operators.prepare import distinct_orders, prepare_ratings
-from winback.session import shuffle_partitions
+from winback.operators.details import COPIES, REVIEW_KEYS, bounded_broadcast, reviews_with_keys
+from winback.operators.prepare import distinct_orders, prepare_ratings, with_copy_counts
 
 
 def _orders(orders: DataFrame, cfg: RecoveryConfig) -> DataFrame:
@@ -30,12 +29,11 @@ def _orders(orders: DataFrame, cfg: RecoveryConfig) -> DataFrame:
 
 
 def _with_delivery(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
-    n = shuffle_partitions(orders.sparkSession)
     d = deliveries.select("order_id", "actual_delivery_time_mins", "expected_delivery_time_mins",
                           (F.col("expected_delivery_time_mins")
                            - F.col("actual_delivery_time_mins")).alias("slack"),
                           F.lit(True).alias("delivered"))
-    return by_order(orders, n).join(by_order(d, n), "order_id", "left")
+    return orders.join(d, "order_id", "left")
 
 
 def _order_kpis() -> list[Column]:
@@ -171,21 +169,36 @@ def courier_sla_by_phase(orders: DataFrame, deliveries: DataFrame, partners: Dat
 
 def reviews_of_orders(orders: DataFrame, ratings: DataFrame,
                       cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Reviews matched to a distinct order on order, customer and restaurant, with the
-    order's phase, `pre` flag and live flag.  Unmatched reviews are dropped."""
-    n = shuffle_partitions(orders.sparkSession)
+    """Distinct reviews matched to a distinct order on order, customer and restaurant,
+    with `_copies` (how often the review row occurs), the order's phase, `pre`
+    flag and live flag.  Unmatched reviews are dropped.
+
+    Copies are collapsed by a partial aggregate before the join, so a review
+    copied very many times is one row in the shuffle; counts and means below
+    weight each row by `_copies`.
+    """
     o = _orders(orders, cfg).select(*REVIEW_KEYS, "order_timestamp", "crisis_phase", "live",
                                     is_pre("order_timestamp", cfg).alias("pre"))
-    r = reviews_with_keys(prepare_ratings(ratings))
-    return by_order(r, n).join(by_order(o, n), list(REVIEW_KEYS), "inner")
+    r = prepare_ratings(with_copy_counts(reviews_with_keys(ratings)))
+    return r.join(o, list(REVIEW_KEYS), "inner")
+
+
+def _copies_where(cond: Column) -> Column:
+    return F.coalesce(F.sum(F.when(cond, F.col(COPIES))), F.lit(0).cast("bigint"))
+
+
+def _weighted_mean(c: str, cond: Column) -> Column:
+    has = cond & F.col(c).isNotNull()
+    total = F.sum(F.when(has, F.col(c).cast("decimal(18,6)") * F.col(COPIES))).cast("double")
+    return total / F.sum(F.when(has, F.col(COPIES)))
 
 
 def _rating_change(rows: DataFrame, key: str) -> DataFrame:
     rated = rows.where(F.col("rating").isNotNull())
     return rated.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n_ratings"),
-        exact_mean(F.when(F.col("pre"), F.col("rating"))).alias("rating_pre"),
-        exact_mean(F.when(~F.col("pre"), F.col("rating"))).alias("rating_post"),
+        _copies_where(F.lit(True)).alias("n_ratings"),
+        _weighted_mean("rating", F.col("pre")).alias("rating_pre"),
+        _weighted_mean("rating", ~F.col("pre")).alias("rating_post"),
     ).withColumn("change", F.col("rating_post") - F.col("rating_pre"))
 
 
@@ -216,10 +229,10 @@ def complaint_mix_by_phase(orders: DataFrame, ratings: DataFrame,
     """Reviews per phase complaining about food, delivery and service, and their shares."""
     rows = reviews_of_orders(orders, ratings, cfg)
     per = rows.groupBy("crisis_phase").agg(
-        F.count(F.lit(1)).alias("n_reviews"),
-        F.count_if(F.col("food_sentiment") == -1).alias("n_food"),
-        F.count_if(F.col("delivery_sentiment") == -1).alias("n_delivery"),
-        F.count_if(F.col("service_sentiment") == -1).alias("n_service"))
+        _copies_where(F.lit(True)).alias("n_reviews"),
+        _copies_where(F.col("food_sentiment") == -1).alias("n_food"),
+        _copies_where(F.col("delivery_sentiment") == -1).alias("n_delivery"),
+        _copies_where(F.col("service_sentiment") == -1).alias("n_service"))
     return per.select("crisis_phase", "n_reviews", "n_food", "n_delivery", "n_service",
                       *[pct(F.col(f"n_{a}"), F.col("n_reviews")).alias(f"{a}_pct")
                         for a in ("food", "delivery", "service")])
@@ -228,11 +241,11 @@ def complaint_mix_by_phase(orders: DataFrame, ratings: DataFrame,
 def rating_by_delivery_punctuality(orders: DataFrame, ratings: DataFrame, deliveries: DataFrame,
                                    cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
     """Reviews of live delivered orders, on time versus late, per phase."""
-    n = shuffle_partitions(orders.sparkSession)
-    rows = reviews_of_orders(orders, ratings.distinct(), cfg).where(F.col("live"))
-    d = by_order(deliveries.select(
+    # Distinct review rows, each counted once.
+    rows = reviews_of_orders(orders, ratings, cfg).where(F.col("live"))
+    d = deliveries.select(
         "order_id", ((F.col("expected_delivery_time_mins")
-                      - F.col("actual_delivery_time_mins")) >= 0).alias("on_time")), n)
+                      - F.col("actual_delivery_time_mins")) >= 0).alias("on_time"))
     return rows.join(d, "order_id", "inner").groupBy("crisis_phase", "on_time").agg(
         F.count(F.lit(1)).alias("n_reviews"),
         exact_mean("rating").alias("mean_rating"),
