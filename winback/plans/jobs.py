@@ -25,7 +25,7 @@ from winback.operators import details as det
 from winback.operators import features as feat
 from winback.operators import prepare as prep
 from winback.operators import quality, segments, upserts
-from winback.plans import campaigns, reports
+from winback.plans import campaigns, partners, reports
 from winback.session import apply_job_settings, store_dir_for
 from winback.sources import exports
 from winback.sources.readers import Tables, load_tables
@@ -357,6 +357,31 @@ def restaurant_value_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.restaurant_value_ranking(_tables(spark, tables_dir).orders, 20, CFG)
 
 
+# --- restaurant partnerships ------------------------------------------------------------------
+
+def restaurant_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return partners.restaurant_performance(t.orders, t.ratings, t.deliveries, t.restaurants, CFG)
+
+
+def partnership_retention_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restaurants ranked by the retained value the model predicts for them.
+
+    The restaurant table is checkpointed first: the fit reads it several times
+    and must not recompute the fact aggregates on each pass.
+    """
+    t = _tables(spark, tables_dir)
+    perf = partners.restaurant_performance(t.orders, t.ratings, t.deliveries, t.restaurants, CFG)
+    return partners.partnership_retention_model(perf.checkpoint(eager=True))
+
+
+def winback_restaurant_shortlist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    pairs = partners.restaurant_customer_pairs(t.orders, t.deliveries, CFG)
+    perf = partners.restaurant_performance(t.orders, t.ratings, t.deliveries, t.restaurants, CFG)
+    return partners.winback_restaurant_shortlist(_segmentation(spark, tables_dir), perf, pairs)
+
+
 # --- loads, stores, exports, upserts, streams -------------------------------------------------
 
 def load_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -183,11 +183,11 @@ def reviews_of_orders(orders: DataFrame, ratings: DataFrame,
     return r.join(o, list(REVIEW_KEYS), "inner")
 
 
-def _copies_where(cond: Column) -> Column:
+def copies_where(cond: Column) -> Column:
     return F.coalesce(F.sum(F.when(cond, F.col(COPIES))), F.lit(0).cast("bigint"))
 
 
-def _weighted_mean(c: str, cond: Column) -> Column:
+def copies_mean(c: str, cond: Column) -> Column:
     has = cond & F.col(c).isNotNull()
     total = F.sum(F.when(has, F.col(c).cast("decimal(18,6)") * F.col(COPIES))).cast("double")
     return total / F.sum(F.when(has, F.col(COPIES)))
@@ -196,9 +196,9 @@ def _weighted_mean(c: str, cond: Column) -> Column:
 def _rating_change(rows: DataFrame, key: str) -> DataFrame:
     rated = rows.where(F.col("rating").isNotNull())
     return rated.groupBy(key).agg(
-        _copies_where(F.lit(True)).alias("n_ratings"),
-        _weighted_mean("rating", F.col("pre")).alias("rating_pre"),
-        _weighted_mean("rating", ~F.col("pre")).alias("rating_post"),
+        copies_where(F.lit(True)).alias("n_ratings"),
+        copies_mean("rating", F.col("pre")).alias("rating_pre"),
+        copies_mean("rating", ~F.col("pre")).alias("rating_post"),
     ).withColumn("change", F.col("rating_post") - F.col("rating_pre"))
 
 
@@ -229,10 +229,10 @@ def complaint_mix_by_phase(orders: DataFrame, ratings: DataFrame,
     """Reviews per phase complaining about food, delivery and service, and their shares."""
     rows = reviews_of_orders(orders, ratings, cfg)
     per = rows.groupBy("crisis_phase").agg(
-        _copies_where(F.lit(True)).alias("n_reviews"),
-        _copies_where(F.col("food_sentiment") == -1).alias("n_food"),
-        _copies_where(F.col("delivery_sentiment") == -1).alias("n_delivery"),
-        _copies_where(F.col("service_sentiment") == -1).alias("n_service"))
+        copies_where(F.lit(True)).alias("n_reviews"),
+        copies_where(F.col("food_sentiment") == -1).alias("n_food"),
+        copies_where(F.col("delivery_sentiment") == -1).alias("n_delivery"),
+        copies_where(F.col("service_sentiment") == -1).alias("n_service"))
     return per.select("crisis_phase", "n_reviews", "n_food", "n_delivery", "n_service",
                       *[pct(F.col(f"n_{a}"), F.col("n_reviews")).alias(f"{a}_pct")
                         for a in ("food", "delivery", "service")])

@@ -8,7 +8,7 @@ from winback.operators.details_sql import (
     SERVICE_SENTIMENT_SQL,
 )
 
-_ORDERS = f"""
+ORDERS_CTE = f"""
 o AS (SELECT *, {PHASE_SQL.format(ts='order_timestamp')} AS crisis_phase,
         coalesce(is_cancelled = 'Y', false) AS cancelled
       FROM (SELECT DISTINCT * FROM fact_orders)),
@@ -27,18 +27,18 @@ _KPIS = """
 """
 
 PHASE_ORDER_COUNTS_SQL = f"""
-WITH {_ORDERS}
+WITH {ORDERS_CTE}
 SELECT crisis_phase, count(*) AS n_orders FROM o GROUP BY 1
 """
 
 MONTHLY_KPIS_SQL = f"""
-WITH {_ORDERS}
+WITH {ORDERS_CTE}
 SELECT CAST(date_trunc('month', order_timestamp) AS DATE) AS month, {_KPIS}
 FROM od GROUP BY 1
 """
 
 PHASE_KPIS_SQL = f"""
-WITH {_ORDERS}
+WITH {ORDERS_CTE}
 SELECT crisis_phase, {_KPIS} FROM od GROUP BY 1
 """
 
@@ -52,7 +52,7 @@ FROM m, b
 """
 
 DELIVERY_PERFORMANCE_SQL = f"""
-WITH {_ORDERS}
+WITH {ORDERS_CTE}
 SELECT crisis_phase, count(*) AS n_deliveries,
   avg(actual_delivery_time_mins) AS mean_actual_mins,
   avg(expected_delivery_time_mins) AS mean_expected_mins, avg(slack) AS mean_slack_mins
@@ -60,7 +60,7 @@ FROM od WHERE NOT cancelled AND delivered GROUP BY 1
 """
 
 CANCELLATION_BY_PAYMENT_PHASE_SQL = f"""
-WITH {_ORDERS}
+WITH {ORDERS_CTE}
 SELECT crisis_phase, CASE WHEN is_cod = 'Y' THEN 1 ELSE 0 END AS is_cod,
   count(*) AS n_orders, count(*) FILTER (WHERE cancelled) AS n_cancelled,
   100.0 * count(*) FILTER (WHERE cancelled) / count(*) AS cancel_pct
@@ -68,7 +68,7 @@ FROM o GROUP BY 1, 2
 """
 
 ORDER_HOUR_PROFILE_SQL = f"""
-WITH {_ORDERS},
+WITH {ORDERS_CTE},
 h AS (SELECT crisis_phase, CAST(hour(order_timestamp) AS INTEGER) AS order_hour,
         count(*) AS n_orders, count(*) FILTER (WHERE cancelled) AS c
       FROM o GROUP BY 1, 2)
@@ -79,7 +79,7 @@ FROM h
 """
 
 COURIER_SLA_BY_PHASE_SQL = f"""
-WITH {_ORDERS},
+WITH {ORDERS_CTE},
 c AS (SELECT delivery_partner_id, crisis_phase, count(*) AS n_deliveries,
         avg(slack) AS mean_slack_mins,
         100.0 * count(*) FILTER (WHERE slack >= 0) / count(*) AS sla_pct
@@ -90,7 +90,7 @@ SELECT c.delivery_partner_id, c.crisis_phase, d.vehicle_type, c.n_deliveries,
 FROM c LEFT JOIN dim_delivery_partner d ON c.delivery_partner_id = d.delivery_partner_id
 """
 
-_REVIEWS = f"""
+REVIEWS_CTE = f"""
 rv AS (
   SELECT fr.*, o.crisis_phase, o.cancelled, o.order_timestamp < TIMESTAMP '2025-06-01 00:00:00' AS pre,
     {FOOD_SENTIMENT_SQL.format(t='fr.review_text')} AS food_sentiment,
@@ -101,15 +101,15 @@ rv AS (
 """
 
 
-def _dmean(expr: str, cond: str = "true") -> str:
+def decimal_mean(expr: str, cond: str = "true") -> str:
     return (f"CAST(sum(CAST({expr} AS DECIMAL(18,6))) FILTER (WHERE {cond}) AS DOUBLE)"
             f" / nullif(count({expr}) FILTER (WHERE {cond}), 0)")
 
 
 RESTAURANT_RATING_CHANGE_SQL = f"""
-WITH {_ORDERS}, {_REVIEWS},
-r AS (SELECT restaurant_id, {_dmean('rating', 'pre')} AS rating_pre,
-        {_dmean('rating', 'NOT pre')} AS rating_post
+WITH {ORDERS_CTE}, {REVIEWS_CTE},
+r AS (SELECT restaurant_id, {decimal_mean('rating', 'pre')} AS rating_pre,
+        {decimal_mean('rating', 'NOT pre')} AS rating_post
       FROM rv WHERE rating IS NOT NULL GROUP BY 1)
 SELECT restaurant_id, rating_pre, rating_post, rating_post - rating_pre AS change,
   CAST(dense_rank() OVER (ORDER BY rating_post DESC NULLS LAST) AS INTEGER) AS rank
@@ -117,16 +117,16 @@ FROM r
 """
 
 CUISINE_RATING_CHANGE_SQL = f"""
-WITH {_ORDERS}, {_REVIEWS},
-r AS (SELECT d.cuisine_type, count(*) AS n_ratings, {_dmean('rating', 'pre')} AS rating_pre,
-        {_dmean('rating', 'NOT pre')} AS rating_post
+WITH {ORDERS_CTE}, {REVIEWS_CTE},
+r AS (SELECT d.cuisine_type, count(*) AS n_ratings, {decimal_mean('rating', 'pre')} AS rating_pre,
+        {decimal_mean('rating', 'NOT pre')} AS rating_post
       FROM rv LEFT JOIN dim_restaurant d ON rv.restaurant_id = d.restaurant_id
       WHERE rating IS NOT NULL GROUP BY 1)
 SELECT cuisine_type, n_ratings, rating_pre, rating_post, rating_post - rating_pre AS change FROM r
 """
 
 COMPLAINT_MIX_BY_PHASE_SQL = f"""
-WITH {_ORDERS}, {_REVIEWS},
+WITH {ORDERS_CTE}, {REVIEWS_CTE},
 c AS (SELECT crisis_phase, count(*) AS n_reviews,
         count(*) FILTER (WHERE food_sentiment = -1) AS n_food,
         count(*) FILTER (WHERE delivery_sentiment = -1) AS n_delivery,
@@ -137,12 +137,12 @@ SELECT *, 100.0 * n_food / n_reviews AS food_pct, 100.0 * n_delivery / n_reviews
 """
 
 RATING_BY_DELIVERY_PUNCTUALITY_SQL = f"""
-WITH {_ORDERS},
+WITH {ORDERS_CTE},
 fr AS (SELECT DISTINCT * FROM fact_ratings)
 SELECT o.crisis_phase,
   p.expected_delivery_time_mins - p.actual_delivery_time_mins >= 0 AS on_time,
-  count(*) AS n_reviews, {_dmean('fr.rating')} AS mean_rating,
-  {_dmean('fr.sentiment_score')} AS mean_sentiment_score
+  count(*) AS n_reviews, {decimal_mean('fr.rating')} AS mean_rating,
+  {decimal_mean('fr.sentiment_score')} AS mean_sentiment_score
 FROM fr JOIN o ON fr.order_id = o.order_id AND fr.customer_id = o.customer_id
   AND fr.restaurant_id = o.restaurant_id
 JOIN fact_delivery_performance p ON o.order_id = p.order_id
@@ -152,14 +152,14 @@ GROUP BY 1, 2
 
 SENTIMENT_MONITOR_SQL = f"""
 SELECT CAST(review_timestamp AS DATE) AS day, count(*) AS n_reviews,
-  {_dmean('rating')} AS mean_rating, {_dmean('sentiment_score')} AS mean_sentiment_score,
+  {decimal_mean('rating')} AS mean_rating, {decimal_mean('sentiment_score')} AS mean_sentiment_score,
   count(*) FILTER (WHERE {NEGATIVE_TEXT_SQL.format(t='review_text')}) AS n_negative
 FROM fact_ratings WHERE review_timestamp IS NOT NULL GROUP BY 1
 """
 
 RESTAURANT_RATING_MONITOR_SQL = f"""
 SELECT restaurant_id, CAST(review_timestamp AS DATE) AS day, count(*) AS n_reviews,
-  {_dmean('rating')} AS mean_rating,
+  {decimal_mean('rating')} AS mean_rating,
   count(*) FILTER (WHERE {NEGATIVE_TEXT_SQL.format(t='review_text')}) AS n_negative
 FROM fact_ratings WHERE review_timestamp IS NOT NULL AND restaurant_id IS NOT NULL GROUP BY 1, 2
 """
@@ -171,7 +171,7 @@ GROUP BY 1 ORDER BY n_rows DESC, review_text ASC LIMIT 10
 """
 
 RESTAURANT_VALUE_RANKING_SQL = f"""
-WITH {_ORDERS},
+WITH {ORDERS_CTE},
 r AS (SELECT restaurant_id,
         coalesce(CAST(sum(CAST(total_amount AS DECIMAL(18,2))) FILTER (
           WHERE order_timestamp < TIMESTAMP '2025-06-01 00:00:00') AS DOUBLE), 0) AS revenue_pre,
