@@ -149,6 +149,63 @@ def join_menu_items(order_items: DataFrame, orders: DataFrame, menu_items: DataF
                                     "item_name", "category", "is_veg", "price", COPIES))
 
 
+def _lines_with(order_items: DataFrame, orders: DataFrame, other: DataFrame, keys: list[str],
+                columns: tuple[str, ...]) -> DataFrame:
+    """Each matched line once, with `columns` of `other` joined on `keys` (left)."""
+    out = (_matched_lines_counted(order_items, orders).join(other, keys, "left")
+           .withColumnRenamed("_line_copies", COPIES))
+    key_cols = [k for k in keys if k != "order_id"]
+    return expand_copies(out.select("order_id", "item_id", *key_cols, *columns, COPIES))
+
+
+def join_customers(order_items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each matched line with its customer's signup date, city and channel.
+
+    Customers grow with the orders, so this is a shuffle join on customer_id.
+    """
+    cust = customers.select("customer_id", "signup_date", F.col("city").alias("customer_city"),
+                            "acquisition_channel")
+    return _lines_with(order_items, orders, cust, ["customer_id"],
+                       ("signup_date", "customer_city", "acquisition_channel"))
+
+
+def join_restaurants(order_items: DataFrame, orders: DataFrame, restaurants: DataFrame,
+                     max_broadcast_rows: int = DEFAULT_CONFIG.broadcast_max_rows) -> DataFrame:
+    """Each matched line with its restaurant's attributes, prep level and 1/0 active flag."""
+    cols = ("restaurant_name", "restaurant_city", "cuisine_type", "partner_type",
+            "avg_prep_time_min", "prep_time_level", "is_restaurant_active")
+    rest = bounded_broadcast(prepare_restaurants(restaurants).select(
+        "restaurant_id", "restaurant_name", F.col("city").alias("restaurant_city"),
+        "cuisine_type", "partner_type", "avg_prep_time_min", "prep_time_level",
+        F.col("is_active").alias("is_restaurant_active")), max_broadcast_rows)
+    return _lines_with(order_items, orders, rest, ["restaurant_id"], cols)
+
+
+def join_delivery_partners(order_items: DataFrame, orders: DataFrame, partners: DataFrame,
+                           max_broadcast_rows: int = DEFAULT_CONFIG.broadcast_max_rows
+                           ) -> DataFrame:
+    """Each matched line with its courier, through the order's nullable courier key."""
+    cols = ("partner_name", "delivery_partner_city", "vehicle_type", "employment_type",
+            "avg_rating", "is_delivery_partner_active")
+    couriers = bounded_broadcast(prepare_delivery_partners(partners).select(
+        "delivery_partner_id", "partner_name", F.col("city").alias("delivery_partner_city"),
+        "vehicle_type", "employment_type", "avg_rating",
+        F.col("is_active").alias("is_delivery_partner_active")), max_broadcast_rows)
+    return _lines_with(order_items, orders, couriers, ["delivery_partner_id"], cols)
+
+
+def join_delivery_performance(order_items: DataFrame, orders: DataFrame,
+                              deliveries: DataFrame) -> DataFrame:
+    """Each matched line with its order's delivery times, distance and slack.
+
+    Delivery records grow with the orders: a shuffle join on order_id.
+    """
+    cols = ("actual_delivery_time_mins", "expected_delivery_time_mins", "distance_km",
+            "delayed_delivery_mins")
+    d = prepare_deliveries(deliveries).select("order_id", *cols)
+    return _lines_with(order_items, orders, d, ["order_id"], cols)
+
+
 # --- the wide table ---------------------------------------------------------------------------
 
 def order_lines(t: Tables, cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -119,6 +119,27 @@ def join_menu_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return det.join_menu_items(t.order_items, t.orders, t.menu_items, CFG.broadcast_max_rows)
 
 
+def join_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return det.join_customers(t.order_items, t.orders, t.customers)
+
+
+def join_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return det.join_restaurants(t.order_items, t.orders, t.restaurants, CFG.broadcast_max_rows)
+
+
+def join_delivery_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return det.join_delivery_partners(t.order_items, t.orders, t.delivery_partners,
+                                      CFG.broadcast_max_rows)
+
+
+def join_delivery_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return det.join_delivery_performance(t.order_items, t.orders, t.deliveries)
+
+
 def order_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide table, written as a stored table and read back."""
     t = _tables(spark, tables_dir)
