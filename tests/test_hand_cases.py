@@ -161,3 +161,30 @@ def test_config_rejects_unknown_grain():
     from dataclasses import replace
     with pytest.raises(ValueError):
         replace(DEFAULT_CONFIG, grain="week")
+
+
+def test_courier_vehicle_sla_edge_rows(spark):
+    from winback.plans import reports
+    # Made-up deliveries: a courier listed under two vehicle types, a courier missing
+    # from the dimension, a delivery without an actual time and a cancelled order.
+    t = tables(
+        spark,
+        orders=[order("O1", "C1", "R1", "2025-05-01 10:00:00", 10.0, courier="D1"),
+                order("O2", "C1", "R1", "2025-05-02 10:00:00", 10.0, courier="D1"),
+                order("O3", "C2", "R1", "2025-05-03 10:00:00", 10.0, courier="D2"),
+                order("O4", "C2", "R1", "2025-05-04 10:00:00", 10.0, courier="D9"),
+                order("O5", "C2", "R1", "2025-05-05 10:00:00", 10.0, cancelled="Y",
+                      courier="D2")],
+        deliveries=[delivery("O1", 30, 20), delivery("O2", 30, None), delivery("O3", 30, 40),
+                    delivery("O4", 30, 30), delivery("O5", 30, 10)],
+        partners=[COURIER, ("D1", "Courier", "City", "Scooter", "Full-time", 4.0, "Y"),
+                  ("D2", "Courier", "City", "Bike", "Part-time", 3.0, "Y")],
+    )
+    got = {(r.vehicle_type, r.crisis_phase): (r.n_deliveries, r.mean_slack_mins, r.sla_pct)
+           for r in reports.courier_vehicle_sla(t.orders, t.deliveries,
+                                                t.delivery_partners).collect()}
+    # D1 (two timed deliveries counted under Bike and Scooter, one untimed) and D2 on Bike.
+    assert got[("Bike", "Pre-Crisis")] == (3, 0.0, pytest.approx(100.0 / 3))
+    assert got[("Scooter", "Pre-Crisis")] == (2, 10.0, 50.0)
+    assert got[(None, "Pre-Crisis")] == (1, 0.0, 100.0)
+    assert len(got) == 3

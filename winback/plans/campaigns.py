@@ -55,6 +55,20 @@ def segment_share(counts: DataFrame) -> DataFrame:
         pct(n, F.sum(n).over(Window.partitionBy("segmentation_level_1"))).alias("pct_of_level_1"))
 
 
+def segment_transition_matrix(segments: DataFrame) -> DataFrame:
+    """Customers per pair of pre-crisis and post-crisis spend quintile, and each pair's
+    share of its pre-crisis band: how far each value band fell or rose after the crisis.
+
+    The grouped result has at most 25 rows, so the window over it is free.
+    """
+    n = F.col("n_customers")
+    per_pair = segments.groupBy("monetary_score_pre", "monetary_score_post").agg(
+        F.count(F.lit(1)).alias("n_customers"))
+    return per_pair.select(
+        "monetary_score_pre", "monetary_score_post", "n_customers",
+        pct(n, F.sum(n).over(Window.partitionBy("monetary_score_pre"))).alias("pct_of_pre_band"))
+
+
 PROFILE_FEATURES = ("frequency_pre", "frequency_post", "monetary_pre", "monetary_post",
                     "sentiment_score_pre", "sentiment_score_post", "sla_compliance_rate")
 

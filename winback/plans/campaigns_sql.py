@@ -30,6 +30,13 @@ FROM c
 """
 
 
+SEGMENT_TRANSITION_MATRIX_SQL = f"""
+WITH {_SEG},
+c AS (SELECT monetary_score_pre, monetary_score_post, count(*) AS n_customers FROM g GROUP BY 1, 2)
+SELECT *, 100.0 * n_customers / sum(n_customers) OVER (PARTITION BY monetary_score_pre)
+  AS pct_of_pre_band FROM c
+"""
+
 def _dmean(c: str) -> str:
     return f"CAST(sum(CAST({c} AS DECIMAL(18,6))) AS DOUBLE) / count({c}) AS mean_{c}"
 

@@ -252,6 +252,10 @@ def segment_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return campaigns.segment_profiles(_segmentation(spark, tables_dir))
 
 
+
+def segment_transition_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return campaigns.segment_transition_matrix(_segmentation(spark, tables_dir))
+
 def segment_by_acquisition_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     segs = _segmentation(spark, tables_dir)
     return campaigns.segment_by_acquisition_channel(segs, _tables(spark, tables_dir).customers)
@@ -346,6 +350,11 @@ def courier_sla_by_phase(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.courier_sla_by_phase(t.orders, t.deliveries, t.delivery_partners, CFG)
 
 
+
+def courier_vehicle_sla(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return reports.courier_vehicle_sla(t.orders, t.deliveries, t.delivery_partners, CFG)
+
 def restaurant_rating_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return reports.restaurant_rating_change(t.orders, t.ratings, CFG)

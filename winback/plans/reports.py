@@ -165,6 +165,36 @@ def courier_sla_by_phase(orders: DataFrame, deliveries: DataFrame, partners: Dat
         pct(F.col("_on_time"), F.col("n_deliveries")).alias("sla_pct"))
 
 
+
+def courier_vehicle_sla(orders: DataFrame, deliveries: DataFrame, partners: DataFrame,
+                        cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per courier vehicle type and phase: live deliveries, mean slack and on-time share.
+
+    Deliveries are first reduced per (courier, phase) by a partial + final
+    aggregate, so the courier dimension joins that small table rather than
+    the orders.  A courier id listed with several vehicle types counts once
+    under each; deliveries whose courier is not listed fall under a NULL type.
+    """
+    rows = (_with_delivery(_orders(orders, cfg), deliveries)
+            .where(F.col("live") & F.col("delivered") & F.col("delivery_partner_id").isNotNull()))
+    per = rows.groupBy("delivery_partner_id", "crisis_phase").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("slack").alias("_slack"),
+        F.count("slack").alias("_timed"),
+        F.count_if(F.col("slack") >= 0).alias("_on_time"))
+    vehicles = bounded_broadcast(partners.select("delivery_partner_id", "vehicle_type").distinct(),
+                                 cfg.broadcast_max_rows)
+    by_type = (per.join(vehicles, "delivery_partner_id", "left")
+               .groupBy("vehicle_type", "crisis_phase")
+               .agg(F.sum("_n").alias("n_deliveries"), F.sum("_slack").alias("_slack"),
+                    F.sum("_timed").alias("_timed"), F.sum("_on_time").alias("_on_time")))
+    return by_type.select(
+        "vehicle_type", "crisis_phase", "n_deliveries",
+        F.try_divide(F.col("_slack").cast("double"), F.col("_timed").cast("double"))
+        .alias("mean_slack_mins"),
+        pct(F.col("_on_time"), F.col("n_deliveries")).alias("sla_pct"))
+
+
 # --- reviews ----------------------------------------------------------------------------------
 
 def reviews_of_orders(orders: DataFrame, ratings: DataFrame,

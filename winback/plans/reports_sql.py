@@ -89,6 +89,17 @@ SELECT c.delivery_partner_id, c.crisis_phase, d.vehicle_type, c.n_deliveries,
   c.mean_slack_mins, c.sla_pct
 FROM c LEFT JOIN dim_delivery_partner d ON c.delivery_partner_id = d.delivery_partner_id
 """
+COURIER_VEHICLE_SLA_SQL = f"""
+WITH {ORDERS_CTE},
+v AS (SELECT DISTINCT delivery_partner_id, vehicle_type FROM dim_delivery_partner)
+SELECT v.vehicle_type, od.crisis_phase, count(*) AS n_deliveries,
+  avg(od.slack) AS mean_slack_mins,
+  100.0 * count(*) FILTER (WHERE od.slack >= 0) / count(*) AS sla_pct
+FROM od LEFT JOIN v ON od.delivery_partner_id = v.delivery_partner_id
+WHERE NOT od.cancelled AND od.delivered AND od.delivery_partner_id IS NOT NULL
+GROUP BY 1, 2
+"""
+
 
 REVIEWS_CTE = f"""
 rv AS (
