@@ -22,3 +22,16 @@ def test_distinct_rows_keep_negative_zero(spark):
     df = spark.createDataFrame([("x", -0.0), ("x", -0.0)], "k string, v double")
     (row,) = distinct_rows(df).collect()
     assert str(row.v) == "-0.0"
+
+
+def test_stored_collapsed_table_expands_on_read(spark):
+    from winback.session import shared_dir
+    from winback.sources.store import StoredTable
+    # Made-up rows: one group above the expansion chunk and two small ones.
+    rows = [("a", 1)] * 1500 + [("b", 2)] * 2 + [("c", 3)]
+    counted = with_copy_counts(spark.createDataFrame(rows, "k string, v int"))
+    stored = StoredTable(spark, f"{shared_dir(spark)}/copies-test", "collapsed").replace(counted)
+    back = expand_copies(stored, chunk=1000)
+    assert Counter(map(tuple, back.collect())) == Counter(rows)
+    plan = back._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(_copies,1000)" in plan and "LessThanOrEqual(_copies,1000)" in plan

@@ -247,6 +247,16 @@ def order_lines(t: Tables, cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
         COPIES, F.col("_line_copies") * F.coalesce(F.col("_review_copies"), F.lit(1)))
 
 
+def collapsed_order_details(t: Tables, cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The wide table with each group of identical rows as one row and its count in `_copies`.
+
+    This is the form to store: it is never larger than the wide table, and
+    `expand_copies` over a stored copy reads the few rows with many copies
+    through a pushed-down filter on `_copies`, so the joins run only once.
+    """
+    return order_lines(t, cfg).select(*ORDER_DETAILS_COLUMNS, COPIES)
+
+
 def order_details(t: Tables, cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
     """The 51-column wide table: one row per matched order line and matching review.
 
@@ -254,7 +264,7 @@ def order_details(t: Tables, cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
     with several reviews appears once per review; exact repeated order rows
     count once and nothing else is deduplicated.
     """
-    return expand_copies(order_lines(t, cfg).select(*ORDER_DETAILS_COLUMNS, COPIES))
+    return expand_copies(collapsed_order_details(t, cfg))
 
 
 # --- diagnostics of the joins -----------------------------------------------------------------

@@ -141,17 +141,19 @@ def join_delivery_performance(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def order_details(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The wide table, written as a stored table and read back."""
+    """The wide table, stored with copies collapsed and expanded as it is read back."""
     t = _tables(spark, tables_dir)
-    return StoredTable(spark, _store(spark, tables_dir), "order_details").replace(
-        det.order_details(t, CFG))
+    stored = StoredTable(spark, _store(spark, tables_dir), "order_details").replace(
+        det.collapsed_order_details(t, CFG))
+    return det.expand_copies(stored)
 
 
 def materialize_order_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored wide table, built only if absent (refresh=False)."""
     t = _tables(spark, tables_dir)
-    return materialize_table(det.order_details(t, CFG), _store(spark, tables_dir),
-                             "order_details_snapshot", refresh=False)
+    stored = materialize_table(det.collapsed_order_details(t, CFG), _store(spark, tables_dir),
+                               "order_details_collapsed", refresh=False)
+    return det.expand_copies(stored)
 
 
 def missing_key_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
