@@ -23,6 +23,7 @@ from winback.functions.exact import exact_sum, pct
 from winback.functions.flags import is_live, yes_no
 from winback.functions.phases import RECOVERY, crisis_phase, is_pre
 from winback.functions.prep import prep_time_level
+from winback.operators import ranks
 from winback.operators import segments as seg
 from winback.operators.prepare import distinct_orders
 from winback.plans.reports import copies_mean, copies_where, reviews_of_orders
@@ -248,7 +249,8 @@ def partnership_retention_model(performance: DataFrame,
 
     `performance` is the output of `restaurant_performance`; cut its lineage
     first (a checkpoint or a stored table), since the fit reads it several
-    times.  The rank is one window over restaurant rows.
+    times.  The rank is the distributed `row_number`, so no task holds every
+    restaurant.
     """
     rows = retention_feature_rows(performance)
     model = fit_retention_model(rows, RETENTION_FEATURES, reg_param)
@@ -259,9 +261,8 @@ def partnership_retention_model(performance: DataFrame,
     scored = scored.withColumn(
         "predicted_retained_revenue",
         F.col("predicted_retained_customers") * F.col("revenue_per_customer_pre"))
-    rank = F.row_number().over(Window.orderBy(F.col("predicted_retained_revenue").desc_nulls_last(),
-                                              F.col("restaurant_id").asc()))
-    return scored.withColumn("value_rank", rank).select(*MODEL_COLUMNS)
+    order = [F.col("predicted_retained_revenue").desc_nulls_last(), F.col("restaurant_id").asc()]
+    return ranks.row_number(scored, order, "value_rank").select(*MODEL_COLUMNS)
 
 
 # --- win-back shortlist -------------------------------------------------------------------------

@@ -16,6 +16,7 @@ from winback.functions.exact import exact_mean, exact_sum, pct
 from winback.functions.flags import is_live, yes_no
 from winback.functions.phases import crisis_phase, is_pre
 from winback.functions.sentiment import is_negative_phrase
+from winback.operators import ranks
 from winback.operators.details import COPIES, REVIEW_KEYS, bounded_broadcast, reviews_with_keys
 from winback.operators.prepare import distinct_orders, prepare_ratings, with_copy_counts
 
@@ -234,15 +235,15 @@ def _rating_change(rows: DataFrame, key: str) -> DataFrame:
 
 def restaurant_rating_change(orders: DataFrame, ratings: DataFrame,
                              cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Mean rating before and after the crisis start per restaurant, ranked by the post mean.
+    """Mean rating before and after the crisis start per restaurant, ranked by the post mean
+    (highest first, NULLs last, ties sharing a rank).
 
-    The dense rank is a window over the per-restaurant result, one row per
-    restaurant, which does not grow with the orders.
+    Restaurants grow with the business, so the rank is the distributed
+    `dense_rank`, not a window that would hold every restaurant in one task.
     """
     per = _rating_change(reviews_of_orders(orders, ratings, cfg), "restaurant_id")
-    rank = F.dense_rank().over(Window.orderBy(F.col("rating_post").desc_nulls_last()))
-    return per.select("restaurant_id", "rating_pre", "rating_post", "change",
-                      rank.cast("int").alias("rank"))
+    return ranks.dense_rank(per, "rating_post", True, "rank").select(
+        "restaurant_id", "rating_pre", "rating_post", "change", "rank")
 
 
 def cuisine_rating_change(orders: DataFrame, ratings: DataFrame, restaurants: DataFrame,
