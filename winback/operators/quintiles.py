@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from winback.session import shuffle_partitions
+from winback.session import shared_dir, shuffle_partitions
 
 BUCKETS = 5
 
@@ -59,7 +59,7 @@ def exact_scores(df: DataFrame, key: str, metrics: dict[str, tuple[str, bool]],
     """Same result as `window_scores`, computed across `num_partitions` range partitions.
 
     `df` must have one row per `key` with non-NULL metric values.  It is read
-    several times, so pass a materialized (checkpointed or stored) DataFrame.
+    once, by the checkpoint of its range-partitioned, numbered rows.
     """
     n_parts = num_partitions or shuffle_partitions(df.sparkSession)
     names = list(metrics)
@@ -74,11 +74,16 @@ def exact_scores(df: DataFrame, key: str, metrics: dict[str, tuple[str, bool]],
         ])).alias("_m"),
     ).select("_key", "_m._metric", "_m._value")
 
+    shared_dir(df.sparkSession)
+    # Checkpointed so that partition ids and positions are stored values: the
+    # counts and the ranks below then read the same rows, whatever partition
+    # layout adaptive execution picks for each of them.
     ranged = (long.repartitionByRange(n_parts, "_metric", "_value", "_key")
               .sortWithinPartitions("_metric", "_value", "_key")
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()
-                          - F.shiftleft(F.col("_part").cast("bigint"), 33)))
+                          - F.shiftleft(F.col("_part").cast("bigint"), 33))
+              .checkpoint(eager=True))
 
     counts = ranged.groupBy("_part", "_metric").agg(F.count(F.lit(1)).alias("_cnt"))
     earlier_parts = Window.partitionBy("_metric").orderBy("_part").rowsBetween(

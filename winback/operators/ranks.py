@@ -7,6 +7,7 @@ rows are range-partitioned on the sort key (Spark samples the bounds), sorted
 within partitions and numbered locally by `monotonically_increasing_id()`,
 whose low 33 bits count rows in the partition.  One count per partition gives
 each partition the number of rows before it, and the global position follows.
+The numbered rows are checkpointed, so both reads see one partitioning.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from winback.session import shuffle_partitions
+from winback.session import shared_dir, shuffle_partitions
 
 
 def row_number(df: DataFrame, order: list[Column], name: str,
@@ -25,11 +26,16 @@ def row_number(df: DataFrame, order: list[Column], name: str,
     numbers do not depend on how the rows are partitioned.
     """
     n_parts = num_partitions or shuffle_partitions(df.sparkSession)
+    shared_dir(df.sparkSession)
+    # Checkpointed so that partition ids and positions are stored values: the
+    # counts and the numbering below then read the same rows, whatever
+    # partition layout adaptive execution picks for each of them.
     ranged = (df.repartitionByRange(n_parts, *order)
               .sortWithinPartitions(*order)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()
-                          - F.shiftleft(F.col("_part").cast("bigint"), 33)))
+                          - F.shiftleft(F.col("_part").cast("bigint"), 33))
+              .checkpoint(eager=True))
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select("_part", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0))
