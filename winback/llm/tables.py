@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from winback.session import apply_job_settings, shared_dir
@@ -30,7 +30,7 @@ def store(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def join_measured(large: DataFrame, small: DataFrame, on: str | list[str], how: str,
+def join_measured(large: DataFrame, small: DataFrame, on: str | list[str] | Column, how: str,
                   row_bytes: int = 64) -> DataFrame:
     """Join; `small`, a stored table, is broadcast if its row count proves that it is small.
 
