@@ -20,7 +20,14 @@ from winback.session import shared_dir, shuffle_partitions
 
 def row_number(df: DataFrame, order: list[Column], name: str,
                num_partitions: int | None = None) -> DataFrame:
-    """`df` plus column `name`: each row's 1-based position in `order`.
+    """`df` plus int column `name`: each row's 1-based position in `order`."""
+    placed = position(df, order, name, num_partitions)
+    return placed.withColumn(name, (F.col(name) + 1).cast("int"))
+
+
+def position(df: DataFrame, order: list[Column], name: str,
+             num_partitions: int | None = None) -> DataFrame:
+    """`df` plus bigint column `name`: how many rows come before each row in `order`.
 
     `order` must be a total order (end it with a unique key), so that the
     numbers do not depend on how the rows are partitioned.
@@ -42,7 +49,7 @@ def row_number(df: DataFrame, order: list[Column], name: str,
                            .alias("_before"))
     # One row per partition: always small enough to broadcast.
     return (ranged.join(F.broadcast(before), "_part")
-            .withColumn(name, (F.col("_pos") + F.col("_before") + 1).cast("int"))
+            .withColumn(name, F.col("_pos") + F.col("_before"))
             .drop("_part", "_pos", "_before"))
 
 
