@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from winback.llm import tables
 from winback.llm.words import mix
-from winback.operators.ranks import position
+from winback.session import shuffle_partitions
 
 ROUNDS = 4
 
@@ -46,17 +46,39 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     or slot are replaced.
     """
     docs = docs.drop("shard", "slot")
-    own = [F.col(f"`{c}`") for c in docs.columns]
-    # Rows travel without their texts: a hash stands for the row until the join.
-    keyed = docs.withColumn("_print", F.xxhash64(*own))
-    keys = keyed.groupBy("doc_id", "_print").agg(F.count(F.lit(1)).alias("_copies"))
-    placed = position(keys.withColumn("_copy", F.explode(F.expr("sequence(1L, _copies)"))),
-                      [F.col("doc_id").asc_nulls_first(), F.col("_print"), F.col("_copy")], "_row")
-    total = placed.count()
+    order = [F.col("doc_id").asc_nulls_first(), F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns)),
+             F.rand(seed)]     # equal rows spread over partitions, however many there are
+    # Stored, so that the count and the numbering read the same partitions.
+    ranged = tables.store(docs.repartitionByRange(shuffle_partitions(docs.sparkSession), *order)
+                          .sortWithinPartitions(*order[:2])
+                          .withColumn("_part", F.spark_partition_id())
+                          .withColumn("_place", F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)))
+    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select("_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    total = ranged.count()
 
     @F.pandas_udf("bigint")
     def shuffled(rows: pd.Series) -> pd.Series:
         return pd.Series(permute(rows.to_numpy(), total, seed))
 
-    placed = placed.withColumn("_new", shuffled("_row"))
-    return placed
+    # One row per partition is small enough to broadcast.
+    return (ranged.join(F.broadcast(before), "_part")
+            .withColumn("_new", shuffled(F.col("_place") + F.col("_before")))
+            .withColumn("shard", (F.col("_new") % shards).cast("int"))
+            .withColumn("slot", F.floor(F.col("_new") / F.lit(shards)).cast("bigint"))
+            .drop("_part", "_place", "_before", "_new"))
+
+
+def shard_plan(spark: SparkSession, tables_dir: str, shards: int = 40) -> DataFrame:
+    """Per document, its shard and slot in a corpus shuffled into 40 shards of equal row counts.
+
+    size is the text's UTF-8 bytes plus 16; grown_shard is for laws that can add a shard, which
+    this one can't without moving rows.
+    """
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    rows = tables.read(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 16).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"))
+    return assign_shards(rows, shards).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))

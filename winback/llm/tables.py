@@ -30,6 +30,11 @@ def store(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def held_out(doc_id: Column, folds: int = 5) -> Column:
+    """Is the document one of the fifth that models are not trained on?  It depends on its id alone."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == 0, F.lit(False))
+
+
 def join_measured(large: DataFrame, small: DataFrame, on: str | list[str] | Column, how: str,
                   row_bytes: int = 64) -> DataFrame:
     """Join; `small`, a stored table, is broadcast if its row count proves that it is small.

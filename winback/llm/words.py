@@ -65,6 +65,8 @@ class Words:
     """The words of several texts: text i has hashes[offsets[i]:offsets[i + 1]].
 
     starts and ends are the words' byte positions in `data`, all texts' bytes in a row.
+    stems holds, for each length asked for, the hashes of the words' first bytes; a word
+    that is no longer than that has its own hash there.
     """
 
     hashes: np.ndarray
@@ -72,6 +74,7 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     data: np.ndarray
+    stems: list[np.ndarray]
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -85,7 +88,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def words(texts: pa.Array, inside: np.ndarray, fold: np.ndarray = LOWER_ASCII) -> Words:
+def words(texts: pa.Array, inside: np.ndarray, fold: np.ndarray = LOWER_ASCII,
+          stem_bytes: tuple[int, ...] = ()) -> Words:
     """Hash every word of `texts`; `inside` says which bytes belong to words."""
     data, offsets = text_bytes(texts)
     member = inside[data]
@@ -102,8 +106,9 @@ def words(texts: pa.Array, inside: np.ndarray, fold: np.ndarray = LOWER_ASCII) -
     up, down = _powers(size)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_CODES[fold[data]] * up[:len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts])
-    return Words(hashes, np.searchsorted(starts, offsets), starts, ends, data)
+    hashes, *stems = (mix((sums[stop] - sums[starts]) * down[starts])
+                      for stop in (ends, *(np.minimum(starts + n, ends) for n in stem_bytes)))
+    return Words(hashes, np.searchsorted(starts, offsets), starts, ends, data, stems)
 
 
 def gram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
