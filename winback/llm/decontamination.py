@@ -198,6 +198,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13, percen
         "contaminated", F.expr(f"n_hit > 0 and 100 * n_hit >= {percent} * n_words"))
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 13, percent: int = 5) -> DataFrame:
+    """The rows of `docs` (doc_id, text, ...) that aren't contaminated; those without a doc_id all stay."""
+    gone = tables.store(contamination(docs, benchmark, width, percent).where("contaminated").select("doc_id").distinct())
+    return tables.join_measured(docs, gone, "doc_id", "left_anti")
+
+
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the words and the benchmark items that it shares with the benchmark."""
     found = contamination(tables.read(spark, tables_dir, "documents"),

@@ -271,6 +271,26 @@ def set_components(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
                     F.coalesce("component_id", "own_id", "doc_id").alias("component_id")))
 
 
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The rows of `docs` (doc_id, text, ...) without all but one document of each group of near duplicates.
+
+    The smallest doc_id of a group stays.  Rows without a doc_id and texts without words stay.
+    Of rows with the same doc_id and text one stays.  Where a doc_id comes with different texts, they
+    all go or stay together.
+    """
+    marks = tables.store(
+        set_components(docs, similarity).where("doc_id is not null").groupBy("doc_id")
+        .agg(F.min(F.col("component_id") < F.col("doc_id")).alias("_gone"), F.count(F.lit(1)).alias("_rows"))
+        .where("_gone or _rows > 1"))
+
+    def drop(rows: DataFrame) -> DataFrame:
+        left = tables.join_measured(rows, marks, "doc_id", "left").where("not coalesce(_gone, false)")
+        repeated = left.where("_rows > 1").dropDuplicates(["doc_id", "text"])
+        return left.where("_rows is null").union(repeated)
+
+    return tables.aside(docs, ("doc_id", "text"), drop)
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 90 % of their three-word shingles, over chains of links."""
     return set_components(tables.read(spark, tables_dir, "documents"), Similarity(width=3, percent=90))

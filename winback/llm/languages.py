@@ -262,6 +262,12 @@ def identify(docs: DataFrame) -> DataFrame:
         "rejected", (F.col("characters") == 0) | F.coalesce(F.col("entropy") > limit, F.lit(False)))
 
 
+def drop_unknown_languages(docs: DataFrame) -> DataFrame:
+    """The rows of `docs` (doc_id, text, lang, ...) that aren't rejected; a missing lang is filled in."""
+    keep = lambda rows: identify(rows).where("not rejected").withColumn("lang", F.coalesce("lang", "lang_pred"))
+    return tables.aside(docs, ("doc_id", "text", "lang"), keep)
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the language its text is most likely in, and how likely that is."""
     docs = tables.read(spark, tables_dir, "documents").select("doc_id", "text", "lang")

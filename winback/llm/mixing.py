@@ -64,21 +64,21 @@ def mix_plan(docs: DataFrame, seed: int = 0, **shares) -> DataFrame:
 
     A text that is NULL or blank has size 0.  Documents of a source without any
     words stay once.  Rows that repeat a doc_id are repeated alike.  An empty
-    table gives no rows.  Other columns are passed on.
+    table gives no rows.  Other columns are passed on; their names may not be one of these.
     """
     sized = docs.withColumn("_size", word_count(F.col("text")))
     targets = source_targets(sized.select("source", F.col("_size").alias("size")), **shares).select(
         F.col("source").alias("_source"), F.col("source_size").alias("_source_size"),
-        F.col("target").alias("_target"), "rate")
+        F.col("target").alias("_target"), F.col("rate").alias("_rate"))
     return (tables.join_measured(sized, tables.store(targets), F.col("source").eqNullSafe(F.col("_source")), "left")
-            .withColumn("_copies", copies(F.col("rate"), F.col("doc_id"), seed)).drop("_source", "rate"))
+            .withColumn("_copies", copies(F.col("_rate"), F.col("doc_id"), seed)).drop("_source", "_rate"))
 
 
 def mix_sources(docs: DataFrame, seed: int = 0, **shares) -> DataFrame:
     """The mixed corpus: the rows of `docs`, each as often as the mix takes it."""
-    plan = mix_plan(docs, seed, **shares).where("_copies > 0")
-    repeated = plan.withColumn("_copy", F.explode(F.expr("sequence(1L, _copies)")))
-    return repeated.select(*(F.col(f"`{c}`") for c in docs.columns))
+    repeat = lambda rows: (mix_plan(rows, seed, **shares).where("_copies > 0")
+                           .withColumn("_copy", F.explode(F.expr("sequence(1L, _copies)"))))
+    return tables.aside(docs, ("doc_id", "text", "source"), repeat)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,7 +45,10 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     A NULL doc_id comes first.  An empty table gives no rows.  Columns named shard
     or slot are replaced.
     """
-    docs = docs.drop("shard", "slot")
+    return tables.aside(docs, ("doc_id",), lambda rows: _numbered(rows, shards, seed), ("shard", "slot"))
+
+
+def _numbered(docs: DataFrame, shards: int, seed: int) -> DataFrame:
     order = [F.col("doc_id").asc_nulls_first(), F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns)),
              F.rand(seed)]     # equal rows spread over partitions, however many there are
     # Stored, so that the count and the numbering read the same partitions.
@@ -66,8 +69,7 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     return (ranged.join(F.broadcast(before), "_part")
             .withColumn("_new", shuffled(F.col("_place") + F.col("_before")))
             .withColumn("shard", (F.col("_new") % shards).cast("int"))
-            .withColumn("slot", F.floor(F.col("_new") / F.lit(shards)).cast("bigint"))
-            .drop("_part", "_place", "_before", "_new"))
+            .withColumn("slot", F.expr(f"_new div {shards}")))
 
 
 def shard_plan(spark: SparkSession, tables_dir: str, shards: int = 40) -> DataFrame:

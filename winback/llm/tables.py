@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,19 @@ def store(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def aside(docs: DataFrame, used: tuple[str, ...], change: Callable[[DataFrame], DataFrame],
+          new: tuple[str, ...] = ()) -> DataFrame:
+    """What `change` makes of `docs`, with the columns of `docs` and then `new`.
+
+    While it works, all columns but `used` have names that can't clash with any of its own.
+    Columns of `docs` that are named like one of `new` are replaced.
+    """
+    docs = docs.drop(*new)
+    names = [c if c in used else f"_other{i}" for i, c in enumerate(docs.columns)]
+    out = change(docs.toDF(*names))
+    return out.select(*(F.col(n).alias(c) for n, c in zip(names, docs.columns)), *new)
+
+
 def held_out(doc_id: Column, folds: int = 5) -> Column:
     """Is the document one of the fifth that models are not trained on?  It depends on its id alone."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == 0, F.lit(False))
