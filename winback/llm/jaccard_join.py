@@ -5,10 +5,12 @@ the Jaccard similarity of their sets reaches a threshold.  The join runs in
 three steps:
 
 1. Routing.  Sets of a linked pair differ in at most d shingles, a number that
-   the threshold and the larger set's size fix.  Each set is cut into d + 2 blocks
-   by shingle hash, so a linked pair agrees on two whole blocks at least.
-   Documents that share a block, directly or through others, form a neighbourhood.
-   Everything outside it is ruled out without a comparison.
+   the threshold and the larger set's size fix.  Each set is cut into blocks by
+   shingle hash, so many that a linked pair agrees on whole blocks.  Documents that
+   share a block, directly or through others, form a neighbourhood.  Everything
+   outside it is ruled out without a comparison.  Blocks are as large as that
+   allows (`Similarity.cut`), for a small one may also be found where two
+   documents have no more than a phrase in common.
 2. Search.  In a neighbourhood, shingles are hashed into groups, and the
    number of shingles per group makes each document a point.  The points form a
    tree whose nodes keep the largest count per group.  The sum over the groups of
@@ -26,8 +28,10 @@ of links joins them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -44,6 +48,14 @@ LEAF = 32               # points, or nodes, under one node of the tree
 TILE_SHINGLES = 1 << 19  # shingles in one part of a neighbourhood: 4 MB
 
 
+AGREEING = 20
+
+
+def _at_least(k: int, mean: float) -> float:
+    """The chance that a Poisson variable reaches k."""
+    return 1 - sum(math.exp(-mean + i * math.log(mean) - math.lgamma(i + 1)) for i in range(k))
+
+
 @dataclass(frozen=True)
 class Similarity:
     """Jaccard similarity of at least `percent` / 100 on shingles of `width` words."""
@@ -57,7 +69,24 @@ class Similarity:
 
     def differing_at_most(self, larger: int) -> int:
         """The most shingles that only one of two linked sets has; `larger` bounds both sizes."""
-        return (100 - self.percent) * larger // self.percent
+        return 2 * (100 - self.percent) * larger // (100 + self.percent)
+
+    @lru_cache
+    def cut(self, top: int) -> tuple[int, int]:
+        """(blocks, least): into how many blocks to cut the sets of a band, and the shingles a block must have.
+
+        Differing shingles fall into blocks at random.  Of the blocks with at least so many shingles,
+        a linked pair is expected to agree on AGREEING or more, so the chance that it agrees on none is
+        below exp(-AGREEING).  Small sets can't have that: they get more blocks than differing shingles,
+        two at least, of any size.
+        """
+        for least in range(12, 1, -1):
+            for blocks in range(top // (2 * least) + 1, top // least * 2):
+                if all(blocks * math.exp(-self.differing_at_most(size) / blocks)
+                       * _at_least(least, size * self.percent / 100 / blocks) >= AGREEING
+                       for size in (top * 2 // 3, top)):
+                    return blocks, least
+        return self.differing_at_most(top) + 2, 0
 
     def size_bands(self, size: int) -> list[int]:
         """The bands in which a set of `size` meets its partners, each named by its largest size.
@@ -77,17 +106,17 @@ def _block_keys(shingles: np.ndarray, similarity: Similarity) -> list[np.ndarray
     keys = []
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles), dtype=np.uint64)])
     for top in similarity.size_bands(len(shingles)):
-        differing = similarity.differing_at_most(top)
-        if not differing:
+        if not similarity.differing_at_most(top):
             continue    # linked sets of this size are equal
-        blocks = differing + 2
+        blocks, least = similarity.cut(top)
         width = np.uint64((1 << 64) // blocks + 1)
         cuts = np.searchsorted(shingles, np.arange(1, blocks, dtype=np.uint64) * width)
         cuts = np.concatenate([[0], cuts, [len(shingles)]])
         content = sums[cuts[1:]] - sums[cuts[:-1]]
         place = np.arange(blocks, dtype=np.uint64) + (np.uint64(top) << np.uint64(32))
-        full = cuts[1:] > cuts[:-1]
-        if (~full).sum() < 2:   # else two agreeing blocks could both be empty
+        sizes = np.diff(cuts)
+        if least or (sizes == 0).sum() < 2:   # else two agreeing blocks could both be empty
+            full = sizes >= max(least, 1)
             content, place = content[full], place[full]
         keys.append(mix(content ^ mix(place)))
     return keys
