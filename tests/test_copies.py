@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from winback.operators.details import expand_copies
 from winback.operators.prepare import distinct_rows, with_copy_counts
 
@@ -24,14 +26,11 @@ def test_distinct_rows_keep_negative_zero(spark):
     assert str(row.v) == "-0.0"
 
 
-def test_stored_collapsed_table_expands_on_read(spark):
-    from winback.session import shared_dir
-    from winback.sources.store import StoredTable
-    # Made-up rows: one group above the expansion chunk and two small ones.
-    rows = [("a", 1)] * 1500 + [("b", 2)] * 2 + [("c", 3)]
-    counted = with_copy_counts(spark.createDataFrame(rows, "k string, v int"))
-    stored = StoredTable(spark, f"{shared_dir(spark)}/copies-test", "collapsed").replace(counted)
-    back = expand_copies(stored, chunk=1000)
-    assert Counter(map(tuple, back.collect())) == Counter(rows)
-    plan = back._jdf.queryExecution().executedPlan().toString()
-    assert "GreaterThan(_copies,1000)" in plan and "LessThanOrEqual(_copies,1000)" in plan
+def test_a_large_group_is_spread_and_its_source_read_once(spark):
+    # Made-up rows: one group of many copies beside a single row.
+    counted = spark.range(2).selectExpr("id", "if(id = 0, 400000L, 1L) as _copies")
+    wide = counted.join(spark.range(2).withColumnRenamed("id", "other"), F.col("id") == F.col("other"))
+    back = expand_copies(wide, chunk=10)
+    assert back._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
+    assert back.count() == 400_001
+    assert "RebalancePartitions" in back._jdf.queryExecution().optimizedPlan().toString()

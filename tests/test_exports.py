@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from pyspark.sql import functions as F
 
-from winback.sources.exports import export_for_bi, register_views
-from winback.sources.store import StoredTable
+from winback.sources.exports import CSV_READ_OPTIONS, export_csv, export_for_bi, register_views
 
 
 def _same_rows(a, b) -> bool:
@@ -34,14 +34,24 @@ def test_export_round_trip_and_rerun(spark, scratch_dir):
                           ("order_details", "Recovery"): 1, ("order_details", None): 1,
                           ("customer_segmentation", None): 3}
 
-    stored = StoredTable(spark, out, "order_details")
-    assert _same_rows(stored.read(), details)
-    assert _same_rows(StoredTable(spark, out, "customer_segmentation").read(), segs)
-    [live] = stored.live_paths()
-    folders = {d for d in os.listdir(live) if d.startswith("crisis_phase=")}
+        assert _same_rows(spark.read.parquet(f"{out}/order_details"), details)
+        assert _same_rows(spark.read.parquet(f"{out}/customer_segmentation"), segs)
+    folders = {d for d in os.listdir(f"{out}/order_details") if d.startswith("crisis_phase=")}
     assert {"crisis_phase=Pre-Crisis", "crisis_phase=Crisis", "crisis_phase=Recovery"} <= folders
 
 
+def test_csv_keeps_every_value(spark, scratch_dir):
+    # Made-up texts with all that CSV can lose.
+    texts = [None, "", " both ends ", 'a "quoted", text', "line\nbreak", "cr\rlf\r\n", "back\\slash", "\\", '"', "😀", "\t", "null"]
+    rows = [(t, i / 7, datetime.datetime(2025, 6, 1, 12, 0, 0, i)) for i, t in enumerate(texts)] * 2 + [(None, None, None)]
+    df = spark.createDataFrame(rows, "t string, d double, at timestamp_ntz")
+    for _ in range(2):
+        profile = {r.column_name: r for r in export_csv({"made_up": df}, scratch_dir).collect()}
+        back = spark.read.schema(df.schema).options(**CSV_READ_OPTIONS).csv(f"{scratch_dir}/made_up")
+        assert _same_rows(back, df)
+    assert [(r.position, r.n_rows, r.n_null, r.n_empty) for r in profile.values()] == [(1, 25, 3, 2), (2, 25, 1, 0), (3, 25, 1, 0)]
+
+
 def test_views_read_back_through_sql(spark):
     # Made-up customer rows.
     features = spark.createDataFrame([("C1", 3), ("C2", None)], "customer_id string, n_pre int")

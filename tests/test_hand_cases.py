@@ -12,7 +12,9 @@ from tests.builders import (
     COURIER, customer, delivery, line, order, restaurant, review, tables,
 )
 from winback.config import DEFAULT_CONFIG
+from winback.functions import delivery_sentiment, food_sentiment, review_sentiment, service_sentiment
 from winback.operators import details, features, segments
+from winback.plans import reports
 
 
 @pytest.fixture(scope="module")
@@ -188,3 +190,43 @@ def test_courier_vehicle_sla_edge_rows(spark):
     assert got[("Scooter", "Pre-Crisis")] == (2, 10.0, 50.0)
     assert got[(None, "Pre-Crisis")] == (1, 0.0, 100.0)
     assert len(got) == 3
+
+
+# Review texts and their scores: whole review, food, delivery, service.
+PHRASES = {
+    "Bad taste": (-1, -1, 0, 0), "Food quality is not good": (-1, -1, 0, 0),
+    "Food quality not great": (-1, -1, 0, 0), "Food safety issue": (-1, -1, 0, 0),
+    "Not recommended": (-1, -1, 0, 0), "Not worth the price": (-1, -1, 0, 0),
+    "Portion size smaller than expected": (-1, -1, 0, 0),
+    "Cold food": (-1, 0, -1, 0), "Could be hotter": (-1, 0, -1, 0), "Packaging issue": (-1, 0, -1, 0),
+    "Packaging was poor": (-1, 0, -1, 0), "Stale food served": (-1, 0, -1, 0), "Very late": (-1, 0, -1, 0),
+    "Horrible service": (-1, 0, 0, -1), "Terrible hygiene": (-1, 0, 0, -1),
+    "Never again": (-1, 0, 0, 0), "Worst order": (-1, 0, 0, 0),
+    "Average experience": (0, 0, 0, 0), "Tasty but a bit late": (0, 0, 0, 0),
+    "Good but can improve": (1, 0, 0, 0), "Okay experience": (1, 0, 0, 0),
+    "Fresh and delicious": (1, 1, 0, 0), "Great taste!": (1, 1, 0, 0), "Satisfied overall": (1, 1, 0, 0),
+    "Loved it!": (1, 1, 0, 1), "Super fast delivery": (1, 0, 1, 0), "Excellent service": (1, 0, 0, 1),
+    "loved it!": (None, 0, 0, 0), "Loved it! ": (None, 0, 0, 0), "": (None, 0, 0, 0),
+    None: (None, None, None, None),
+}
+
+
+def test_every_review_phrase_has_its_scores(spark):
+    rows = spark.createDataFrame([(p,) for p in PHRASES], "review_text string").select(
+        "review_text", *(score("review_text") for score in
+                         (review_sentiment, food_sentiment, delivery_sentiment, service_sentiment)))
+    assert {r[0]: tuple(r[1:]) for r in rows.collect()} == PHRASES
+
+
+def test_restaurants_with_cancelled_orders_only_are_ranked(spark):
+    orders = tables(spark, orders=[
+        order("O1", "C1", "R1", "2025-05-01 10:00:00", 10.0), order("O2", "C1", "R1", "2025-07-01 10:00:00", 5.0),
+        order("O3", "C1", "R2", "2025-07-01 10:00:00", 9.0, cancelled="Y"),
+        order("O4", "C1", "R3", "2025-07-01 10:00:00", 7.0)]).orders
+    assert list(map(tuple, reports.restaurant_value_ranking(orders).collect())) == [
+        ("R3", 0.0, 7.0, None), ("R1", 10.0, 5.0, 50.0), ("R2", 0.0, 0.0, None)]
+
+
+def test_monthly_and_phase_figures_of_seven_orders(seven_orders):
+    counts = {r[0]: r[1] for r in reports.phase_order_counts(seven_orders.orders).collect()}
+    assert counts == {"Pre-Crisis": 4, "Crisis": 2, "Recovery": 1}

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from winback.sources.readers import SchemaMismatch, load_tables, load_typed_table
+from winback.sources.readers import SchemaMismatch, check_part_files, load_tables, load_typed_table
 
 
 def test_tables_load_under_declared_schemas(spark, small_dir):
@@ -41,3 +41,13 @@ def test_parquet_with_a_wrong_type_fails(spark, scratch_dir):
                           "expected_delivery_time_mins int, distance_km double").write.parquet(path)
     with pytest.raises(SchemaMismatch):
         load_typed_table(spark, path, "fact_delivery_performance")
+
+
+def test_every_part_file_must_have_the_declared_columns(spark, small_dir, scratch_dir):
+    path = f"{scratch_dir}/dim_customer.parquet"
+    good = spark.read.parquet(f"{small_dir}/dim_customer.parquet")
+    good.write.parquet(path)
+    check_part_files(spark, path, "dim_customer")
+    good.drop("city").write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        check_part_files(spark, path, "dim_customer")

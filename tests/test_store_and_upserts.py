@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tests.builders import order, review, tables
 from winback.operators.upserts import orders_upsert, reviews_upsert
 from winback.sources.store import StoredTable, materialize_table
@@ -57,3 +59,23 @@ def test_reviews_upsert(spark, scratch_dir):
     assert reviews_upsert(feed, scratch_dir).count() == 3
     part = tables(spark, ratings=rows[:1] + [review("O2", "C2", "R1", 0.1)]).ratings
     assert reviews_upsert(part, scratch_dir).count() == 4
+
+
+def test_part_of_a_conflicting_feed_changes_nothing(spark, scratch_dir):
+    # Made-up feed: three rows disagree about one order.
+    rows = [order("O4", "C4", "R1", "2025-01-04 10:00:00", 40.0 + i) for i in range(3)]
+    orders_upsert(tables(spark, orders=[*rows, order("O1", "C1", "R1", "2025-01-01 10:00:00", 1.0)]).orders, scratch_dir)
+    for part in (rows[:1], rows[:2], rows):
+        stored = orders_upsert(tables(spark, orders=part).orders, scratch_dir)
+        assert [r.order_id for r in stored.collect()] == ["O1"]
+        aside = StoredTable(spark, scratch_dir, "orders_quarantine").read()
+        assert sorted(r.total_amount for r in aside.collect()) == [40.0, 41.0, 42.0]
+
+
+def test_an_unreadable_log_is_an_error_and_no_empty_table(spark, scratch_dir):
+    table = StoredTable(spark, scratch_dir, "t")
+    table.replace(spark.range(2))
+    with open(f"{table.root}/_commits/part-broken.parquet", "w") as f:
+        f.write("made-up bytes that are no Parquet file")
+    with pytest.raises(Exception):
+        table.exists()

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import time
 
 from tests.conftest import canonical
+from winback.plans import jobs
 from winback.sources.readers import load_tables
 from winback.streaming.monitors import ReviewMonitor, batch_monitor
 
@@ -37,3 +39,18 @@ def test_stream_equals_batch_across_restarts(spark, small_dir, scratch_dir):
         assert canonical(monitor.result().toPandas()) == canonical(expected)
         for name in os.listdir(source):
             os.unlink(os.path.join(source, name))
+
+
+def test_a_folder_of_part_files_is_read_whole_whatever_their_age(spark, small_dir, scratch_dir):
+    ratings = load_tables(spark, small_dir).ratings
+    early, late = ratings.randomSplit([1.0, 1.0], seed=3)
+    table = os.path.join(scratch_dir, "fact_ratings.parquet")
+    early.write.parquet(table)
+    jobs.sentiment_monitor_stream(spark, scratch_dir)
+    known = set(os.listdir(table))
+    late.write.mode("append").parquet(table)
+    for name in set(os.listdir(table)) - known:     # these come later but are ten days older
+        os.utime(os.path.join(table, name), (time.time() - 864_000,) * 2)
+    for job, by_restaurant in ((jobs.sentiment_monitor_stream, False), (jobs.restaurant_rating_monitor_stream, True)):
+        expected = batch_monitor(ratings, by_restaurant).toPandas()
+        assert canonical(job(spark, scratch_dir).toPandas()) == canonical(expected)

@@ -18,15 +18,12 @@ class RecoveryConfig:
         rerun gives the same features.
     grain: 'line' aggregates customer features over order lines (an order with
         three lines counts three times); 'order' counts each order once.
-    broadcast_max_rows: a dimension table is broadcast to the join only when a
-        count shows it has at most this many rows; above it the planner shuffles.
     """
 
     crisis_start: datetime = datetime(2025, 6, 1)
     crisis_end: datetime = datetime(2025, 6, 30)
     as_of: date = date(2025, 10, 1)
     grain: str = "line"
-    broadcast_max_rows: int = 5_000_000
 
     def __post_init__(self) -> None:
         if self.grain not in ("line", "order"):

@@ -31,7 +31,6 @@ from winback.operators.prepare import (
     prepare_ratings,
     prepare_restaurants,
 )
-from winback.session import shuffle_partitions
 from winback.sources.readers import Tables
 
 REVIEW_KEYS = ("order_id", "customer_id", "restaurant_id")
@@ -54,15 +53,6 @@ ORDER_DETAILS_COLUMNS = (
 )
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark `df` for broadcast when a count proves it has at most `max_rows` rows.
-
-    Above the bound the DataFrame is returned unmarked and the planner picks a
-    shuffle join.  Counting a dimension read from Parquet only reads footers.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def reviews_with_keys(ratings: DataFrame) -> DataFrame:
     """Reviews that can match an order: a NULL key never matches, so those rows
     are dropped before any shuffle instead of piling up in one partition."""
@@ -79,26 +69,14 @@ EXPAND_CHUNK = 1_000
 def expand_copies(df: DataFrame, copies: str = COPIES, chunk: int = EXPAND_CHUNK) -> DataFrame:
     """Turn each row back into `copies` identical rows and drop the count.
 
-    Rows with at most `chunk` copies expand where they are.  Larger counts are
-    first cut into pieces of `chunk` copies and the pieces spread round-robin
-    over the partitions, so no task generates a large copy group alone.
+    Counts are first cut into pieces of at most `chunk` copies.  The pieces are
+    dealt out evenly, so no task generates a large group of copies alone.
     """
     cols = [c for c in df.columns if c != copies]
-    n = F.col(copies)
-    small = (df.where(n <= chunk)
-             .select(*cols, F.explode(F.array_repeat(F.lit(0), n.cast("int"))).alias("_x"))
-             .drop("_x"))
-    pieces = (df.where(n > chunk)
-              .select(*cols, n.alias("_n"),
-                      F.explode(F.sequence(F.lit(0), ((n - 1) / chunk).cast("long")))
-                      .alias("_piece"))
-              .withColumn("_size", F.least(F.lit(chunk).cast("long"),
-                                           F.col("_n") - F.col("_piece") * chunk))
-              .repartition(shuffle_partitions(df.sparkSession)))
-    big = (pieces.select(*cols, F.explode(F.array_repeat(F.lit(0), F.col("_size").cast("int")))
-                         .alias("_x"))
-           .drop("_x"))
-    return small.unionByName(big)
+    rest = F.col(copies) - F.col("_piece") * chunk
+    pieces = df.select("*", F.explode(F.expr(f"sequence(0L, ({copies} - 1) div {chunk})")).alias("_piece"))
+    dealt = pieces.select(*cols, F.least(rest, F.lit(chunk)).cast("int").alias("_size")).hint("rebalance")
+    return dealt.select(*cols, F.explode(F.array_repeat(F.lit(0), F.col("_size"))).alias("_copy")).drop("_copy")
 
 
 # --- the three fact joins, on their own -------------------------------------------------------
@@ -136,12 +114,10 @@ def join_ratings(order_items: DataFrame, orders: DataFrame, ratings: DataFrame)
                                     *review_cols, COPIES))
 
 
-def join_menu_items(order_items: DataFrame, orders: DataFrame, menu_items: DataFrame,
-                    max_broadcast_rows: int = DEFAULT_CONFIG.broadcast_max_rows) -> DataFrame:
+def join_menu_items(order_items: DataFrame, orders: DataFrame, menu_items: DataFrame) -> DataFrame:
     """Each matched line with its dish, only when the dish belongs to the line's restaurant."""
-    menu = bounded_broadcast(
-        menu_items.select("menu_item_id", "restaurant_id", "item_name", "category", "is_veg",
-                          "price"), max_broadcast_rows)
+    menu = (menu_items.select("menu_item_id", "restaurant_id", "item_name", "category", "is_veg",
+                          "price"))
     out = (_matched_lines_counted(order_items, orders)
            .join(menu, ["menu_item_id", "restaurant_id"], "left")
            .withColumnRenamed("_line_copies", COPIES))
@@ -169,28 +145,25 @@ def join_customers(order_items: DataFrame, orders: DataFrame, customers: DataFra
                        ("signup_date", "customer_city", "acquisition_channel"))
 
 
-def join_restaurants(order_items: DataFrame, orders: DataFrame, restaurants: DataFrame,
-                     max_broadcast_rows: int = DEFAULT_CONFIG.broadcast_max_rows) -> DataFrame:
+def join_restaurants(order_items: DataFrame, orders: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Each matched line with its restaurant's attributes, prep level and 1/0 active flag."""
     cols = ("restaurant_name", "restaurant_city", "cuisine_type", "partner_type",
             "avg_prep_time_min", "prep_time_level", "is_restaurant_active")
-    rest = bounded_broadcast(prepare_restaurants(restaurants).select(
+    rest = (prepare_restaurants(restaurants).select(
         "restaurant_id", "restaurant_name", F.col("city").alias("restaurant_city"),
         "cuisine_type", "partner_type", "avg_prep_time_min", "prep_time_level",
-        F.col("is_active").alias("is_restaurant_active")), max_broadcast_rows)
+        F.col("is_active").alias("is_restaurant_active")))
     return _lines_with(order_items, orders, rest, ["restaurant_id"], cols)
 
 
-def join_delivery_partners(order_items: DataFrame, orders: DataFrame, partners: DataFrame,
-                           max_broadcast_rows: int = DEFAULT_CONFIG.broadcast_max_rows
-                           ) -> DataFrame:
+def join_delivery_partners(order_items: DataFrame, orders: DataFrame, partners: DataFrame) -> DataFrame:
     """Each matched line with its courier, through the order's nullable courier key."""
     cols = ("partner_name", "delivery_partner_city", "vehicle_type", "employment_type",
             "avg_rating", "is_delivery_partner_active")
-    couriers = bounded_broadcast(prepare_delivery_partners(partners).select(
+    couriers = (prepare_delivery_partners(partners).select(
         "delivery_partner_id", "partner_name", F.col("city").alias("delivery_partner_city"),
         "vehicle_type", "employment_type", "avg_rating",
-        F.col("is_active").alias("is_delivery_partner_active")), max_broadcast_rows)
+        F.col("is_active").alias("is_delivery_partner_active")))
     return _lines_with(order_items, orders, couriers, ["delivery_partner_id"], cols)
 
 
@@ -217,7 +190,6 @@ def order_lines(t: Tables, cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
     first; the join to the lines then reuses its order_id partitioning.  Each
     joined row is finally expanded to line copies x review copies rows.
     """
-    limit = cfg.broadcast_max_rows
     orders = prepare_orders(t.orders, cfg)
     cust = t.customers.select(
         "customer_id", "signup_date", F.col("city").alias("customer_city"), "acquisition_channel")
@@ -229,17 +201,17 @@ def order_lines(t: Tables, cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
     lines = with_copy_counts(t.order_items, "_line_copies")
     wide = order_side.join(lines, ["order_id", "restaurant_id"], "inner")
 
-    rest = bounded_broadcast(prepare_restaurants(t.restaurants).select(
+    rest = (prepare_restaurants(t.restaurants).select(
         "restaurant_id", "restaurant_name", F.col("city").alias("restaurant_city"),
         "cuisine_type", "partner_type", "avg_prep_time_min", "prep_time_level",
-        F.col("is_active").alias("is_restaurant_active")), limit)
-    couriers = bounded_broadcast(prepare_delivery_partners(t.delivery_partners).select(
+        F.col("is_active").alias("is_restaurant_active")))
+    couriers = (prepare_delivery_partners(t.delivery_partners).select(
         "delivery_partner_id", "partner_name", F.col("city").alias("delivery_partner_city"),
         "vehicle_type", "employment_type", "avg_rating",
-        F.col("is_active").alias("is_delivery_partner_active")), limit)
-    dishes = bounded_broadcast(prepare_menu_items(t.menu_items).select(
+        F.col("is_active").alias("is_delivery_partner_active")))
+    dishes = (prepare_menu_items(t.menu_items).select(
         "menu_item_id", "restaurant_id", "item_name", "category", "is_veg",
-        F.col("price").alias("menu_price")), limit)
+        F.col("price").alias("menu_price")))
     wide = (wide.join(rest, "restaurant_id", "left")
             .join(couriers, "delivery_partner_id", "left")
             .join(dishes, ["menu_item_id", "restaurant_id"], "left"))
@@ -248,12 +220,7 @@ def order_lines(t: Tables, cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
 
 
 def collapsed_order_details(t: Tables, cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The wide table with each group of identical rows as one row and its count in `_copies`.
-
-    This is the form to store: it is never larger than the wide table, and
-    `expand_copies` over a stored copy reads the few rows with many copies
-    through a pushed-down filter on `_copies`, so the joins run only once.
-    """
+    """The wide table with each group of identical rows as one row and its count in `_copies`."""
     return order_lines(t, cfg).select(*ORDER_DETAILS_COLUMNS, COPIES)
 
 

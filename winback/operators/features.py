@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from winback.config import DEFAULT_CONFIG, RecoveryConfig
 from winback.functions.prep import PREP_BANDS
-from winback.operators.details import REVIEW_KEYS, bounded_broadcast, reviews_with_keys
+from winback.operators.details import REVIEW_KEYS, reviews_with_keys
 from winback.operators.prepare import (
     prepare_deliveries,
     prepare_delivery_partners,
@@ -194,11 +194,8 @@ def _dimension_attributes(rows: DataFrame, t: Tables, cfg: RecoveryConfig) -> Da
     """Adds prep_time_level (order's restaurant) and avg_rating (order's courier).
 
     Both dimensions are fixed-size; they are broadcast after a row-count check."""
-    rest = bounded_broadcast(prepare_restaurants(t.restaurants)
-                             .select("restaurant_id", "prep_time_level"), cfg.broadcast_max_rows)
-    couriers = bounded_broadcast(prepare_delivery_partners(t.delivery_partners)
-                                 .select("delivery_partner_id", "avg_rating"),
-                                 cfg.broadcast_max_rows)
+    rest = prepare_restaurants(t.restaurants).select("restaurant_id", "prep_time_level")
+    couriers = prepare_delivery_partners(t.delivery_partners).select("delivery_partner_id", "avg_rating")
     return (rows.join(rest, "restaurant_id", "left")
             .join(couriers, "delivery_partner_id", "left"))
 

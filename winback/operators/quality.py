@@ -9,8 +9,9 @@ phrase mappings would otherwise absorb silently.
 from __future__ import annotations
 
 from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winback.functions.flags import FLAG_COLUMNS, FLAG_DOMAIN, yes_no
@@ -84,6 +85,29 @@ def category_audit(t: Tables) -> DataFrame:
     return _union(parts)
 
 
+def _repaired(value: Column, domain: tuple[str, ...]) -> Column:
+    """The allowed value that `value` is a variant of in blanks, signs or case; NULL if there is none."""
+    plain = lambda text: F.translate(F.regexp_replace(text, r"[^\p{L}\p{N}<>=-]", ""), ascii_uppercase, ascii_lowercase)
+    known = {text: text for text in domain} | ({"Yes": "Y", "No": "N"} if set(domain) == {"Y", "N"} else {})
+    return F.coalesce(*(F.when(plain(value) == plain(F.lit(text)), F.lit(to)) for text, to in known.items()))
+
+
+def standardized(t: Tables) -> dict[str, DataFrame]:
+    """The tables with coded columns, each value repaired where it is a variant of an allowed one."""
+    out = {table: t.by_name()[table] for table, _, _ in CATEGORY_DOMAINS}
+    for table, column, domain in CATEGORY_DOMAINS:
+        out[table] = out[table].withColumn(column, F.coalesce(_repaired(F.col(column), domain), F.col(column)))
+    return out
+
+
+def category_repairs(t: Tables) -> DataFrame:
+    """Every value outside its column's allowed ones, what it is repaired to, and its rows."""
+    odd = category_audit(t).where(~F.col("in_domain") & F.col("value").isNotNull())
+    repaired = F.coalesce(*(F.when(F.col("column_name") == f"{table}.{column}", _repaired(F.col("value"), domain))
+                            for table, column, domain in CATEGORY_DOMAINS))
+    return odd.select("column_name", "value", repaired.alias("repaired_value"), "n_rows")
+
+
 def data_quality_report(t: Tables) -> DataFrame:
     """All findings in one table: repeated and NULL keys, NULLs in required columns
     and coded values outside their domain."""

@@ -62,36 +62,30 @@ def customer_rfm_scores(rfm: DataFrame, distributed: bool = True) -> DataFrame:
     return rfm.join(scores, "customer_id", "inner").select(*rfm.columns, *SCORE_COLUMNS)
 
 
-def segment_level_2(c: dict[str, Column] | None = None) -> Column:
-    """The first matching recovery rule; R, F and M are the pre-crisis scores."""
-    fp, fq = F.col("frequency_pre"), F.col("frequency_post")
-    s_pre, s_post = F.col("sentiment_score_pre"), F.col("sentiment_score_post")
-    r, f, m = F.col("recency_score_pre"), F.col("frequency_score_pre"), F.col("monetary_score_pre")
-    rfm = r + f + m
-    both = (fp > 0) & (fq > 0)
-    joined = (fp == 0) & (fq > 0)
-    churned = (fp > 0) & (fq == 0)
-    return (F.when(both & (s_post >= 0), F.lit(LOYAL))
-            .when(both & (s_post < 0), F.lit(LOYAL_UNHAPPY))
-            .when(joined & (s_post >= 0), F.lit(NEW))
-            .when(joined & (s_post < 0), F.lit(NEW_UNHAPPY))
-            .when(churned & (rfm.between(13, 15) | f.isin(4, 5) | m.isin(4, 5)), F.lit(HIGH_CHURN))
-            .when(churned & (s_pre >= 0) & rfm.between(7, 12), F.lit(MID_CHURN))
-            .when(churned & (rfm.between(3, 6) | (s_pre < 0)), F.lit(LOW_CHURN))
-            .otherwise(F.lit(OTHERS)))
-
-
-def segment_level_1(level_2: Column | str = "segmentation_level_2") -> Column:
-    """Rolls the eight level-2 segments up into four groups."""
-    c = F.col(level_2) if isinstance(level_2, str) else level_2
-    groups: dict[str, list[str]] = {}
-    for seg, grp in LEVEL_1_OF.items():
-        groups.setdefault(grp, []).append(seg)
-    out = None
-    for grp in (RECOVERABLE, STRATEGY, LOW_PRIORITY):
-        cond = c.isin(*groups[grp])
-        out = F.when(cond, F.lit(grp)) if out is None else out.when(cond, F.lit(grp))
-    return out.otherwise(F.lit(OTHERS))
+def segment_level_2() -> Column:
+    """The customer's recovery segment.
+
+    First it counts whether the customer stayed, joined or left.  Those who order
+    after the crisis are then told apart by how content they are now, and those who
+    left by what they were worth before.  A customer without orders is in `Others`.
+    """
+    before, after = F.col("frequency_pre") > 0, F.col("frequency_post") > 0
+    unhappy = F.col("sentiment_score_post") < 0
+    stayed = F.when(unhappy, LOYAL_UNHAPPY).otherwise(LOYAL)
+    joined = F.when(unhappy, NEW_UNHAPPY).otherwise(NEW)
+
+    frequency, monetary = F.col("frequency_score_pre"), F.col("monetary_score_pre")
+    worth = F.col("recency_score_pre") + frequency + monetary
+    left = (F.when((worth >= 13) | (F.greatest(frequency, monetary) >= 4), HIGH_CHURN)
+            .when((worth >= 7) & (F.col("sentiment_score_pre") >= 0), MID_CHURN)
+            .otherwise(LOW_CHURN))
+    return F.when(before & after, stayed).when(after, joined).when(before, left).otherwise(OTHERS)
+
+
+def segment_level_1(level_2: str = "segmentation_level_2") -> Column:
+    """The group that a level-2 segment belongs to."""
+    groups = F.create_map(*(F.lit(x) for pair in LEVEL_1_OF.items() for x in pair))
+    return F.coalesce(groups[F.col(level_2)], F.lit(OTHERS))
 
 
 def add_segments(scores: DataFrame) -> DataFrame:

@@ -41,24 +41,25 @@ def orders_upsert(feed: DataFrame, root: str, table: str = "orders",
     """Merge an order feed into the stored orders table keyed by order_id.
 
     Exact repeats and late copies collapse to one row; an order_id whose rows
-    disagree is not applied and its distinct rows go to the quarantine table.
+    disagree is not applied and its distinct rows go to the quarantine table,
+    from where no later feed brings them back.
     An incoming row replaces the stored row of its order_id; stored orders
     absent from the feed stay.  Returns the stored table.
     """
-    clean, conflicting = split_order_feed(feed)
-    cols = feed.columns
+    clean, conflicting = (rows.select(*feed.columns) for rows in split_order_feed(feed))
     store = StoredTable(feed.sparkSession, root, table)
-    q_store = StoredTable(feed.sparkSession, root, quarantine)
-    current = store.read() if store.exists() else None
-    new_state = _replace_by_key(current, clean.select(*cols), "order_id")
-    q_current = q_store.read() if q_store.exists() else None
-    if q_current is None:
-        q_state = conflicting.select(*cols)
-    else:
-        q_state = q_current.join(conflicting.select("order_id").distinct(), "order_id",
-                                 "left_anti").unionByName(conflicting.select(*cols))
-    q_store.replace(q_state)
-    return store.replace(new_state)
+    aside = StoredTable(feed.sparkSession, root, quarantine)
+    if aside.exists():
+        # Part of a feed may come again without the rows that it disagreed with.
+        clean = _new_rows(clean, aside.read())
+        conflicting = _new_rows(conflicting, aside.read())
+    aside.append(conflicting)
+    return store.replace(_replace_by_key(store.read() if store.exists() else None, clean, "order_id"))
+
+
+def _new_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows that `known` lacks; NULL equals NULL."""
+    return rows.join(known, [rows[c].eqNullSafe(known[c]) for c in rows.columns], "left_anti")
 
 
 def reviews_upsert(feed: DataFrame, root: str, table: str = "reviews") -> DataFrame:
@@ -72,6 +73,4 @@ def reviews_upsert(feed: DataFrame, root: str, table: str = "reviews") -> DataFr
     distinct = distinct_rows(feed)
     if not store.exists():
         return store.replace(distinct)
-    stored = store.read()
-    cond = [distinct[c].eqNullSafe(stored[c]) for c in feed.columns]
-    return store.append(distinct.join(stored, cond, "left_anti"))
+    return store.append(_new_rows(distinct, store.read()))

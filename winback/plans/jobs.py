@@ -25,10 +25,10 @@ from winback.operators import details as det
 from winback.operators import features as feat
 from winback.operators import prepare as prep
 from winback.operators import quality, segments, upserts
-from winback.plans import campaigns, partners, reports
+from winback.plans import campaigns, partners, reports, trends
 from winback.session import apply_job_settings, store_dir_for
 from winback.sources import exports
-from winback.sources.readers import Tables, load_tables
+from winback.sources.readers import Tables, check_part_files, load_tables, table_path
 from winback.sources.schemas import ALL_TABLES
 from winback.sources.store import StoredTable, materialize_table
 from winback.streaming.monitors import ReviewMonitor
@@ -116,7 +116,7 @@ def join_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def join_menu_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return det.join_menu_items(t.order_items, t.orders, t.menu_items, CFG.broadcast_max_rows)
+    return det.join_menu_items(t.order_items, t.orders, t.menu_items)
 
 
 def join_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,13 +126,12 @@ def join_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def join_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return det.join_restaurants(t.order_items, t.orders, t.restaurants, CFG.broadcast_max_rows)
+    return det.join_restaurants(t.order_items, t.orders, t.restaurants)
 
 
 def join_delivery_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return det.join_delivery_partners(t.order_items, t.orders, t.delivery_partners,
-                                      CFG.broadcast_max_rows)
+    return det.join_delivery_partners(t.order_items, t.orders, t.delivery_partners)
 
 
 def join_delivery_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,19 +140,17 @@ def join_delivery_performance(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def order_details(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The wide table, stored with copies collapsed and expanded as it is read back."""
+    """The wide table, written as a stored table and read back."""
     t = _tables(spark, tables_dir)
-    stored = StoredTable(spark, _store(spark, tables_dir), "order_details").replace(
-        det.collapsed_order_details(t, CFG))
-    return det.expand_copies(stored)
+    return materialize_table(det.order_details(t, CFG), _store(spark, tables_dir), "order_details",
+                             refresh=True)
 
 
 def materialize_order_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored wide table, built only if absent (refresh=False)."""
     t = _tables(spark, tables_dir)
-    stored = materialize_table(det.collapsed_order_details(t, CFG), _store(spark, tables_dir),
-                               "order_details_collapsed", refresh=False)
-    return det.expand_copies(stored)
+    return materialize_table(det.order_details(t, CFG), _store(spark, tables_dir),
+                             "order_details_once", refresh=False)
 
 
 def missing_key_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -300,6 +297,14 @@ def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.data_quality_report(_tables(spark, tables_dir))
 
 
+def standardize_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the tables with repaired codes, flags and phrases; returns every repair."""
+    t = _tables(spark, tables_dir)
+    for name, df in quality.standardized(t).items():
+        StoredTable(spark, _store(spark, tables_dir) + "/standardized", name).replace(df)
+    return quality.category_repairs(t)
+
+
 def unmatched_review_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.unmatched_review_texts(_tables(spark, tables_dir).ratings)
 
@@ -381,6 +386,20 @@ def sentiment_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.sentiment_monitor(_tables(spark, tables_dir).ratings)
 
 
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.cohort_retention(_tables(spark, tables_dir).orders)
+
+
+def delivery_outage_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return trends.delivery_outage_days(t.orders, t.deliveries, t.restaurants)
+
+
+def dish_complaints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return trends.dish_complaints(t.orders, t.order_items, t.ratings, t.menu_items, CFG)
+
+
 def top_complaints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_complaints(_tables(spark, tables_dir).ratings, 10)
 
@@ -419,6 +438,8 @@ def winback_restaurant_shortlist(spark: SparkSession, tables_dir: str) -> DataFr
 def load_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed read of the eight tables, each stored as a typed table; row counts."""
     t = _tables(spark, tables_dir)
+    for spec in ALL_TABLES:
+        check_part_files(spark, table_path(tables_dir, spec.name), spec.name)
     root = _store(spark, tables_dir) + "/raw"
     parts = []
     for name, df in t.by_name().items():
@@ -454,6 +475,14 @@ def export_for_bi(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  _store(spark, tables_dir) + "/bi_export")
 
 
+def export_csv_for_bi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide table and the segments as CSV, with a profile of every column as read back."""
+    t = _tables(spark, tables_dir)
+    return exports.export_csv({"order_details": det.order_details(t, CFG),
+                               "customer_segmentation": _segmentation(spark, tables_dir)},
+                              _store(spark, tables_dir) + "/bi_csv")
+
+
 def register_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registers customer_rfm, customer_rfm_scores and customer_segmentation as views
     and returns one row per view with its row count, read through SQL."""
@@ -478,7 +507,8 @@ def reviews_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _monitor(spark: SparkSession, tables_dir: str, name: str, by_restaurant: bool) -> DataFrame:
     apply_job_settings(spark)
     monitor = ReviewMonitor(spark, _store(spark, tables_dir), name, by_restaurant)
-    query = monitor.run(tables_dir, file_glob="fact_ratings.parquet")
+    # A pattern, as a stream takes a folder or a pattern but no single file.
+    query = monitor.run(f"{tables_dir.rstrip('/')}/fact_ratings.[p]arquet")
     query.awaitTermination()
     return monitor.result()
 
@@ -489,6 +519,3 @@ def sentiment_monitor_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def restaurant_rating_monitor_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _monitor(spark, tables_dir, "restaurant_rating_monitor", by_restaurant=True)
-
-
-TABLE_NAMES = tuple(s.name for s in ALL_TABLES)

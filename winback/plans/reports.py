@@ -17,7 +17,7 @@ from winback.functions.flags import is_live, yes_no
 from winback.functions.phases import crisis_phase, is_pre
 from winback.functions.sentiment import is_negative_phrase
 from winback.operators import ranks
-from winback.operators.details import COPIES, REVIEW_KEYS, bounded_broadcast, reviews_with_keys
+from winback.operators.details import COPIES, REVIEW_KEYS, reviews_with_keys
 from winback.operators.prepare import distinct_orders, prepare_ratings, with_copy_counts
 
 
@@ -159,8 +159,7 @@ def courier_sla_by_phase(orders: DataFrame, deliveries: DataFrame, partners: Dat
         F.count(F.lit(1)).alias("n_deliveries"),
         F.avg("slack").alias("mean_slack_mins"),
         F.count_if(F.col("slack") >= 0).alias("_on_time"))
-    vehicles = bounded_broadcast(partners.select("delivery_partner_id", "vehicle_type"),
-                                 cfg.broadcast_max_rows)
+    vehicles = partners.select("delivery_partner_id", "vehicle_type")
     return per.join(vehicles, "delivery_partner_id", "left").select(
         "delivery_partner_id", "crisis_phase", "vehicle_type", "n_deliveries", "mean_slack_mins",
         pct(F.col("_on_time"), F.col("n_deliveries")).alias("sla_pct"))
@@ -183,8 +182,7 @@ def courier_vehicle_sla(orders: DataFrame, deliveries: DataFrame, partners: Data
         F.sum("slack").alias("_slack"),
         F.count("slack").alias("_timed"),
         F.count_if(F.col("slack") >= 0).alias("_on_time"))
-    vehicles = bounded_broadcast(partners.select("delivery_partner_id", "vehicle_type").distinct(),
-                                 cfg.broadcast_max_rows)
+    vehicles = partners.select("delivery_partner_id", "vehicle_type").distinct()
     by_type = (per.join(vehicles, "delivery_partner_id", "left")
                .groupBy("vehicle_type", "crisis_phase")
                .agg(F.sum("_n").alias("n_deliveries"), F.sum("_slack").alias("_slack"),
@@ -241,15 +239,15 @@ def restaurant_rating_change(orders: DataFrame, ratings: DataFrame,
     Restaurants grow with the business, so the rank is the distributed
     `dense_rank`, not a window that would hold every restaurant in one task.
     """
-    per = _rating_change(reviews_of_orders(orders, ratings, cfg), "restaurant_id")
+    # The rank reads its input twice; the joins and aggregates before it run once.
+    per = _rating_change(reviews_of_orders(orders, ratings, cfg), "restaurant_id").checkpoint()
     return ranks.dense_rank(per, "rating_post", True, "rank").select(
         "restaurant_id", "rating_pre", "rating_post", "change", "rank")
 
 
 def cuisine_rating_change(orders: DataFrame, ratings: DataFrame, restaurants: DataFrame,
                           cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
-    cuisines = bounded_broadcast(restaurants.select("restaurant_id", "cuisine_type"),
-                                 cfg.broadcast_max_rows)
+    cuisines = restaurants.select("restaurant_id", "cuisine_type")
     rows = reviews_of_orders(orders, ratings, cfg).join(cuisines, "restaurant_id", "left")
     return _rating_change(rows, "cuisine_type").select(
         "cuisine_type", "n_ratings", "rating_pre", "rating_post", "change")
@@ -309,12 +307,13 @@ def top_complaints(ratings: DataFrame, k: int = 10) -> DataFrame:
 def restaurant_value_ranking(orders: DataFrame, k: int = 20,
                              cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
     """The k restaurants with the highest live post-crisis revenue, with pre-crisis
-    revenue and the share retained; ties by restaurant_id."""
-    o = _orders(orders, cfg).where(F.col("live"))
+    revenue and the share retained; ties by restaurant_id.  Restaurants whose orders
+    were all cancelled count with no revenue."""
     pre = is_pre("order_timestamp", cfg)
-    per = o.groupBy("restaurant_id").agg(
-        F.coalesce(exact_sum(F.when(pre, F.col("total_amount")), 2), F.lit(0.0)).alias("revenue_pre"),
-        F.coalesce(exact_sum(F.when(~pre, F.col("total_amount")), 2), F.lit(0.0)).alias("revenue_post"))
+    revenue = lambda period: F.coalesce(
+        exact_sum(F.when(period & F.col("live"), F.col("total_amount")), 2), F.lit(0.0))
+    per = _orders(orders, cfg).groupBy("restaurant_id").agg(
+        revenue(pre).alias("revenue_pre"), revenue(~pre).alias("revenue_post"))
     return (per.withColumn("retained_pct", F.when(F.col("revenue_pre") != 0,
                                                   pct(F.col("revenue_post"), F.col("revenue_pre"))))
             .orderBy(F.col("revenue_post").desc(), F.col("restaurant_id").asc())

@@ -185,10 +185,10 @@ RESTAURANT_VALUE_RANKING_SQL = f"""
 WITH {ORDERS_CTE},
 r AS (SELECT restaurant_id,
         coalesce(CAST(sum(CAST(total_amount AS DECIMAL(18,2))) FILTER (
-          WHERE order_timestamp < TIMESTAMP '2025-06-01 00:00:00') AS DOUBLE), 0) AS revenue_pre,
+          WHERE NOT cancelled AND order_timestamp < TIMESTAMP '2025-06-01 00:00:00') AS DOUBLE), 0) AS revenue_pre,
         coalesce(CAST(sum(CAST(total_amount AS DECIMAL(18,2))) FILTER (
-          WHERE order_timestamp >= TIMESTAMP '2025-06-01 00:00:00') AS DOUBLE), 0) AS revenue_post
-      FROM o WHERE NOT cancelled GROUP BY 1)
+          WHERE NOT cancelled AND order_timestamp >= TIMESTAMP '2025-06-01 00:00:00') AS DOUBLE), 0) AS revenue_post
+      FROM o GROUP BY 1)
 SELECT restaurant_id, revenue_pre, revenue_post,
   CASE WHEN revenue_pre <> 0 THEN 100.0 * revenue_post / revenue_pre END AS retained_pct
 FROM r ORDER BY revenue_post DESC, restaurant_id ASC LIMIT 20

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,18 @@ def _check_columns(spec: TableSpec, df: DataFrame) -> None:
         raise SchemaMismatch(f"{spec.name}: " + "; ".join(d for d in detail if d))
 
 
+def check_part_files(spark: SparkSession, path: str, table: str) -> None:
+    """Raise `SchemaMismatch` if any part file of a Parquet table departs from the declared columns.
+
+    Spark takes a folder's schema from one file and reads missing columns of the others as NULL.
+    Only footers are read here.
+    """
+    spec = schemas.BY_NAME[table]
+    with ThreadPoolExecutor(16) as pool:
+        for part in pool.map(spark.read.parquet, spark.read.parquet(path).inputFiles()):
+            _check_columns(spec, part)
+
+
 def load_typed_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Read one table under its declared schema, columns in declared order.
 

@@ -16,11 +16,20 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 LOG_SCHEMA = "committed_ns long, op string, path string"
 
 
+def read_if_there(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet table at `path`; None if there is none.  Any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class StoredTable:
     def __init__(self, spark: SparkSession, root: str, name: str):
         self.spark = spark
@@ -29,12 +38,10 @@ class StoredTable:
         self._log_path = f"{self.root}/_commits"
 
     def _commits(self) -> list[tuple[int, str, str]]:
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path)
-            # One row per commit: a small, bounded read.
-            rows = log.orderBy("committed_ns").collect()
-        except AnalysisException:
+        log = read_if_there(self.spark, self._log_path, LOG_SCHEMA)
+        if log is None:
             return []
+        rows = log.orderBy("committed_ns").collect()    # one per commit
         return [(r.committed_ns, r.op, r.path) for r in rows]
 
     def live_paths(self) -> list[str]:
@@ -82,11 +89,3 @@ def materialize_table(df: DataFrame, root: str, name: str, refresh: bool = False
     if table.exists() and not refresh:
         return table.read()
     return table.replace(df)
-
-
-def empty_like(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def lit_null(dtype: str):
-    return F.lit(None).cast(dtype)

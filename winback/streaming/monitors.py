@@ -20,12 +20,12 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from winback.functions.sentiment import is_negative_phrase
 from winback.sources.schemas import RATINGS
+from winback.sources.store import read_if_there
 
 LOG_SCHEMA = "batch_id long, committed_ns long, path string"
 
@@ -63,17 +63,15 @@ class ReviewMonitor:
         entry.coalesce(1).write.mode("append").parquet(self._log)
 
     def run(self, source_dir: str, max_files_per_trigger: int | None = None,
-            available_now: bool = True, file_glob: str | None = None):
-        """Start the stream over the Parquet review files in `source_dir`.
+            available_now: bool = True):
+        """Start the stream over the Parquet review files in `source_dir`, a folder or a pattern.
 
-        `file_glob` keeps only matching file names, e.g. to stream one table's
-        file out of a folder holding several.  With `available_now` the query
-        processes every file present and stops; call again later to pick up new
-        files from the checkpoint.
+        With `available_now` the query processes every file present and stops;
+        call again later to pick up new files from the checkpoint.  Files count
+        however old they are.  A file that is replaced under its old name is not
+        read again: new reviews must come in new files.
         """
-        reader = self.spark.readStream.schema(RATINGS.schema)
-        if file_glob:
-            reader = reader.option("pathGlobFilter", file_glob)
+        reader = self.spark.readStream.schema(RATINGS.schema).option("maxFileAge", "36500d")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         stream = self._keyed(reader.parquet(source_dir))
@@ -84,9 +82,8 @@ class ReviewMonitor:
         return writer.start()
 
     def partials(self) -> DataFrame | None:
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(self._log)
-        except AnalysisException:
+        log = read_if_there(self.spark, self._log, LOG_SCHEMA)
+        if log is None:
             return None
         latest = Window.partitionBy("batch_id").orderBy(F.col("committed_ns").desc())
         # One row per micro-batch: a small, bounded read.
