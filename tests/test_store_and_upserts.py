@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from tests.builders import order, review, tables
-from winback.operators.upserts import orders_upsert, reviews_upsert
+from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
+
+from tests.builders import order, review, tables, ts
+from winback.operators.upserts import (
+    merge_order_updates, merge_review_versions, orders_upsert, reviews_upsert,
+)
 from winback.sources.store import StoredTable, materialize_table
 
 
@@ -79,3 +83,36 @@ def test_an_unreadable_log_is_an_error_and_no_empty_table(spark, scratch_dir):
         f.write("made-up bytes that are no Parquet file")
     with pytest.raises(Exception):
         table.exists()
+
+
+def test_the_latest_version_of_an_order_stays(spark, scratch_dir):
+    # Made-up orders and updates: a tie with the order, a tie between updates, a late older one, an unknown order.
+    orders = tables(spark, orders=[order("O1", "C1", "R1", "2025-01-01 10:00:00", 1.0),
+                                   order("O2", "C1", "R1", "2025-01-05 10:00:00", 2.0)] * 2).orders
+    changes = [(7, ts("2025-01-01 10:00:00"), *order("O1", "C1", "R1", "2025-01-01 10:00:00", 7.0)),
+               (8, ts("2025-01-02 10:00:00"), *order("O1", "C1", "R1", "2025-01-01 10:00:00", 8.0)),
+               (9, ts("2025-01-02 10:00:00"), *order("O1", "C1", "R1", "2025-01-01 10:00:00", 9.0)),
+               (5, ts("2025-01-04 10:00:00"), *order("O2", "C1", "R1", "2025-01-05 10:00:00", 5.0)),
+               (6, ts("2025-01-04 10:00:00"), *order("O3", None, "R1", "2025-01-03 10:00:00", 6.0))]
+    schema = StructType([StructField("update_id", LongType()), StructField("updated_at", TimestampNTZType()), *orders.schema])
+    for part in (changes[2:], changes[:2], changes):
+        current = merge_order_updates(orders, spark.createDataFrame(part, schema), scratch_dir)
+        assert {r.order_id: (r.total_amount, r.version_at.day) for r in current.collect()} == {
+            "O1": (9.0, 2), "O2": (2.0, 5), "O3": (6.0, 4)}
+
+
+def test_a_removed_review_comes_back_only_when_written_anew(spark, scratch_dir):
+    schema = ("version_id bigint, review_id bigint, version_timestamp timestamp_ntz, action string, order_id string, "
+              "customer_id string, restaurant_id string, rating double, review_text string, sentiment_score double")
+    version = lambda i, review_id, day, action, text: (
+        i, review_id, ts(f"2025-07-0{day} 10:00:00"), action, "O1", "C1", "R1", 4.0, text, 0.5)    # made-up reviews
+
+    def merge(*rows):
+        merged = merge_review_versions(spark.createDataFrame(list(rows), schema), scratch_dir)
+        return {r.review_id: r.review_text for r in merged.collect()}
+
+    assert merge(version(1, 1, 1, "written", "old"), version(3, 1, 2, "edited", None), version(2, 1, 2, "edited", "x"),
+                 version(4, 2, 3, "removed", "gone")) == {1: None}
+    assert merge(version(5, 2, 2, "written", "late")) == {1: None}
+    assert "gone" not in {r.review_text for r in StoredTable(spark, scratch_dir, "current_reviews").read().collect()}
+    assert merge(version(6, 2, 4, "written", "new")) == {1: None, 2: "new"}

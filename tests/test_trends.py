@@ -61,3 +61,17 @@ def test_variants_of_allowed_values_are_repaired(spark):
     assert repairs["fact_ratings.review_text", "loved it! 😋"] == ("Loved it!", 1)
     fixed = quality.standardized(t)["fact_orders"]
     assert sorted((r.order_id, r.is_cancelled) for r in fixed.collect()) == [("O0", "N"), ("O1", "Y"), ("O2", "Y"), ("O3", "maybe"), ("O4", None)]
+
+
+def test_segments_at_a_cutoff_ignore_what_came_later(spark):
+    t = tables(
+        spark, orders=[order("O1", "C1", "R1", "2025-05-01 10:00:00", 1.0), order("O2", "C1", "R1", "2025-07-15 10:00:00", 5.0),
+                       order("O3", "C2", "R1", "2025-08-01 00:00:00", 5.0)],
+        items=[line(f"O{i}", f"I{i}", "R1") for i in (1, 2, 3)], restaurants=[restaurant("R1", "<=15")], partners=[COURIER])
+    july, august, september = (date(2025, m, 1) for m in (7, 8, 9))
+    rows = {(r.cutoff, r.customer_id): r for r in trends.segment_history(t, (july, august, september)).collect()}
+    assert set(rows) == {(july, "C1"), (august, "C1"), (september, "C1"), (september, "C2")}
+    assert rows[july, "C1"].segmentation_level_2.endswith("Churners") and rows[july, "C1"].previous_level_2 is None
+    assert rows[august, "C1"].previous_level_2 == rows[july, "C1"].segmentation_level_2
+    assert (rows[august, "C1"].segmentation_level_2, rows[august, "C1"].monetary_post) == ("Loyal Retained", 5.0)
+    assert rows[september, "C2"].previous_level_2 is None

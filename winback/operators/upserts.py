@@ -74,3 +74,48 @@ def reviews_upsert(feed: DataFrame, root: str, table: str = "reviews") -> DataFr
     if not store.exists():
         return store.replace(distinct)
     return store.append(_new_rows(distinct, store.read()))
+
+
+def _merge_latest(versions: DataFrame, key: str, rank: tuple[str, ...], store: StoredTable) -> DataFrame:
+    """Keep the highest-ranked version per key among `versions` and the stored table.
+
+    Versions equal in rank are told apart by their other columns, so the order of arrival never
+    counts.  One partial + final aggregate: a key with very many versions is one row per task.
+    """
+    if store.exists():
+        versions = versions.unionByName(store.read())
+    others = [c for c in versions.columns if c != key and c not in rank]
+    newest = versions.groupBy(key).agg(F.max(F.struct(*rank, *others)).alias("newest"))
+    return store.replace(newest.select(key, "newest.*"))
+
+
+def merge_order_updates(orders: DataFrame, updates: DataFrame, root: str, table: str = "current_orders") -> DataFrame:
+    """Merge orders and their later updates into a stored table of every order's latest version.
+
+    An order is dated order_timestamp and an update updated_at.  On equal dates an update beats the
+    order, and a higher update_id a lower one.  Late, repeated and partial input changes nothing that
+    is newer.  Returns the order columns and version_at.
+    """
+    first = orders.withColumns({"version_at": F.col("order_timestamp"), "update_id": F.lit(None).cast("bigint")})
+    later = updates.withColumnRenamed("updated_at", "version_at")
+    store = StoredTable(orders.sparkSession, root, table)
+    # NULL, the update_id of an order itself, ranks lowest.
+    merged = _merge_latest(first.unionByName(later), "order_id", ("version_at", "update_id"), store)
+    return merged.select(*orders.columns, "version_at")
+
+
+REVIEW_CONTENT = ("rating", "review_text", "sentiment_score")
+
+
+def merge_review_versions(versions: DataFrame, root: str, table: str = "current_reviews") -> DataFrame:
+    """Merge versions of reviews into a stored table of the latest ones; returns those not removed.
+
+    The latest version_timestamp counts, then the highest version_id.  A removed review stays in the
+    stored table without its content, so that an older version arriving late can't bring it back.
+    """
+    removed = F.col("action").eqNullSafe("removed")
+    emptied = versions.withColumns({c: F.when(~removed, F.col(c)) for c in REVIEW_CONTENT})
+    store = StoredTable(versions.sparkSession, root, table)
+    merged = _merge_latest(emptied, "review_id", ("version_timestamp", "version_id"), store)
+    return merged.where(~removed).select(
+        "review_id", "version_id", "version_timestamp", "order_id", "customer_id", "restaurant_id", *REVIEW_CONTENT)

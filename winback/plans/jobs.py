@@ -1,17 +1,20 @@
 """End-to-end jobs: each reads the eight tables from a folder and returns a DataFrame.
 
 Every function here takes (spark, tables_dir), where `tables_dir` holds
-`<table>.parquet` for the eight input tables, and uses the default
-`RecoveryConfig`.  Jobs that store tables put them below the session's shared
-folder (`spark.checkpoint.dir`), in a subfolder named after `tables_dir`.
+`<table>.parquet` for the eight input tables.  Those that depend on the crisis
+dates, the scoring date or the grain also take a `RecoveryConfig`.  Jobs that
+store tables put them below the session's shared folder (`spark.checkpoint.dir`),
+in a subfolder named after `tables_dir`.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from winback.config import DEFAULT_CONFIG
+from winback.config import DEFAULT_CONFIG, RecoveryConfig
 from winback.functions import (
     crisis_phase as phase_col,
     delivery_sentiment as delivery_sentiment_col,
@@ -33,9 +36,6 @@ from winback.sources.schemas import ALL_TABLES
 from winback.sources.store import StoredTable, materialize_table
 from winback.streaming.monitors import ReviewMonitor
 
-CFG = DEFAULT_CONFIG
-
-
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
     apply_job_settings(spark)
     return load_tables(spark, tables_dir)
@@ -47,16 +47,18 @@ def _store(spark: SparkSession, tables_dir: str) -> str:
 
 # --- projections ------------------------------------------------------------------------------
 
-def crisis_phase(spark: SparkSession, tables_dir: str) -> DataFrame:
+def crisis_phase(spark: SparkSession, tables_dir: str,
+                 cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
     t = _tables(spark, tables_dir)
     return prep.distinct_orders(t.orders).select(
-        "order_id", "order_timestamp", phase_col("order_timestamp", CFG).alias("crisis_phase"))
+        "order_id", "order_timestamp", phase_col("order_timestamp", cfg).alias("crisis_phase"))
 
 
-def pre_crisis_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pre_crisis_flag(spark: SparkSession, tables_dir: str,
+                    cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
     t = _tables(spark, tables_dir)
     return prep.distinct_orders(t.orders).select(
-        "order_id", pre_crisis_col("order_timestamp", CFG).alias("pre_crisis"))
+        "order_id", pre_crisis_col("order_timestamp", cfg).alias("pre_crisis"))
 
 
 def yes_no_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,22 +141,25 @@ def join_delivery_performance(spark: SparkSession, tables_dir: str) -> DataFrame
     return det.join_delivery_performance(t.order_items, t.orders, t.deliveries)
 
 
-def order_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+def order_details(spark: SparkSession, tables_dir: str,
+                  cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
     """The wide table, written as a stored table and read back."""
     t = _tables(spark, tables_dir)
-    return materialize_table(det.order_details(t, CFG), _store(spark, tables_dir), "order_details",
+    return materialize_table(det.order_details(t, cfg), _store(spark, tables_dir), "order_details",
                              refresh=True)
 
 
-def materialize_order_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+def materialize_order_details(spark: SparkSession, tables_dir: str,
+                              cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
     """The stored wide table, built only if absent (refresh=False)."""
     t = _tables(spark, tables_dir)
-    return materialize_table(det.order_details(t, CFG), _store(spark, tables_dir),
+    return materialize_table(det.order_details(t, cfg), _store(spark, tables_dir),
                              "order_details_once", refresh=False)
 
 
-def missing_key_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return det.missing_key_rows(det.order_details(_tables(spark, tables_dir), CFG))
+def missing_key_rows(spark: SparkSession, tables_dir: str,
+                     cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
+    return det.missing_key_rows(det.order_details(_tables(spark, tables_dir), cfg))
 
 
 def unmatched_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,8 +175,8 @@ def multi_review_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- customer features ------------------------------------------------------------------------
 
 def _feature_group(name: str):
-    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return feat.feature_group(_tables(spark, tables_dir), name, CFG)
+    def job(spark: SparkSession, tables_dir: str, cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
+        return feat.feature_group(_tables(spark, tables_dir), name, cfg)
     job.__name__ = name
     job.__doc__ = f"The {name} columns of the customer features."
     return job
@@ -192,91 +197,112 @@ mean_delivery_slack = _feature_group("mean_delivery_slack")
 sla_compliance_rate = _feature_group("sla_compliance_rate")
 
 
-def customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feat.customer_rfm(_tables(spark, tables_dir), CFG)
+def customer_rfm(spark: SparkSession, tables_dir: str,
+                 cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
+    return feat.customer_rfm(_tables(spark, tables_dir), cfg)
 
 
-def customer_rfm_order_grain(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feat.customer_rfm_order_grain(_tables(spark, tables_dir), CFG)
+def customer_rfm_order_grain(spark: SparkSession, tables_dir: str,
+                             cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
+    return feat.customer_rfm_order_grain(_tables(spark, tables_dir), cfg)
 
 
 # --- scores and segments ----------------------------------------------------------------------
 
-def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _features(spark: SparkSession, tables_dir: str,
+              cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
     """Customer features, checkpointed: the quintile step reads them several times."""
-    return feat.customer_rfm(_tables(spark, tables_dir), CFG).checkpoint(eager=True)
+    return feat.customer_rfm(_tables(spark, tables_dir), cfg).checkpoint(eager=True)
 
 
-def rfm_scores_pre(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.rfm_scores(_features(spark, tables_dir), segments.PRE_SCORES)
+def rfm_scores_pre(spark: SparkSession, tables_dir: str,
+                   cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
+    return segments.rfm_scores(_features(spark, tables_dir, cfg), segments.PRE_SCORES)
 
 
-def rfm_scores_post(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.rfm_scores(_features(spark, tables_dir), segments.POST_SCORES)
+def rfm_scores_post(spark: SparkSession, tables_dir: str,
+                    cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
+    return segments.rfm_scores(_features(spark, tables_dir, cfg), segments.POST_SCORES)
 
 
-def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.customer_rfm_scores(_features(spark, tables_dir))
+def customer_rfm_scores(spark: SparkSession, tables_dir: str,
+                        cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
+    return segments.customer_rfm_scores(_features(spark, tables_dir, cfg))
 
 
-def _segmentation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """customer_segmentation computed and stored; returns the stored table."""
-    scored = segments.customer_rfm_scores(_features(spark, tables_dir))
-    return StoredTable(spark, _store(spark, tables_dir), "customer_segmentation").replace(
-        segments.add_segments(scored))
+def _segmentation(spark: SparkSession, tables_dir: str,
+                  cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The segments, checkpointed: most jobs on them read them several times."""
+    scored = segments.customer_rfm_scores(_features(spark, tables_dir, cfg))
+    return segments.add_segments(scored).checkpoint()
 
 
-def customer_segmentation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _segmentation(spark, tables_dir)
+def customer_segmentation(spark: SparkSession, tables_dir: str,
+                          cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every customer's features, scores and segments, written as a stored table and read back."""
+    scored = segments.customer_rfm_scores(_features(spark, tables_dir, cfg))
+    return StoredTable(spark, _store(spark, tables_dir), "customer_segmentation").replace(
+        segments.add_segments(scored))
 
 
-def segment_level_2(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _segmentation(spark, tables_dir).select("customer_id", "segmentation_level_2")
+def segment_level_2(spark: SparkSession, tables_dir: str,
+                    cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
+    return _segmentation(spark, tables_dir, cfg).select("customer_id", "segmentation_level_2")
 
 
-def segment_level_1(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _segmentation(spark, tables_dir).select("customer_id", "segmentation_level_2",
+def segment_level_1(spark: SparkSession, tables_dir: str,
+                    cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
+    return _segmentation(spark, tables_dir, cfg).select("customer_id", "segmentation_level_2",
                                                    "segmentation_level_1")
 
 
-def segment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.segment_counts(_segmentation(spark, tables_dir))
+def segment_counts(spark: SparkSession, tables_dir: str,
+                   cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
+    return segments.segment_counts(_segmentation(spark, tables_dir, cfg))
 
 
-def segment_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return campaigns.segment_share(segments.segment_counts(_segmentation(spark, tables_dir)))
+def segment_share(spark: SparkSession, tables_dir: str,
+                  cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
+    return campaigns.segment_share(segments.segment_counts(_segmentation(spark, tables_dir, cfg)))
 
 
-def segment_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return campaigns.segment_profiles(_segmentation(spark, tables_dir))
+def segment_profiles(spark: SparkSession, tables_dir: str,
+                     cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
+    return campaigns.segment_profiles(_segmentation(spark, tables_dir, cfg))
 
 
+def segment_transition_matrix(spark: SparkSession, tables_dir: str,
+                              cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
+    return campaigns.segment_transition_matrix(_segmentation(spark, tables_dir, cfg))
 
-def segment_transition_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return campaigns.segment_transition_matrix(_segmentation(spark, tables_dir))
 
-def segment_by_acquisition_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    segs = _segmentation(spark, tables_dir)
+def segment_by_acquisition_channel(spark: SparkSession, tables_dir: str,
+                                   cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
+    segs = _segmentation(spark, tables_dir, cfg)
     return campaigns.segment_by_acquisition_channel(segs, _tables(spark, tables_dir).customers)
 
 
-def segment_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
-    segs = _segmentation(spark, tables_dir)
+def segment_by_city(spark: SparkSession, tables_dir: str,
+                    cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
+    segs = _segmentation(spark, tables_dir, cfg)
     return campaigns.segment_by_city(segs, _tables(spark, tables_dir).customers)
 
 
-def campaign_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return campaigns.campaign_targets(_segmentation(spark, tables_dir))
+def campaign_targets(spark: SparkSession, tables_dir: str,
+                     cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
+    return campaigns.campaign_targets(_segmentation(spark, tables_dir, cfg))
 
 
-def complaint_followup_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    segs = _segmentation(spark, tables_dir)
+def complaint_followup_queue(spark: SparkSession, tables_dir: str,
+                             cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
+    segs = _segmentation(spark, tables_dir, cfg)
     return campaigns.complaint_followup_queue(segs, _tables(spark, tables_dir).ratings)
 
 
-def restaurant_churn_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
-    segs = _segmentation(spark, tables_dir)
-    return campaigns.restaurant_churn_exposure(segs, _tables(spark, tables_dir).orders, CFG)
+def restaurant_churn_exposure(spark: SparkSession, tables_dir: str,
+                              cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
+    segs = _segmentation(spark, tables_dir, cfg)
+    return campaigns.restaurant_churn_exposure(segs, _tables(spark, tables_dir).orders, cfg)
 
 
 # --- quality ----------------------------------------------------------------------------------
@@ -311,75 +337,89 @@ def unmatched_review_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- reports ----------------------------------------------------------------------------------
 
-def phase_order_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.phase_order_counts(_tables(spark, tables_dir).orders, CFG)
+def phase_order_counts(spark: SparkSession, tables_dir: str,
+                       cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
+    return reports.phase_order_counts(_tables(spark, tables_dir).orders, cfg)
 
 
-def monthly_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monthly_kpis(spark: SparkSession, tables_dir: str,
+                 cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return reports.monthly_kpis(t.orders, t.deliveries, CFG)
+    return reports.monthly_kpis(t.orders, t.deliveries, cfg)
 
 
-def baseline_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+def baseline_gap(spark: SparkSession, tables_dir: str,
+                 cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return reports.baseline_gap(reports.monthly_kpis(t.orders, t.deliveries, CFG), CFG)
+    return reports.baseline_gap(reports.monthly_kpis(t.orders, t.deliveries, cfg), cfg)
 
 
-def phase_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+def phase_kpis(spark: SparkSession, tables_dir: str,
+               cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return reports.phase_kpis(t.orders, t.deliveries, CFG)
+    return reports.phase_kpis(t.orders, t.deliveries, cfg)
 
 
-def delivery_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+def delivery_performance(spark: SparkSession, tables_dir: str,
+                         cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return reports.delivery_performance(t.orders, t.deliveries, CFG)
+    return reports.delivery_performance(t.orders, t.deliveries, cfg)
 
 
-def cancellation_by_payment_phase(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.cancellation_by_payment_phase(_tables(spark, tables_dir).orders, CFG)
+def cancellation_by_payment_phase(spark: SparkSession, tables_dir: str,
+                                  cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
+    return reports.cancellation_by_payment_phase(_tables(spark, tables_dir).orders, cfg)
 
 
-def order_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.order_hour_profile(_tables(spark, tables_dir).orders, CFG)
+def order_hour_profile(spark: SparkSession, tables_dir: str,
+                       cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
+    return reports.order_hour_profile(_tables(spark, tables_dir).orders, cfg)
 
 
-def delivery_time_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def delivery_time_percentiles(spark: SparkSession, tables_dir: str,
+                              cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return reports.delivery_time_percentiles(t.orders, t.deliveries, CFG)
+    return reports.delivery_time_percentiles(t.orders, t.deliveries, cfg)
 
 
 def approx_monthly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.approx_monthly_active_customers(_tables(spark, tables_dir).orders)
 
 
-def courier_sla_by_phase(spark: SparkSession, tables_dir: str) -> DataFrame:
+def courier_sla_by_phase(spark: SparkSession, tables_dir: str,
+                         cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return reports.courier_sla_by_phase(t.orders, t.deliveries, t.delivery_partners, CFG)
+    return reports.courier_sla_by_phase(t.orders, t.deliveries, t.delivery_partners, cfg)
 
 
 
-def courier_vehicle_sla(spark: SparkSession, tables_dir: str) -> DataFrame:
+def courier_vehicle_sla(spark: SparkSession, tables_dir: str,
+                        cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return reports.courier_vehicle_sla(t.orders, t.deliveries, t.delivery_partners, CFG)
+    return reports.courier_vehicle_sla(t.orders, t.deliveries, t.delivery_partners, cfg)
 
-def restaurant_rating_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+def restaurant_rating_change(spark: SparkSession, tables_dir: str,
+                             cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return reports.restaurant_rating_change(t.orders, t.ratings, CFG)
+    return reports.restaurant_rating_change(t.orders, t.ratings, cfg)
 
 
-def cuisine_rating_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cuisine_rating_change(spark: SparkSession, tables_dir: str,
+                          cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return reports.cuisine_rating_change(t.orders, t.ratings, t.restaurants, CFG)
+    return reports.cuisine_rating_change(t.orders, t.ratings, t.restaurants, cfg)
 
 
-def complaint_mix_by_phase(spark: SparkSession, tables_dir: str) -> DataFrame:
+def complaint_mix_by_phase(spark: SparkSession, tables_dir: str,
+                           cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return reports.complaint_mix_by_phase(t.orders, t.ratings, CFG)
+    return reports.complaint_mix_by_phase(t.orders, t.ratings, cfg)
 
 
-def rating_by_delivery_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rating_by_delivery_punctuality(spark: SparkSession, tables_dir: str,
+                                   cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return reports.rating_by_delivery_punctuality(t.orders, t.ratings, t.deliveries, CFG)
+    return reports.rating_by_delivery_punctuality(t.orders, t.ratings, t.deliveries, cfg)
 
 
 def sentiment_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -390,47 +430,57 @@ def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.cohort_retention(_tables(spark, tables_dir).orders)
 
 
+def segment_history(spark: SparkSession, tables_dir: str, cfg: RecoveryConfig = DEFAULT_CONFIG,
+                    cutoffs: tuple[date, ...] = trends.CUTOFFS) -> DataFrame:
+    return trends.segment_history(_tables(spark, tables_dir), cutoffs, cfg)
+
+
 def delivery_outage_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return trends.delivery_outage_days(t.orders, t.deliveries, t.restaurants)
 
 
-def dish_complaints(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dish_complaints(spark: SparkSession, tables_dir: str,
+                    cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return trends.dish_complaints(t.orders, t.order_items, t.ratings, t.menu_items, CFG)
+    return trends.dish_complaints(t.orders, t.order_items, t.ratings, t.menu_items, cfg)
 
 
 def top_complaints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_complaints(_tables(spark, tables_dir).ratings, 10)
 
 
-def restaurant_value_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.restaurant_value_ranking(_tables(spark, tables_dir).orders, 20, CFG)
+def restaurant_value_ranking(spark: SparkSession, tables_dir: str,
+                             cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
+    return reports.restaurant_value_ranking(_tables(spark, tables_dir).orders, 20, cfg)
 
 
 # --- restaurant partnerships ------------------------------------------------------------------
 
-def restaurant_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+def restaurant_performance(spark: SparkSession, tables_dir: str,
+                           cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return partners.restaurant_performance(t.orders, t.ratings, t.deliveries, t.restaurants, CFG)
+    return partners.restaurant_performance(t.orders, t.ratings, t.deliveries, t.restaurants, cfg)
 
 
-def partnership_retention_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+def partnership_retention_model(spark: SparkSession, tables_dir: str,
+                                cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
     """Restaurants ranked by the retained value the model predicts for them.
 
     The restaurant table is checkpointed first: the fit reads it several times
     and must not recompute the fact aggregates on each pass.
     """
     t = _tables(spark, tables_dir)
-    perf = partners.restaurant_performance(t.orders, t.ratings, t.deliveries, t.restaurants, CFG)
+    perf = partners.restaurant_performance(t.orders, t.ratings, t.deliveries, t.restaurants, cfg)
     return partners.partnership_retention_model(perf.checkpoint(eager=True))
 
 
-def winback_restaurant_shortlist(spark: SparkSession, tables_dir: str) -> DataFrame:
+def winback_restaurant_shortlist(spark: SparkSession, tables_dir: str,
+                                 cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
     t = _tables(spark, tables_dir)
-    pairs = partners.restaurant_customer_pairs(t.orders, t.deliveries, CFG)
-    perf = partners.restaurant_performance(t.orders, t.ratings, t.deliveries, t.restaurants, CFG)
-    return partners.winback_restaurant_shortlist(_segmentation(spark, tables_dir), perf, pairs)
+    pairs = partners.restaurant_customer_pairs(t.orders, t.deliveries, cfg).checkpoint()
+    perf = partners.restaurant_performance(t.orders, t.ratings, t.deliveries, t.restaurants, cfg, pairs)
+    return partners.winback_restaurant_shortlist(_segmentation(spark, tables_dir, cfg), perf, pairs)
 
 
 # --- loads, stores, exports, upserts, streams -------------------------------------------------
@@ -452,9 +502,10 @@ def load_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def prepare_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+def prepare_tables(spark: SparkSession, tables_dir: str,
+                   cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
     """The eight tables with derived columns, each stored; rows and columns per table."""
-    p = prep.prepare_tables(_tables(spark, tables_dir), CFG)
+    p = prep.prepare_tables(_tables(spark, tables_dir), cfg)
     root = _store(spark, tables_dir) + "/prepared"
     parts = []
     for name, df in p.by_name().items():
@@ -468,25 +519,28 @@ def prepare_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def export_for_bi(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_for_bi(spark: SparkSession, tables_dir: str,
+                  cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
     t = _tables(spark, tables_dir)
-    segs = _segmentation(spark, tables_dir)
-    return exports.export_for_bi(det.order_details(t, CFG), segs,
+    segs = _segmentation(spark, tables_dir, cfg)
+    return exports.export_for_bi(det.order_details(t, cfg), segs,
                                  _store(spark, tables_dir) + "/bi_export")
 
 
-def export_csv_for_bi(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_csv_for_bi(spark: SparkSession, tables_dir: str,
+                      cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
     """The wide table and the segments as CSV, with a profile of every column as read back."""
     t = _tables(spark, tables_dir)
-    return exports.export_csv({"order_details": det.order_details(t, CFG),
-                               "customer_segmentation": _segmentation(spark, tables_dir)},
+    return exports.export_csv({"order_details": det.order_details(t, cfg),
+                               "customer_segmentation": _segmentation(spark, tables_dir, cfg)},
                               _store(spark, tables_dir) + "/bi_csv")
 
 
-def register_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+def register_views(spark: SparkSession, tables_dir: str,
+                   cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
     """Registers customer_rfm, customer_rfm_scores and customer_segmentation as views
     and returns one row per view with its row count, read through SQL."""
-    segs = _segmentation(spark, tables_dir)
+    segs = _segmentation(spark, tables_dir, cfg)
     rfm_cols = list(feat.CUSTOMER_RFM_COLUMNS)
     score_cols = rfm_cols + list(segments.SCORE_COLUMNS)
     names = exports.register_views(segs.select(*rfm_cols), segs.select(*score_cols), segs)
@@ -504,6 +558,20 @@ def reviews_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upserts.reviews_upsert(t.ratings, _store(spark, tables_dir))
 
 
+def order_updates_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order's latest version, from the orders and the feed of their updates."""
+    t = _tables(spark, tables_dir)
+    updates = spark.read.parquet(table_path(tables_dir, "fact_order_updates"))
+    return upserts.merge_order_updates(t.orders, updates, _store(spark, tables_dir))
+
+
+def review_versions_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current reviews, from the feed of written, edited and removed ones."""
+    apply_job_settings(spark)
+    versions = spark.read.parquet(table_path(tables_dir, "fact_review_versions"))
+    return upserts.merge_review_versions(versions, _store(spark, tables_dir))
+
+
 def _monitor(spark: SparkSession, tables_dir: str, name: str, by_restaurant: bool) -> DataFrame:
     apply_job_settings(spark)
     monitor = ReviewMonitor(spark, _store(spark, tables_dir), name, by_restaurant)

@@ -118,10 +118,12 @@ PERFORMANCE_COLUMNS = (
 
 
 def restaurant_performance(orders: DataFrame, ratings: DataFrame, deliveries: DataFrame,
-                           restaurants: DataFrame,
-                           cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
+                           restaurants: DataFrame, cfg: RecoveryConfig = DEFAULT_CONFIG,
+                           pairs: DataFrame | None = None) -> DataFrame:
     """Per restaurant, pre-crisis and Recovery figures and customer retention.
 
+    `pairs`, the result of `restaurant_customer_pairs`, spares computing it again.
+
     n_customers_*: customers with a live order in the period.  revenue_*: live
     order value.  cancel_pct_*: cancelled share of the period's orders.
     sla_pct_* and mean_slack_*: over live orders with a delivery record.
@@ -133,7 +135,7 @@ def restaurant_performance(orders: DataFrame, ratings: DataFrame, deliveries: Da
     Every restaurant of dim_restaurant appears, and so does any restaurant that
     has orders but no dimension row (its attributes are NULL).
     """
-    per_orders = _order_figures(restaurant_customer_pairs(orders, deliveries, cfg))
+    per_orders = _order_figures(pairs or restaurant_customer_pairs(orders, deliveries, cfg))
     per_reviews = _review_figures(orders, ratings, cfg)
     dims = restaurants.select(
         "restaurant_id", "restaurant_name", F.trim("city").alias("city"), "cuisine_type",

@@ -1,7 +1,11 @@
-"""How customers, cities and dishes fared over time: cohorts, delivery outages and food complaints."""
+"""How customers, cities and dishes fared over time: cohorts, segments, delivery outages, food complaints."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,11 +14,15 @@ from winback.functions import food_sentiment
 from winback.functions.exact import pct
 from winback.functions.flags import is_live
 from winback.functions.phases import is_pre
+from winback.operators import segments
 from winback.operators.details import REVIEW_KEYS, reviews_with_keys
+from winback.operators.features import customer_rfm
 from winback.operators.prepare import distinct_orders
+from winback.sources.readers import Tables
 
 BASELINE_DAYS = 28
 OUTAGE_Z = -3.0
+CUTOFFS = tuple(date(2025, month, 1) for month in (7, 8, 9, 10))
 
 
 def _live_orders(orders: DataFrame) -> DataFrame:
@@ -90,3 +98,24 @@ def dish_complaints(orders: DataFrame, order_items: DataFrame, ratings: DataFram
             .groupBy("menu_item_id", "restaurant_id", "item_name").agg(*figures(pre, "pre"), *figures(~pre, "post"))
             .select("menu_item_id", "restaurant_id", "item_name", "n_reviewed_pre", "n_reviewed_post",
                     "complaint_pct_pre", "complaint_pct_post"))
+
+
+def segment_history(t: Tables, cutoffs: tuple[date, ...] = CUTOFFS, cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The segmentation as it would have been at each cutoff, with each customer's segment at the one before.
+
+    A cutoff sees the orders and reviews dated before it, and reviews without a date.
+    """
+    runs = []
+    for i, cutoff in enumerate(cutoffs):
+        before = lambda column: F.col(column) < F.lit(cutoff).cast("timestamp_ntz")
+        seen = replace(t, orders=t.orders.where(before("order_timestamp")),
+                       ratings=t.ratings.where(before("review_timestamp") | F.col("review_timestamp").isNull()))
+        features = customer_rfm(seen, replace(cfg, as_of=cutoff)).checkpoint()
+        runs.append(segments.add_segments(segments.customer_rfm_scores(features)).select(
+            F.lit(cutoff).alias("cutoff"), F.lit(i).alias("run"), "customer_id", "segmentation_level_1",
+            "segmentation_level_2", "frequency_post", "monetary_post"))
+    by_run = Window.partitionBy("customer_id").orderBy("run")
+    previous = F.when(F.lag("run").over(by_run) == F.col("run") - 1, F.lag("segmentation_level_2").over(by_run))
+    return reduce(DataFrame.unionByName, runs).withColumn("previous_level_2", previous).select(
+        "cutoff", "customer_id", "segmentation_level_1", "segmentation_level_2", "previous_level_2",
+        "frequency_post", "monetary_post")
