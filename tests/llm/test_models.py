@@ -50,6 +50,12 @@ def test_texts_in_no_known_language_go(spark):
     assert ids[9002] == ("aa", "own") and len(ids) == 601
 
 
+def test_short_texts_with_a_strange_word_stay(spark):
+    short = [(9000 + i, f"{sentence('aa', i, 8)} QXZJ{i}") for i in range(20)]      # made-up codes
+    kept = {r.doc_id for r in drop_unknown_languages(frame(spark, labelled() + short)).collect()}
+    assert {doc for doc, _ in short} <= kept
+
+
 def test_no_labelled_text_leaves_all_undetermined(spark):
     assert {r.lang_pred for r in identify(frame(spark, [(1, "some text"), (2, None)])).collect()} == {"und"}
     assert identify(frame(spark, [])).count() == 0

@@ -28,6 +28,7 @@ MODEL_CELLS = 1 << 23   # bounds the model: sequences of all languages times lan
 HELD_SEQUENCES = 1 << 20  # that a task adds up before it sends them on
 CALIBRATION_SHARE = 20  # one in so many labelled documents calibrates the rejection
 MARGIN = 1.25           # a text may be so many times harder to predict than known documents
+CHANCE = 6.0            # nats: three times by how much single characters differ; short texts differ more
 
 
 @lru_cache(maxsize=1)
@@ -246,7 +247,7 @@ def identify(docs: DataFrame) -> DataFrame:
     The models learn from the rows that have a lang and aren't held out.  Some of
     those rows calibrate the rejection instead: a text is rejected if it has no
     letter, or if its cross-entropy is above MARGIN times what 999 in 1,000
-    of them stay below in its language.  An empty table gives no rows; without any labelled
+    of them stay below in its language, and by more than a text of its length may be by chance.  An empty table gives no rows; without any labelled
     row, all texts are `und`.
     """
     labelled = docs.where(~tables.held_out(F.col("doc_id"))).where("lang is not null").select("doc_id", "text", "lang")
@@ -259,7 +260,8 @@ def identify(docs: DataFrame) -> DataFrame:
     if limits:
         limit = F.create_map(*(F.lit(x) for pair in limits.items() for x in pair))[F.col("lang_pred")]
     return score_languages(docs, models).withColumn(
-        "rejected", (F.col("characters") == 0) | F.coalesce(F.col("entropy") > limit, F.lit(False)))
+        "rejected", (F.col("characters") == 0) | F.coalesce(
+            F.col("entropy") > limit + CHANCE / F.sqrt("characters"), F.lit(False)))
 
 
 def drop_unknown_languages(docs: DataFrame) -> DataFrame:
