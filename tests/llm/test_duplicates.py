@@ -5,12 +5,15 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.texts import frame, odd_texts, prose
 from winback.llm.jaccard_join import Similarity, drop_near_duplicates, set_components
 from winback.llm.line_dedup import drop_shared_lines
 from winback.llm.substring_dedup import drop_copied_passages
+from winback.llm.words import BETWEEN_BLANKS, SAME_BYTES, gram_hashes, words
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 BLANKS = " \t\n\x0b\x0c\r"
@@ -115,6 +118,22 @@ def test_copied_passages_equal_brute_force(spark):
     assert drop_copied_passages(frame(spark, [])).count() == 0
 
 
+def test_passages_with_half_a_hash_in_common_stay(spark):
+    # Made-up phrases that differ in their last word only, so that most have one anchor.
+    start = [f"s{i}" for i in range(19)]
+    ends = [f"e{i}" for i in range(400_000)]
+    known = words(pa.array([" ".join(start)]), BETWEEN_BLANKS, SAME_BYTES).hashes
+    last = words(pa.array(ends), BETWEEN_BLANKS, SAME_BYTES).hashes
+    phrases = gram_hashes(np.column_stack([np.tile(known, (len(ends), 1)), last]).ravel(), 20)[::20]
+    order = np.argsort(phrases)
+    upper = phrases[order] >> np.uint64(32)
+    pairs = [(ends[order[i]], ends[order[i + 1]]) for i in np.flatnonzero(upper[1:] == upper[:-1])]
+    assert len(pairs) > 5
+    texts = [[" ".join([*start, pair[side]]) for pair in pairs] for side in (0, 1)]
+    tables = [frame(spark, [(side * 1000 + i, text) for i, text in enumerate(texts[side])]).coalesce(1) for side in (0, 1)]
+    assert {r.n_removed for r in drop_copied_passages(tables[0].union(tables[1])).collect()} == {0}
+
+
 def test_documents_without_an_id_keep_their_passages(spark):
     rows = [(None, prose(1, 40)), (1, prose(1, 40)), (2, prose(1, 40)), (2, prose(1, 40))]
     found = Counter((r.doc_id, r.n_removed) for r in drop_copied_passages(frame(spark, rows)).collect())

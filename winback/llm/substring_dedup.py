@@ -31,7 +31,7 @@ from winback.llm.words import (
 
 BLOCK_BYTES = 1 << 21
 ANCHOR_WORDS = 8
-ROW = "anchor bigint, doc_id bigint, start int, stop int, phrases array<int>"
+ROW = "anchor bigint, doc_id bigint, start int, stop int, phrases array<bigint>"
 
 
 def _lowest(x: np.ndarray, width: int) -> np.ndarray:
@@ -60,7 +60,7 @@ def _factors(doc: np.ndarray, place: np.ndarray, phrase: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(mix(doc[heads].view(np.uint64)).view(np.int64)), pa.array(doc[heads]),
          pa.array(place[heads].astype(np.int32)), pa.array((place[tails] + phrase).astype(np.int32)),
-         long_lists(np.zeros(0, np.int32), np.zeros(len(heads), np.int64))],
+         long_lists(np.zeros(0, np.int64), np.zeros(len(heads), np.int64))],
         ["anchor", "doc_id", "start", "stop", "phrases"])
 
 
@@ -86,11 +86,10 @@ def _factor_block(batches: Iterator[pa.RecordBatch], phrase: int) -> Iterator[pa
         anchors = _lowest(gram_hashes(found.hashes, ANCHOR_WORDS), phrase - ANCHOR_WORDS + 1)[at[keep]]
         doc, place = doc[keep], place[keep]
         heads = _runs(doc, place, anchors)
-        short = (own[keep] >> np.uint64(32)).astype(np.uint32).view(np.int32)
         yield pa.RecordBatch.from_arrays(
             [pa.array(anchors[heads].view(np.int64)), pa.array(doc[heads]),
              pa.array(place[heads].astype(np.int32)), pa.nulls(len(heads), pa.int32()),
-             long_lists(short, np.diff(np.append(heads, len(keep))))],
+             long_lists(own[keep].view(np.int64), np.diff(np.append(heads, len(keep))))],
             ["anchor", "doc_id", "start", "stop", "phrases"])
 
 
@@ -117,8 +116,7 @@ def _factor_index(batches: Iterator[pa.RecordBatch], phrase: int) -> Iterator[pa
         place = (batch.column("start").to_numpy()[row].astype(np.int64)
                  + np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes))
         doc = batch.column("doc_id").to_numpy()[row]
-        key = mix(mix(anchor[row].view(np.uint64))
-                  ^ runs.flatten().to_numpy().view(np.uint32).astype(np.uint64))
+        key = runs.flatten().to_numpy().view(np.uint64)
         # What is known of the anchor comes first, then this batch in its order.
         key, doc, place = (np.concatenate(x) for x in zip(known, (key, doc, place)))
         order = np.argsort(key, kind="stable")
