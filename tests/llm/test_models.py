@@ -6,9 +6,10 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.llm.texts import frame
-from winback.llm import tables
+from winback.llm import languages, tables
 from winback.llm.languages import KneserNey, drop_unknown_languages, identify, sequences
 from winback.llm.toxicity import Training, score_toxicity, train
 from pyspark.sql import functions as F
@@ -56,6 +57,19 @@ def test_short_texts_with_a_strange_word_stay(spark):
     assert {doc for doc, _ in short} <= kept
 
 
+@pytest.mark.parametrize("cells", [400, 1_500])
+def test_models_in_blocks_score_like_whole_ones(spark, monkeypatch, cells):
+    docs = frame(spark, labelled(300) + [(9000, None), (9001, "東京 aab"), (9001, "ba"), (None, sentence("bb", 4))])
+    find = lambda: sorted(((r.doc_id or 0, r.text or "", r.lang_pred, r.characters, r.rejected), (r.score, r.entropy))
+                          for r in identify(docs).collect())
+    whole = find()
+    monkeypatch.setattr(languages, "MODEL_CELLS", cells)
+    assert len(languages.train(docs).blocks) > 1
+    blocks = find()
+    assert [x for x, _ in blocks] == [x for x, _ in whole]
+    assert np.allclose([x for _, x in blocks], [x for _, x in whole], atol=1e-4)
+
+
 def test_no_labelled_text_leaves_all_undetermined(spark):
     assert {r.lang_pred for r in identify(frame(spark, [(1, "some text"), (2, None)])).collect()} == {"und"}
     assert identify(frame(spark, [])).count() == 0

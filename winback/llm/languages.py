@@ -4,6 +4,9 @@ Each language has a model of its four-character sequences.  All documents with a
 known language are counted: a task adds up its own texts and sends each sequence
 once.  The models are sorted arrays of hashed sequences with one column of log
 probabilities per language, so one look-up scores a character in all languages.
+Every counted sequence is in a model.  Where the models outgrow a task's memory, they
+are made block by block from the stored counts: some languages at a time, and of a
+large one some slices.  Each block scores the texts, and Spark adds the scores up.
 A document gets the language with the lowest cross-entropy per character.  Where
 even that is far above what documents in the language have, the text is rejected.
 """
@@ -12,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +27,9 @@ from winback.llm.words import chunks, mix
 
 ORDER = 4               # characters in a sequence; four times 16 bits make one number
 SPACE = 0x20
-MODEL_CELLS = 1 << 23   # bounds the model: sequences of all languages times languages
+MODEL_CELLS = 1 << 23   # in a block of the models: sequences of its languages times languages
+LEAST_COLUMNS = 4       # a block of fewer languages has no more sequences than one of so many
+SLICES = 1 << 10        # of a language's sequences, by their last symbol but one
 HELD_SEQUENCES = 1 << 20  # that a task adds up before it sends them on
 CALIBRATION_SHARE = 20  # one in so many labelled documents calibrates the rejection
 MARGIN = 1.25           # a text may be so many times harder to predict than known documents
@@ -109,14 +114,38 @@ def _last(sequence: np.ndarray, n: int) -> np.ndarray:
     return sequence & np.uint64((1 << 16 * n) - 1)
 
 
+SLICE = f"shiftrightunsigned(sequence, 16) & {SLICES - 1}"
+
+
+def _slice(sequence: np.ndarray) -> np.ndarray:
+    return (sequence >> np.uint64(16)) & np.uint64(SLICES - 1)
+
+
+def _discount(once: int, twice: int) -> float:
+    return min(max(once / (once + 2 * twice), 0.1), 0.9) if once else 0.1
+
+
+@dataclass
+class Whole:
+    """What slices of a language can't tell: its discounts by order, and its counted single symbols."""
+
+    discounts: dict[int, float]
+    symbols: tuple[np.ndarray, np.ndarray]
+
+
 class KneserNey:
-    """Interpolated Kneser-Ney probabilities of one language, from its counted sequences."""
+    """Interpolated Kneser-Ney probabilities of one language, from its counted sequences.
+
+    Slices are enough for the sequences in them: all that a sequence is looked up by
+    has its last symbol but one, except for the single symbols, which are in `whole`.
+    """
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, whole: Whole | None = None):
         self.orders = []
         for n in range(ORDER, 0, -1):
-            once, twice = (counts == 1).sum(), (counts == 2).sum()
-            discount = min(max(once / (once + 2 * twice), 0.1), 0.9) if once else 0.1
+            if whole and n == 1:
+                keys, counts = whole.symbols
+            discount = whole.discounts[n] if whole else _discount((counts == 1).sum(), (counts == 2).sum())
             contexts, inverse = np.unique(keys >> np.uint64(16), return_inverse=True)
             self.orders.insert(0, (keys, np.maximum(counts - discount, 0), contexts,
                                    np.bincount(inverse, counts), np.bincount(inverse) * discount))
@@ -143,16 +172,22 @@ class KneserNey:
 
 @dataclass
 class Models:
-    """All languages' models in shared arrays of sorted hashes."""
+    """Several languages' models in shared arrays of sorted hashes."""
 
     langs: list[str]
     # By order: hashes, and log probabilities with a column per language.
     sequences: list[tuple[np.ndarray, np.ndarray]]
     # By order: hashes of contexts, and the log of what they leave to the next shorter one.
     contexts: list[tuple[np.ndarray, np.ndarray]]
+    # The log probability of a symbol that no language has: it is as unlikely as the rarest one.
+    rarest: float = 0.0
+    # The slices that the models are of.
+    slices: range = range(SLICES)
 
     @staticmethod
-    def of(models: dict[str, KneserNey]) -> Models:
+    def of(models: dict[str, KneserNey], symbols: np.ndarray = np.zeros(0, np.uint64),
+           rarest: float | None = None, slices: range = range(SLICES)) -> Models:
+        """`symbols` and `rarest` are those of all languages, where `models` are only some."""
         def by_hash(values: list[np.ndarray], score) -> tuple[np.ndarray, np.ndarray]:
             keys = np.unique(np.concatenate(values))
             hashes = mix(keys)
@@ -161,18 +196,19 @@ class Models:
             return hashes[order], np.stack(columns, axis=1).astype(np.float32)
 
         orders = range(1, ORDER + 1) if models else ()
+        known = [by_hash([m.orders[n - 1][0] for m in models.values()] + [symbols] * (n == 1),
+                         lambda m, x: m.probability(x, n)) for n in orders]
+        if rarest is None:
+            rarest = float(known[0][1].min()) if known else 0.0
         return Models(
-            list(models),
-            [by_hash([m.orders[n - 1][0] for m in models.values()], lambda m, x: m.probability(x, n))
-             for n in orders],
+            list(models), known,
             [by_hash([m.orders[n - 1][2] for m in models.values()], lambda m, x: m.share_left(x, n))
-             for n in orders])
+             for n in orders], rarest, slices)
 
     def log_probabilities(self, sequence: np.ndarray, n: int = ORDER) -> np.ndarray:
         """A row per sequence, a column per language."""
         if not n:
-            # A symbol that no language has is as unlikely as the rarest one.
-            return np.full((len(sequence), len(self.langs)), self.sequences[0][1].min(), np.float32)
+            return np.full((len(sequence), len(self.langs)), self.rarest, np.float32)
         keys, values = self.sequences[n - 1]
         at, there = _find(keys, mix(sequence))
         out = values[at]
@@ -185,38 +221,131 @@ class Models:
         return out
 
 
-def train(docs: DataFrame) -> Models:
-    """Models of the languages in `docs` (text, lang); rows without either don't count.
+@dataclass
+class Training:
+    """The counted sequences of all languages, as a stored table, and the blocks to make models of."""
 
-    All texts are counted.  Where a language has more different sequences than
-    its share of MODEL_CELLS, the rarest are left out of its model.
-    """
+    counts: DataFrame
+    langs: list[str]
+    # Languages, and the slices of their sequences.
+    blocks: list[tuple[list[str], range]]
+
+    def models(self) -> Iterator[Models]:
+        """The models of one block after the other."""
+        if len(self.blocks) < 2:
+            yield Models.of({lang: KneserNey(*own) for lang, own in self._sequences(self.counts).items()})
+            return
+        whole = self._whole()
+        symbols = np.unique(np.concatenate([x.symbols[0] for x in whole.values()]))
+        none = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        rarest = min(float(np.log(KneserNey(*none, x).probability(symbols, 1)).min()) for x in whole.values())
+        for langs, slices in self.blocks:
+            rows = self.counts.where(F.col("lang").isin(langs) & F.expr(SLICE).between(slices.start, slices.stop - 1))
+            yield Models.of({lang: KneserNey(*own, whole[lang]) for lang, own in self._sequences(rows).items()},
+                            symbols, rarest, slices)
+
+    @staticmethod
+    def _sequences(rows: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+        found = rows.select("lang", "sequence", "n").toArrow().combine_chunks()
+        langs = found.column("lang").combine_chunks().dictionary_encode()
+        own, keys, counts = (x.to_numpy() for x in (langs.indices, found.column("sequence"), found.column("n")))
+        return {lang: _added(keys[own == i].view(np.uint64), counts[own == i])
+                for lang, i in sorted((lang, i) for i, lang in enumerate(langs.dictionary.to_pylist()))}
+
+    def _whole(self) -> dict[str, Whole]:
+        discounts: dict[str, dict[int, float]] = {lang: {} for lang in self.langs}
+        rows = self.counts
+        for n in range(ORDER, 0, -1):
+            for lang, once, twice in rows.groupBy("lang").agg(F.count_if(F.col("n") == 1),
+                                                              F.count_if(F.col("n") == 2)).collect():
+                discounts[lang][n] = _discount(once, twice)
+            if n > 1:
+                shorter = F.col("sequence").bitwiseAND(F.lit((1 << 16 * (n - 1)) - 1))
+                rows = rows.groupBy("lang", shorter.alias("sequence")).agg(F.count("*").alias("n"))
+        return {lang: Whole(discounts[lang], symbols) for lang, symbols in self._sequences(rows).items()}
+
+
+def train(docs: DataFrame) -> Training:
+    """Counts the sequences of the languages in `docs` (text, lang); rows without either don't count."""
     counts = tables.store(docs.where("text is not null and lang is not null").select("text", "lang")
                           .mapInArrow(_count, "lang string, sequence bigint, n bigint")
                           .groupBy("lang", "sequence").agg(F.sum("n").alias("n")))
-    scale = F.length(F.bin("n"))
-    sizes: dict[str, dict[int, int]] = {}
-    for lang, bits, n in counts.groupBy("lang", scale).count().collect():
-        sizes.setdefault(lang, {})[bits] = n
-    share = MODEL_CELLS // max(len(sizes), 1) ** 2
-    least = {lang: next((b for b in range(1, 65) if sum(n for x, n in of.items() if x >= b) <= share), 65)
-             for lang, of in sizes.items()}
-    if not least:
-        return Models.of({})
-    limits = F.create_map(*(F.lit(x) for pair in least.items() for x in pair))
-    kept = counts.where(scale >= limits[F.col("lang")]).toPandas()
-    return Models.of({lang: KneserNey(*_added(own["sequence"].to_numpy().view(np.uint64), own["n"].to_numpy()))
-                      for lang, own in sorted(kept.groupby("lang"))})
-
-
-def score_languages(docs: DataFrame, models: Models) -> DataFrame:
+    sizes = dict(sorted(counts.groupBy("lang").count().collect()))
+    fits = lambda n, columns: n * max(columns, LEAST_COLUMNS) <= MODEL_CELLS
+    blocks: list[tuple[list[str], range]] = []
+    held, total = [], 0
+    for lang, n in sizes.items():
+        if not fits(n, 1):
+            start, size = 0, 0
+            for part, m in sorted(counts.where(F.col("lang") == lang).groupBy(F.expr(SLICE)).count().collect()):
+                if size and not fits(size + m, 1):
+                    blocks.append(([lang], range(start, part)))
+                    start, size = part, 0
+                size += m
+            blocks.append(([lang], range(start, SLICES)))
+            continue
+        if held and not fits(total + n, len(held) + 1):
+            blocks.append((held, range(SLICES)))
+            held, total = [], 0
+        held, total = [*held, lang], total + n
+    if held:
+        blocks.append((held, range(SLICES)))
+    return Training(counts, list(sizes), blocks)
+
+
+def _score_in_blocks(docs: DataFrame, training: Training) -> DataFrame:
+    """What score_languages returns, from one pass over the texts for each block of the models."""
+    docs = tables.store(docs.withColumn("_row", F.monotonically_increasing_id()))
+    place = {lang: i for i, lang in enumerate(training.langs)}
+    parts = []
+    for models in training.models():
+        shared = docs.sparkSession.sparkContext.broadcast(models)
+
+        def score(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            known = shared.value
+            own = np.array([place[lang] for lang in known.langs], np.int32)
+            for batch in chunks(batches):
+                found, offsets = sequences(batch.column("text"))
+                sizes = np.diff(offsets)
+                row = np.repeat(np.arange(len(sizes)), sizes)
+                inside = (_slice(found) >= known.slices.start) & (_slice(found) < known.slices.stop)
+                found, row = found[inside], row[inside]
+                values = known.log_probabilities(found)
+                full = np.flatnonzero(sizes)
+                total = np.stack([np.bincount(row, values[:, i], len(sizes))[full] for i in range(len(own))], axis=1)
+                ids = batch.column("_row").to_numpy()[full]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(ids, len(own))), pa.array(np.tile(own, len(full))), pa.array(total.ravel()),
+                     pa.array(np.repeat(sizes[full], len(own)))], ["_row", "place", "total", "characters"])
+
+        parts.append(tables.store(docs.select("_row", "text").mapInArrow(
+            score, "_row bigint, place int, total double, characters bigint")))
+        shared.destroy()
+    # Of equally likely languages, the first by name counts.
+    best = (reduce(DataFrame.union, parts).repartition("_row")
+            .groupBy("_row", "place").agg(F.sum("total").alias("total"), F.first("characters").alias("characters"))
+            .groupBy("_row").agg(F.max(F.struct("total", (-F.col("place")).alias("before"))).alias("top"),
+                                 F.collect_list("total").alias("totals"), F.first("characters").alias("characters")))
+    chance = F.aggregate("totals", F.lit(0.0), lambda sum_, x: sum_ + F.exp(x - F.col("top.total")))
+    names = F.array(*map(F.lit, training.langs))
+    best = best.select("_row", F.get(names, -F.col("top.before")).alias("lang_pred"), (1 / chance).alias("score"),
+                       "characters", (-F.col("top.total") / F.col("characters")).alias("entropy"))
+    return (docs.join(best, "_row", "left").drop("_row")
+            .fillna({"lang_pred": "und", "score": 0.0, "characters": 0, "entropy": 0.0},
+                    ["lang_pred", "score", "characters", "entropy"]))
+
+
+def score_languages(docs: DataFrame, training: Training) -> DataFrame:
     """`docs` (doc_id, text, lang, ...) plus lang_pred, score, characters and entropy.
 
     score is the probability of the language among those known, each as likely
     beforehand.  entropy is in nats per character.  Texts without a letter,
     NULL and empty ones included, are `und` with score 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    docs = docs.drop("lang_pred", "score", "characters", "entropy")
+    if len(training.blocks) > 1:
+        return _score_in_blocks(docs, training)
+    shared = docs.sparkSession.sparkContext.broadcast(next(training.models()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
@@ -236,7 +365,6 @@ def score_languages(docs: DataFrame, models: Models) -> DataFrame:
                 [*batch.columns, names.take(pa.array(best)), pa.array(chance), pa.array(sizes), pa.array(entropy)],
                 [*batch.schema.names, "lang_pred", "score", "characters", "entropy"])
 
-    docs = docs.drop("lang_pred", "score", "characters", "entropy")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return docs.mapInArrow(score, f"{columns}, lang_pred string, score double, characters bigint, entropy double")
 
@@ -252,14 +380,14 @@ def identify(docs: DataFrame) -> DataFrame:
     """
     labelled = docs.where(~tables.held_out(F.col("doc_id"))).where("lang is not null").select("doc_id", "text", "lang")
     calibrates = F.pmod(F.xxhash64("doc_id"), F.lit(CALIBRATION_SHARE)) == 0
-    models = train(labelled.where(~calibrates))
-    known = score_languages(labelled.where(calibrates), models)
+    training = train(labelled.where(~calibrates))
+    known = score_languages(labelled.where(calibrates), training)
     limits = dict(known.where("lang_pred = lang").groupBy("lang")
                   .agg(F.percentile_approx("entropy", 0.999) * MARGIN).collect())
     limit = F.lit(None).cast("double")
     if limits:
         limit = F.create_map(*(F.lit(x) for pair in limits.items() for x in pair))[F.col("lang_pred")]
-    return score_languages(docs, models).withColumn(
+    return score_languages(docs, training).withColumn(
         "rejected", (F.col("characters") == 0) | F.coalesce(
             F.col("entropy") > limit + CHANCE / F.sqrt("characters"), F.lit(False)))
 
