@@ -10,7 +10,7 @@ import corpus_pipeline
 from tests.llm.test_models import labelled
 from tests.llm.texts import frame, odd_texts, prose
 from winback.llm.fingerprints import changed_passages, fingerprint, likeness, passage_hashes, passages, with_next
-from winback.llm.licenses import TEMPLATES, license_notices
+from winback.llm.licenses import TEMPLATES, known_templates, license_notices
 
 
 def test_passages_join_to_the_whole_text(spark):
@@ -59,6 +59,17 @@ def test_licences_are_found_in_lines_and_paragraphs(spark):
     assert license_notices(frame(spark, rows), known.limit(0)).count() == 0
 
 
+def test_full_licence_texts_and_notices_beside_other_words_are_found(spark):
+    full = dict(known_templates()[len(TEMPLATES):])
+    rows = [(1, "Copyright 2024 Acme. Released under the MIT License."), (2, full["ISC"]), (3, full["GPL-3.0-only"]),
+            (4, f"{prose(1, 200)}\n\n{full['BSD-3-Clause']}\n\n{prose(2, 200)}"), (5, prose(3, 3000))]
+    known = spark.createDataFrame(known_templates(), "license string, text string")
+    found = {(r.doc_id, r.license): r.dice for r in license_notices(frame(spark, rows), known).collect()}
+    assert {(1, "MIT"), (2, "ISC"), (3, "GPL-3.0-only"), (4, "BSD-3-Clause")} <= set(found)
+    assert found[1, "MIT"] == found[2, "ISC"] == found[3, "GPL-3.0-only"] == found[4, "BSD-3-Clause"] == 1
+    assert not [x for x in found if x[0] == 5]
+
+
 def test_every_stage_takes_odd_and_empty_tables(spark, tmp_path):
     benchmark = [(1, prose(31, 60)), (None, "x"), (2, None)]
     spark.createDataFrame(benchmark, "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")

@@ -1,14 +1,18 @@
 """Licence notices in documents, found by comparing their passages with licence templates.
 
-A passage is a line, a paragraph or the whole text.  Its words are compared with
-a template's by the Dice coefficient over pairs of neighbouring words.  The
-coefficient bounds how much the numbers of pairs can differ, so a passage only
-meets templates of a fitting size: an equality join on that number.  All of it is
-built-in Spark functions, and texts are never shuffled.
+A passage is a line, a paragraph, the whole text, or a run of neighbouring sentences
+and lines that is about as long as a template.  Its words are compared with the
+template's by the Dice coefficient over pairs of neighbouring words.  The coefficient
+bounds how many of a template's pairs the text must have at least, so only texts that
+have them are cut into passages.  All of it is built-in Spark functions, and only the
+notices found are shuffled.
 """
 
 from __future__ import annotations
 
+from math import ceil
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +37,15 @@ TEMPLATES = (
             "sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is "
             "furnished to do so, subject to the following conditions:"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of "
+                "the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    *((f"GPL-{version}.0-or-later",
+       "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+       f"Public License as published by the Free Software Foundation; either version {version} of the License, or "
+       "(at your option) any later version.") for version in (2, 3)),
 )
+# Full licence texts; the files are named by SPDX identifiers.
+TEXTS = Path(__file__).parent / "license_texts"
 LEAST_DICE = 0.8
 
 
@@ -54,10 +66,27 @@ def passages(text: Column) -> Column:
     """The normalised lines of a text, and its paragraphs of several lines."""
     clean = normalised(text)
     paragraphs = F.filter(F.split(clean, r"\n *\n"), lambda p: F.trim(p).contains("\n"))
-    one_line = lambda p: F.trim(F.regexp_replace(p, r"[\n ]+", " "))
     return F.concat(F.transform(F.split(clean, "\n"), lambda p: F.trim(p)), F.transform(paragraphs, one_line))
 
 
+def one_line(text: Column) -> Column:
+    return F.trim(F.regexp_replace(text, r"[\n ]+", " "))
+
+
+def runs(text: Column, size: Column) -> Column:
+    """From the start of each sentence and line, the run of them that comes nearest to `size` word pairs."""
+    lines = F.split(normalised(F.regexp_replace(text, r"(?<=[.!?:;])\s+", "\n")), "\n")
+    units = F.filter(F.transform(lines, lambda u: F.trim(u)), lambda u: u != "")
+    bounds = F.aggregate(units, F.array(F.lit(0)), lambda seen, u: F.concat(
+        seen, F.array(F.element_at(seen, -1) + F.size(F.split(u, " ")))))
+    return F.transform(F.array(F.struct(F.split(F.array_join(units, " "), " ").alias("words"), bounds.alias("bounds"))),
+                       lambda x: F.transform(F.slice(x.bounds, F.lit(1), F.size(x.bounds) - 1), lambda start: F.array_join(
+                           F.slice(x.words, start + 1, F.array_min(F.transform(
+                               F.filter(x.bounds, lambda stop: stop > start),
+                               lambda stop: F.struct(F.abs(stop - start - size - 1).alias("off"),
+                                                     (stop - start).alias("n")))).n), " ")))[0]
+
+
 def blanks(text: Column) -> Column:
     """How many pairs of neighbouring words a normalised text has, repeated ones included."""
     return F.length(text) - F.length(F.replace(text, F.lit(" ")))
@@ -73,29 +102,52 @@ def license_notices(docs: DataFrame, templates: DataFrame, least: float = LEAST_
     NULL and empty texts match nothing, repeated rows count once, and an empty table gives no rows.
     Other columns are not read.
     """
-    flat = F.trim(F.regexp_replace(normalised(F.col("text")), r"[\n ]+", " "))
-    known = (templates.where("license is not null").select("license", flat.alias("text"))
-             .select("license", word_pairs(F.col("text")).alias("terms"), blanks(F.col("text")).alias("size"))
-             .where("size > 0"))
-    # Dice can't reach `least` where one side has more than (2 - least) / least times the other's pairs.
-    known = (known.withColumn("pairs", F.explode(F.expr(
-        f"sequence(cast(ceil({least} * size / (2 - {least})) as int), cast(floor((2 - {least}) * size / {least}) as int))")))
-        .groupBy("pairs").agg(F.collect_list(F.struct("license", "terms")).alias("candidates")))
-    found = (docs.select("doc_id", F.explode(passages(F.col("text"))).alias("notice"))
-             .withColumn("pairs", blanks(F.col("notice"))))
-    own = F.col("own")
-    best = F.array_max(F.transform("candidates", lambda c: F.struct(
-        (2.0 * F.size(F.array_intersect(own, c.terms)) / (F.size(own) + F.size(c.terms))).alias("dice"),
-        c.license.alias("license"))))
-    return (tables.join_measured(found, tables.store(known), "pairs", "inner", row_bytes=16384)
-            .withColumn("own", word_pairs(F.col("notice"))).withColumn("best", best)
-            .where(F.col("best.dice") >= least)
+    flat = one_line(normalised(F.col("text")))
+    known = tables.store(
+        templates.where("license is not null").select("license", flat.alias("text"))
+        .select("license", word_pairs(F.col("text")).alias("terms"), blanks(F.col("text")).alias("size"))
+        .where("size > 0").withColumn("template", F.monotonically_increasing_id()))
+    texts = docs.select("doc_id", "text", word_pairs(flat).alias("own"))
+    possible = _possible_templates(texts, known.select("template", "terms").collect(), least)
+    found = (possible.join(F.broadcast(known), "template")
+             .select("doc_id", "license", "terms", "size", F.explode(F.array_distinct(F.concat(
+                 passages(F.col("text")), F.array(flat), runs(F.col("text"), F.col("size"))))).alias("notice"))
+             # Dice can't reach `least` where one side has more than (2 - least) / least times the other's pairs.
+             .where(blanks(F.col("notice")).between(F.ceil(F.lit(least / (2 - least)) * F.col("size")),
+                                                    F.floor(F.lit((2 - least) / least) * F.col("size"))))
+             .withColumn("own", word_pairs(F.col("notice"))))
+    dice = 2.0 * F.size(F.array_intersect("own", "terms")) / (F.size("own") + F.size("terms"))
+    return (found.withColumn("dice", dice).where(F.col("dice") >= least)
+            .groupBy("doc_id", "notice").agg(F.max(F.struct("dice", "license")).alias("best"))
             .groupBy("doc_id", F.col("best.license").alias("license"))
             .agg(F.max(F.struct("best.dice", "notice")).alias("top"))
             .select("doc_id", "license", "top.dice", "top.notice"))
 
 
+def _possible_templates(texts: DataFrame, known: list, least: float) -> DataFrame:
+    """(doc_id, text, template) where a text (doc_id, text, own) has enough of a template's word pairs."""
+    literal = lambda pairs: F.split(F.lit("\n".join(sorted(pairs))), "\n")
+    groups: dict[int, list] = {}
+    for row in known:
+        groups.setdefault(len(row.terms).bit_length(), []).append(
+            (row.template, row.terms, ceil(least / (2 - least) * len(row.terms) - 1e-9)))
+    # Templates of about one size share a first look-up.
+    hits = [F.when(F.size("own") >= min(needed for *_, needed in group),
+                   F.array_intersect("own", literal({t for _, terms, _ in group for t in terms}))).alias(f"hits{bits}")
+            for bits, group in groups.items()]
+    fits = [F.when((F.size(f"hits{bits}") >= needed)
+                   & (F.size(F.array_intersect(f"hits{bits}", literal(terms))) >= needed), F.lit(template))
+            for bits, group in groups.items() for template, terms, needed in group]
+    return texts.select("doc_id", "text", *hits).select("doc_id", "text", F.explode(F.array_compact(
+        F.array(*fits, F.lit(None).cast("bigint")))).alias("template"))
+
+
+def known_templates() -> list[tuple[str, str]]:
+    """The notices and the full licence texts."""
+    return [*TEMPLATES, *((path.stem, path.read_text("utf-8")) for path in sorted(TEXTS.glob("*.txt")))]
+
+
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licences that documents state, with the passage that states each."""
     docs = tables.read(spark, tables_dir, "documents")
-    return license_notices(docs, spark.createDataFrame(TEMPLATES, "license string, text string"))
+    return license_notices(docs, spark.createDataFrame(known_templates(), "license string, text string"))
