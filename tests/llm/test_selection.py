@@ -10,6 +10,7 @@ import pytest
 
 from tests.llm.test_duplicates import LOWER
 from tests.llm.texts import frame, odd_texts, prose
+from winback.llm import decontamination
 from winback.llm.decontamination import benchmark_matches, contamination, drop_contaminated
 from winback.llm.mixing import mix_plan, mix_sources
 from winback.llm.sharding import assign_shards, permute
@@ -40,7 +41,9 @@ def brute_contamination(rows: list, benchmark: list, width: int = 13) -> list[tu
     return out
 
 
-def test_contamination_equals_brute_force(spark):
+@pytest.mark.parametrize("block_words", [1_000_000, 60])
+def test_contamination_equals_brute_force(spark, monkeypatch, block_words):
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", block_words)
     benchmark = [(1, prose(0, 60)), (2, "Two, words!"), (3, None), (4, ""), (None, prose(1, 60)), (5, prose(2, 20)),
                  (6, "東京"), (7, prose(2, 20)), (8, "ha ha ha")]
     rows = odd_texts() + [(800, prose(80, 300) + " " + prose(2, 20) + " " + prose(81, 300))]

@@ -166,6 +166,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 13, sl
     total = items.agg(F.sum(F.size("words"))).first()[0] or 0
     blocks = total // BLOCK_WORDS + 1
     found = None
+    if blocks > 1:
+        # Rows may share a doc_id, so a key of their own brings the blocks' matches together.
+        keyed = tables.store(docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id()))
+        found = keyed.selectExpr("row as doc_id", "doc_id as own_id", "cast(null as bigint) as n_words",
+                                 f"cast(null as {MATCHES}) as matches")
+        docs = keyed.select(F.col("row").alias("doc_id"), "text")
     for block in range(blocks):
         rows = items.where(F.expr(f"pmod(xxhash64(item_id), {blocks}) = {block}")).collect()
         hashes = [np.array(row.words, np.int64).view(np.uint64) for row in rows]
@@ -174,10 +180,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 13, sl
         if not phrases:
             phrases = [Phrases(np.zeros((0, 1), np.uint64), np.zeros(0, np.int64))]
         part = find_phrases(tables.store(build_index(docs, vocabulary)), phrases, slack)
-        found = part if found is None else found.union(part)
+        found = part if found is None else found.unionByName(part, allowMissingColumns=True)
     if blocks > 1:
-        # Rows that are there twice have the same matches.
-        found = found.groupBy("doc_id", "n_words").agg(F.flatten(F.collect_list("matches")).alias("matches"))
+        found = (found.groupBy("doc_id").agg(F.max("own_id").alias("own_id"), F.max("n_words").alias("n_words"),
+                                             F.flatten(F.collect_list("matches")).alias("matches"))
+                 .select(F.col("own_id").alias("doc_id"), "n_words", "matches"))
     return found
 
 
