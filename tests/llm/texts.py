@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import DataFrame, SparkSession
 
+LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
 

@@ -111,6 +111,14 @@ def words(texts: pa.Array, inside: np.ndarray, fold: np.ndarray = LOWER_ASCII,
     return Words(hashes, np.searchsorted(starts, offsets), starts, ends, data, stems)
 
 
+def stretch_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each stretch of bytes, from its start to before its end."""
+    up, down = _powers(1 << max(len(data), CHUNK_BYTES).bit_length())
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[data] * up[:len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def gram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     """The hash of every run of n consecutive entries; one for each place it can start."""
     m = max(len(hashes) - n + 1, 0)
