@@ -30,7 +30,7 @@ from winback.llm.words import chunks, long_lists, stretch_hashes, text_bytes
 
 MARK = "▁"         # how a model writes a blank
 MOST_WORDS = 1 << 20    # marked words in the table that tasks hold
-COUNT_BYTES = 1 << 23   # text in which a marked word is counted before it is passed on
+COUNT_WORDS = 1 << 19   # different marked words that a task counts before it passes them on
 
 
 @dataclass
@@ -91,28 +91,45 @@ def _places(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
 
 
+def _sum_up(held: list[tuple[np.ndarray, np.ndarray, pa.Array]]) -> pa.RecordBatch:
+    hashes, times = (np.concatenate(x) for x in list(zip(*held))[:2])
+    _, first, back = np.unique(hashes, return_index=True, return_inverse=True)
+    words = pa.concat_arrays([x[2] for x in held]).take(pa.array(first))
+    total = np.bincount(back, times, len(first)).astype(np.int64)
+    return pa.RecordBatch.from_arrays([words.cast(pa.string()), pa.array(total)], ["word", "n"])
+
+
 def frequent_words(docs: DataFrame, model: bytes, most: int = MOST_WORDS) -> WordTable:
     """The ids of the marked words that `docs` has most often: up to `most` of them, each segmented once."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, limit=COUNT_BYTES):
+        held: list[tuple[np.ndarray, np.ndarray, pa.Array]] = []
+        for batch in chunks(batches):
             found = marked_words(batch.column("text"))
             hashes, first, times = np.unique(found.hashes, return_index=True, return_counts=True)
             sizes = found.ends[first] - found.starts[first]
-            offsets = np.append(0, np.cumsum(sizes))
             words = pa.LargeStringArray.from_buffers(
-                len(first), pa.py_buffer(offsets), pa.py_buffer(found.data[_places(found.starts[first], sizes)]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), words.cast(pa.string()), pa.array(times)], ["hash", "word", "n"])
+                len(first), pa.py_buffer(np.append(0, np.cumsum(sizes))),
+                pa.py_buffer(found.data[_places(found.starts[first], sizes)]))
+            held.append((hashes, times, words))
+            if sum(len(x[0]) for x in held) > COUNT_WORDS:
+                yield _sum_up(held)
+                held = []
+        if held:
+            yield _sum_up(held)
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = SentencePieceProcessor(model_proto=model)
         for batch in batches:
+            data, offsets = text_bytes(batch.column("word"))
             ids, counts = _segment(batch.column("word").to_pylist(), processor)
-            yield pa.RecordBatch.from_arrays([batch.column("hash"), long_lists(ids, counts)], ["hash", "ids"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(stretch_hashes(data, offsets[:-1], offsets[1:]).view(np.int64)), long_lists(ids, counts)],
+                ["hash", "ids"])
 
-    counted = tables.store(docs.select("text").mapInArrow(count, "hash bigint, word string, n bigint")
-                           .groupBy("hash").agg(F.min("word").alias("word"), F.sum("n").alias("n"))
+    # A word that is there once gains nothing from the table.
+    counted = tables.store(docs.select("text").mapInArrow(count, "word string, n bigint")
+                           .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") > 1)
                            .withColumn("twofold", F.floor(F.log2("n"))))
     # The table takes all words that are there at least so often; a power of two is near enough.
     least, total = 64, 0
@@ -121,7 +138,7 @@ def frequent_words(docs: DataFrame, model: bytes, most: int = MOST_WORDS) -> Wor
         if total > most:
             break
         least = power
-    found = (counted.where(F.col("twofold") >= least).select("hash", "word")
+    found = (counted.where(F.col("twofold") >= least).select("word")
              .mapInArrow(segment, "hash bigint, ids array<int>").toArrow())
     hashes = found["hash"].to_numpy().view(np.uint64)
     lists = found["ids"].combine_chunks()
