@@ -24,8 +24,11 @@ def test_ids_and_texts_equal_the_library(spark, model_file, most_words):
     processor = SentencePieceProcessor(model_file=model_file)
     assert pieces.has_separate_words(processor)
     rows = [(i, text) for i, text in enumerate(ODD)] + [(1000 + i, text) for i, (_, text) in enumerate(odd_texts())]
-    encoded = pieces.encode(frame(spark, rows), model_file, most_words)
+    docs = frame(spark, rows)
+    encoded = pieces.encode(docs, model_file, most_words)
     found = {r.doc_id: (r.ids, r.text) for r in pieces.decode(encoded, model_file).collect()}
+    at_once = pieces.encode_and_decode(docs, model_file, most_words).collect()
+    assert {r.doc_id: (r.ids, r.text) for r in at_once} == found
     for doc, text in rows:
         ids = processor.encode(text or "")
         assert found[doc] == (ids, processor.decode(ids)), text

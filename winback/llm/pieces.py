@@ -15,7 +15,7 @@ needs to be segmented once, however often the corpus has it.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -165,19 +165,14 @@ def _encode(texts: pa.Array, table: WordTable, processor: SentencePieceProcessor
     return long_lists(pieces, np.diff(ends))
 
 
-def encode(docs: DataFrame, model_file: str, most_words: int = MOST_WORDS) -> DataFrame:
-    """`docs` (doc_id, text) as (doc_id, ids): each text's ids, without begin and end, as the library gives them.
+Batches = Iterator[pa.RecordBatch]
 
-    NULL and empty texts have no ids.  Each row is encoded for itself, repeated ones and those
-    without a doc_id too.  Other columns are not read.  An empty table gives no rows.  Where a
-    model's words aren't separate (`has_separate_words`), whole texts are segmented instead.
-    """
-    with open(model_file, "rb") as file:
-        model = file.read()
+
+def _encoder(docs: DataFrame, model: bytes, most_words: int) -> Callable[[Batches], Batches]:
     separate = has_separate_words(SentencePieceProcessor(model_proto=model))
     shared = docs.sparkSession.sparkContext.broadcast(frequent_words(docs, model, most_words) if separate else None)
 
-    def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode_batches(batches: Batches) -> Batches:
         processor, table = SentencePieceProcessor(model_proto=model), shared.value
         for batch in chunks(batches):
             texts = batch.column("text")
@@ -185,22 +180,48 @@ def encode(docs: DataFrame, model_file: str, most_words: int = MOST_WORDS) -> Da
                 processor.encode(texts.fill_null("").to_pylist(), num_threads=1), pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found], ["doc_id", "ids"])
 
-    return docs.select("doc_id", "text").mapInArrow(ids, "doc_id bigint, ids array<int>")
+    return encode_batches
+
+
+def _decoder(model: bytes) -> Callable[[Batches], Batches]:
+    def decode_batches(batches: Batches) -> Batches:
+        processor = SentencePieceProcessor(model_proto=model)
+        for batch in batches:
+            texts = (processor.decode(ids.values.to_numpy().tolist()) if ids.is_valid and len(ids) else ""
+                     for ids in batch.column("ids"))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+
+    return decode_batches
+
+
+def _read(model_file: str) -> bytes:
+    with open(model_file, "rb") as file:
+        return file.read()
+
+
+def encode(docs: DataFrame, model_file: str, most_words: int = MOST_WORDS) -> DataFrame:
+    """`docs` (doc_id, text) as (doc_id, ids): each text's ids, without begin and end, as the library gives them.
+
+    NULL and empty texts have no ids.  Each row is encoded for itself, repeated ones and those
+    without a doc_id too.  Other columns are not read.  An empty table gives no rows.  Where a
+    model's words aren't separate (`has_separate_words`), whole texts are segmented instead.
+    """
+    encode_batches = _encoder(docs, _read(model_file), most_words)
+    return docs.select("doc_id", "text").mapInArrow(encode_batches, "doc_id bigint, ids array<int>")
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     """`encoded` (doc_id, ids) as (doc_id, ids, text); NULL and no ids give an empty text."""
-    with open(model_file, "rb") as file:
-        model = file.read()
+    return encoded.select("doc_id", "ids").mapInArrow(
+        _decoder(_read(model_file)), "doc_id bigint, ids array<int>, text string")
 
-    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = SentencePieceProcessor(model_proto=model)
-        for batch in batches:
-            found = [processor.decode(ids.values.to_numpy().tolist()) if ids.is_valid and len(ids) else ""
-                     for ids in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], ["doc_id", "ids", "text"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(texts, "doc_id bigint, ids array<int>, text string")
+def encode_and_decode(docs: DataFrame, model_file: str, most_words: int = MOST_WORDS) -> DataFrame:
+    """`decode(encode(docs))` in one pass: what a model trained on the ids can give back of each text."""
+    model = _read(model_file)
+    encode_batches, decode_batches = _encoder(docs, model, most_words), _decoder(model)
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: decode_batches(encode_batches(batches)), "doc_id bigint, ids array<int>, text string")
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
@@ -209,7 +230,7 @@ def encoded_documents(spark: SparkSession, tables_dir: str, model_file: str | No
     The model is piece_bpe_32k.model in the folder that TOKENIZER_DIR names, unless `model_file` is given.
     """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    found = decode(encode(tables.read(spark, tables_dir, "documents"), model_file), model_file)
+    found = encode_and_decode(tables.read(spark, tables_dir, "documents"), model_file)
     return found.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                         F.sha2("text", 256).alias("decoded_sha256"))
