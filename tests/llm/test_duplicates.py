@@ -89,32 +89,36 @@ def brute_lines(rows: list, min_chars: int = 20, min_docs: int = 3) -> list[tupl
 
 
 def test_shared_lines_equal_brute_force(spark):
-    rows = [row for row in odd_texts() if row[0] not in (3, 5)]
+    rows = odd_texts() + [(300, "a line that stands nowhere else\n" + prose(90, 40)), (301, "\n\nThis very line stands in many documents")]
     found = drop_shared_lines(frame(spark, rows)).collect()
     assert Counter(map(tuple, found)) == Counter(brute_lines(rows))
     assert drop_shared_lines(frame(spark, [])).count() == 0
 
 
-def brute_passages(rows: list, phrase: int = 20) -> list[tuple]:
-    seen, out = set(), []
-    for doc, text in sorted(rows, key=lambda r: r[0]):
+def brute_passages(rows: list, order, phrase: int = 20) -> list[tuple]:
+    first, out = {}, []
+    for doc, text in sorted(rows, key=lambda r: (r[0], order[r[1]])):
         found = split_words(text)
         gone = set()
         for i in range(len(found) - phrase + 1):
-            window = tuple(found[i:i + phrase])
-            if window in seen:
+            # A row that is there twice is one document, so its places are no copies of each other.
+            place = (doc, text, i)
+            if first.setdefault(tuple(found[i:i + phrase]), place) != place:
                 gone.update(range(i, i + phrase))
-            seen.add(window)
         out.append((doc, " ".join(w for i, w in enumerate(found) if i not in gone), len(found), len(gone)))
     return out
 
 
 def test_copied_passages_equal_brute_force(spark):
-    rows = [row for row in odd_texts() if row[0] not in (None, 3, 5)]
+    rows = [row for row in odd_texts() if row[0] is not None]
+    # Ids that stand on texts of different lengths, with and without copied passages.
+    rows += [(3, prose(500, 200)), (900, prose(501, 90)), (401, prose(502, 30) + " " + prose(503, 45)), (401, prose(503, 45))]
     rows += [(600 + i, prose(600 + i, 15) + " " + prose(8, 60) + " " + prose(700 + i, 15)) for i in range(40)]
     rows += [(700, prose(9, 60)[:150] + " " + prose(10, 60)[:150])]
-    found = drop_copied_passages(frame(spark, rows)).collect()
-    assert Counter(map(tuple, found)) == Counter(brute_passages(rows))
+    docs = frame(spark, rows)
+    order = {r.text: r.version for r in docs.selectExpr("text", "xxhash64(text) as version").collect()}
+    found = drop_copied_passages(docs).collect()
+    assert Counter(map(tuple, found)) == Counter(brute_passages(rows, order))
     assert drop_copied_passages(frame(spark, [])).count() == 0
 
 
@@ -134,6 +138,11 @@ def test_passages_with_half_a_hash_in_common_stay(spark):
     assert {r.n_removed for r in drop_copied_passages(tables[0].union(tables[1])).collect()} == {0}
 
 
+def test_blanks_inside_a_line_take_no_longer_than_their_number(spark):
+    rows = [(i, "a" + " " * 400_000 + "b" + "\t" * 1000) for i in range(4)]
+    assert [r.n_dropped for r in drop_shared_lines(frame(spark, rows)).orderBy("doc_id").collect()] == [1, 1, 1, 0]
+
+
 def test_documents_without_an_id_keep_their_passages(spark):
     rows = [(None, prose(1, 40)), (1, prose(1, 40)), (2, prose(1, 40)), (2, prose(1, 40))]
     found = Counter((r.doc_id, r.n_removed) for r in drop_copied_passages(frame(spark, rows)).collect())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -104,3 +105,25 @@ def test_shards_are_even_gapless_and_reproducible(spark):
     key = lambda t: Counter(zip(t["doc_id"].fillna(-1), t["text"].fillna("-"), t["shard"], t["slot"]))
     assert key(first) == key(second)
     assert assign_shards(frame(spark, []), 7).count() == 0
+
+
+def brute_hits(text: str, items: list[tuple], width: int = 13) -> int:
+    found, hit = text.split(), set()
+    for _, item in items:
+        own = item.split()
+        n = min(width, len(own))
+        windows = {tuple(own[i:i + n]) for i in range(len(own) - n + 1)} if own else set()
+        hit |= {j for i in range(len(found) - n + 1) if tuple(found[i:i + n]) in windows for j in range(i, i + n)}
+    return len(hit)
+
+
+def test_phrases_with_repeated_words_are_found_only_where_they_stand(spark):
+    draw = random.Random(8)
+    items = [(0, "a a b c d e f g h i j k l")] + [(i, " ".join(draw.choices("abc", k=14))) for i in range(1, 6)]
+    texts = ["a b c d e f g h i j k l a a", "x a a b c d e f g h i j k l", *(item for _, item in items)]
+    texts += [" ".join(draw.choices("abc", k=400)) for _ in range(20)]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    for order in (1, -1):
+        docs = spark.createDataFrame(list(enumerate(texts))[::order], "doc_id bigint, text string").coalesce(1)
+        found = {r.doc_id: r.n_hit for r in contamination(docs, benchmark).collect()}
+        assert found == {i: brute_hits(text, items) for i, text in enumerate(texts)}

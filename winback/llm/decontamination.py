@@ -97,7 +97,8 @@ def _search(phrases: Phrases, terms: np.ndarray, heads: np.ndarray, places: np.n
     lists = (np.repeat(np.arange(len(terms)), np.diff(heads)) << 32) + places
     for k in range(1, width):
         offset = order[phrase, k]
-        want = (at[phrase, offset] << 32) + np.maximum(start + offset, 0)
+        # A place before the first word of all matches nothing: the next lower word's places are far away.
+        want = (at[phrase, offset] << 32) + start + offset
         after = np.minimum(np.searchsorted(lists, want), len(lists) - 1)
         before = np.maximum(after - 1, 0)
         nearest = np.where(np.abs(lists[after] - want) <= np.abs(lists[before] - want), after, before)

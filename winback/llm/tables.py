@@ -50,11 +50,13 @@ def held_out(doc_id: Column, folds: int = 5) -> Column:
 
 
 def join_measured(large: DataFrame, small: DataFrame, on: str | list[str] | Column, how: str,
-                  row_bytes: int = 64) -> DataFrame:
-    """Join; `small`, a stored table, is broadcast if its row count proves that it is small.
+                  lists: str | None = None) -> DataFrame:
+    """Join; `small`, a stored table, is broadcast if counts of its rows and list entries prove that it is small.
 
-    Beyond that the planner shuffles both sides and splits skewed keys.
+    `lists` names its column of bigint lists, if it has one.  Beyond that size the planner
+    shuffles both sides and splits skewed keys.
     """
-    if small.count() * row_bytes <= BROADCAST_BYTES:
+    n_bytes = small.agg(F.sum(F.lit(64) + (8 * F.size(lists) if lists else 0))).first()[0]
+    if (n_bytes or 0) <= BROADCAST_BYTES:
         small = F.broadcast(small)
     return large.join(small, on, how)
