@@ -28,7 +28,7 @@ from winback.operators import details as det
 from winback.operators import features as feat
 from winback.operators import prepare as prep
 from winback.operators import quality, segments, upserts
-from winback.plans import campaigns, partners, reports, trends
+from winback.plans import campaigns, lasting_views, partners, reports, trends
 from winback.session import apply_job_settings, store_dir_for
 from winback.sources import exports
 from winback.sources.readers import Tables, check_part_files, load_tables, table_path
@@ -143,10 +143,12 @@ def join_delivery_performance(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def order_details(spark: SparkSession, tables_dir: str,
                   cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The wide table, written as a stored table and read back."""
+    """The wide table, written as a stored table and read back; lasting views over it follow."""
     t = _tables(spark, tables_dir)
-    return materialize_table(det.order_details(t, cfg), _store(spark, tables_dir), "order_details",
-                             refresh=True)
+    stored = StoredTable(spark, _store(spark, tables_dir), "order_details")
+    details = stored.replace(det.order_details(t, cfg))
+    lasting_views.follow_refresh(stored)
+    return details
 
 
 def materialize_order_details(spark: SparkSession, tables_dir: str,
@@ -548,6 +550,14 @@ def register_views(spark: SparkSession, tables_dir: str,
         f"SELECT '{n}' AS view_name, count(*) AS n_rows FROM {n}" for n in names))
 
 
+def publish_lasting_views(spark: SparkSession, tables_dir: str,
+                          cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Customer features, scores and segments as views that outlast the session."""
+    stored = StoredTable(spark, _store(spark, tables_dir), "order_details")
+    stored.replace(det.order_details(_tables(spark, tables_dir), cfg))
+    return lasting_views.publish_lasting_views(stored, cfg)
+
+
 def orders_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return upserts.orders_upsert(t.orders, _store(spark, tables_dir))
