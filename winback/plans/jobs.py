@@ -34,7 +34,8 @@ from winback.sources import exports
 from winback.sources.readers import Tables, check_part_files, load_tables, table_path
 from winback.sources.schemas import ALL_TABLES
 from winback.sources.store import StoredTable, materialize_table
-from winback.streaming.monitors import ReviewMonitor
+from winback.streaming.monitors import PartialResults, ReviewMonitor
+from winback.streaming.safety import SafetyMonitor
 
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
     apply_job_settings(spark)
@@ -582,18 +583,24 @@ def review_versions_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upserts.merge_review_versions(versions, _store(spark, tables_dir))
 
 
-def _monitor(spark: SparkSession, tables_dir: str, name: str, by_restaurant: bool) -> DataFrame:
-    apply_job_settings(spark)
-    monitor = ReviewMonitor(spark, _store(spark, tables_dir), name, by_restaurant)
+def _read_stream(spark: SparkSession, tables_dir: str, monitor: PartialResults) -> DataFrame:
+    """What the monitor says once it has read the reviews that it hasn't seen yet."""
     # A pattern, as a stream takes a folder or a pattern but no single file.
-    query = monitor.run(f"{tables_dir.rstrip('/')}/fact_ratings.[p]arquet")
-    query.awaitTermination()
+    monitor.run(f"{tables_dir.rstrip('/')}/fact_ratings.[p]arquet").awaitTermination()
     return monitor.result()
 
 
 def sentiment_monitor_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _monitor(spark, tables_dir, "sentiment_monitor", by_restaurant=False)
+    apply_job_settings(spark)
+    return _read_stream(spark, tables_dir, ReviewMonitor(spark, _store(spark, tables_dir), "sentiment_monitor"))
 
 
 def restaurant_rating_monitor_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _monitor(spark, tables_dir, "restaurant_rating_monitor", by_restaurant=True)
+    apply_job_settings(spark)
+    return _read_stream(spark, tables_dir, ReviewMonitor(
+        spark, _store(spark, tables_dir), "restaurant_rating_monitor", by_restaurant=True))
+
+
+def safety_complaint_episodes_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    apply_job_settings(spark)
+    return _read_stream(spark, tables_dir, SafetyMonitor(spark, _store(spark, tables_dir), "safety_complaints"))

@@ -1,10 +1,9 @@
 """Review monitors fed by Structured Streaming.
 
-Each micro-batch is reduced to partial aggregates per key (day, or restaurant
-and day): row count, rating sum and count, score sum and count, negative
-phrases.  A partial is written to its own folder and then named, with its
-batch id, in a commit log.  The monitor's result merges the latest partial of
-every batch id, so
+Each micro-batch is reduced to a partial result: counts and sums per key (day, or
+restaurant and day), or the few reviews that a monitor is about.  A partial is
+written to its own folder and then named, with its batch id, in a commit log.  The
+monitor's result merges the latest partial of every batch id, so
 
 * a late review simply adds to its own day's partials, whatever its lateness
   (no watermark drops it);
@@ -41,24 +40,20 @@ def _partial_aggs() -> list[Column]:
     ]
 
 
-class ReviewMonitor:
-    """Per-day (optionally per restaurant and day) review monitor over a stream."""
+class PartialResults:
+    """A stream of reviews, each micro-batch of which is kept as what `partial` makes of it."""
 
-    def __init__(self, spark: SparkSession, root: str, name: str, by_restaurant: bool = False):
+    def __init__(self, spark: SparkSession, root: str, name: str):
         self.spark = spark
         self.root = f"{root.rstrip('/')}/{name}"
-        self.keys = (["restaurant_id"] if by_restaurant else []) + ["day"]
         self._log = f"{self.root}/_partials_log"
 
-    def _keyed(self, reviews: DataFrame) -> DataFrame:
-        cond = F.col("review_timestamp").isNotNull()
-        if "restaurant_id" in self.keys:
-            cond = cond & F.col("restaurant_id").isNotNull()
-        return reviews.where(cond).withColumn("day", F.to_date("review_timestamp"))
+    def partial(self, reviews: DataFrame) -> DataFrame:
+        raise NotImplementedError
 
     def _write_partial(self, batch: DataFrame, batch_id: int) -> None:
         path = f"{self.root}/partials/batch-{batch_id}-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-        batch.groupBy(*self.keys).agg(*_partial_aggs()).write.mode("errorifexists").parquet(path)
+        self.partial(batch).write.mode("errorifexists").parquet(path)
         entry = self.spark.createDataFrame([(batch_id, time.time_ns(), path)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self._log)
 
@@ -74,29 +69,38 @@ class ReviewMonitor:
         reader = self.spark.readStream.schema(RATINGS.schema).option("maxFileAge", "36500d")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        stream = self._keyed(reader.parquet(source_dir))
-        writer = (stream.writeStream.foreachBatch(self._write_partial)
+        writer = (reader.parquet(source_dir).writeStream.foreachBatch(self._write_partial)
                   .option("checkpointLocation", f"{self.root}/_checkpoint"))
         if available_now:
             writer = writer.trigger(availableNow=True)
         return writer.start()
 
-    def partials(self) -> DataFrame | None:
+    def partials(self) -> DataFrame:
+        """The latest partial of every micro-batch, together."""
+        none = self.partial(self.spark.createDataFrame([], RATINGS.schema))
         log = read_if_there(self.spark, self._log, LOG_SCHEMA)
         if log is None:
-            return None
+            return none
         latest = Window.partitionBy("batch_id").orderBy(F.col("committed_ns").desc())
         # One row per micro-batch: a small, bounded read.
         paths = [r.path for r in log.withColumn("_r", F.row_number().over(latest))
                  .where("_r = 1").collect()]
-        return self.spark.read.parquet(*paths) if paths else None
+        return self.spark.read.schema(none.schema).parquet(*paths)
+
+
+class ReviewMonitor(PartialResults):
+    """Per-day (optionally per restaurant and day) review monitor over a stream."""
+
+    def __init__(self, spark: SparkSession, root: str, name: str, by_restaurant: bool = False):
+        super().__init__(spark, root, name)
+        self.keys = (["restaurant_id"] if by_restaurant else []) + ["day"]
+
+    def partial(self, reviews: DataFrame) -> DataFrame:
+        dated = reviews.dropna(subset=["review_timestamp", *self.keys[:-1]])
+        return dated.withColumn("day", F.to_date("review_timestamp")).groupBy(*self.keys).agg(*_partial_aggs())
 
     def result(self) -> DataFrame:
-        parts = self.partials()
-        if parts is None:
-            parts = self._keyed(self.spark.createDataFrame([], RATINGS.schema)).groupBy(
-                *self.keys).agg(*_partial_aggs())
-        return merge_partials(parts, self.keys)
+        return merge_partials(self.partials(), self.keys)
 
 
 def merge_partials(parts: DataFrame, keys: list[str]) -> DataFrame:
