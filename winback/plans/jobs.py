@@ -28,7 +28,7 @@ from winback.operators import details as det
 from winback.operators import features as feat
 from winback.operators import prepare as prep
 from winback.operators import quality, segments, upserts
-from winback.plans import campaigns, lasting_views, partners, reports, trends
+from winback.plans import campaigns, lasting_views, partners, reports, returns, trends
 from winback.session import apply_job_settings, store_dir_for
 from winback.sources import exports
 from winback.sources.readers import Tables, check_part_files, load_tables, table_path
@@ -458,6 +458,19 @@ def restaurant_value_ranking(spark: SparkSession, tables_dir: str,
     return reports.restaurant_value_ranking(_tables(spark, tables_dir).orders, 20, cfg)
 
 
+# --- customers to come back -------------------------------------------------------------------
+
+def next_month_return_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's chance of ordering next month; the fitted model is stored."""
+    return returns.next_month_returns(_tables(spark, tables_dir),
+                                      StoredTable(spark, _store(spark, tables_dir), "return_model"))
+
+
+def next_month_return_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How near those chances came to what the customers did."""
+    return returns.return_quality(next_month_return_model(spark, tables_dir))
+
+
 # --- restaurant partnerships ------------------------------------------------------------------
 
 def restaurant_performance(spark: SparkSession, tables_dir: str,
