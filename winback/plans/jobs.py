@@ -28,7 +28,7 @@ from winback.operators import details as det
 from winback.operators import features as feat
 from winback.operators import prepare as prep
 from winback.operators import quality, segments, upserts
-from winback.plans import campaigns, lasting_views, partners, reports, returns, trends
+from winback.plans import campaigns, lasting_views, partners, recommendations, reports, returns, trends
 from winback.session import apply_job_settings, store_dir_for
 from winback.sources import exports
 from winback.sources.readers import Tables, check_part_files, load_tables, table_path
@@ -471,6 +471,14 @@ def next_month_return_quality(spark: SparkSession, tables_dir: str) -> DataFrame
     return returns.return_quality(next_month_return_model(spark, tables_dir))
 
 
+def personal_restaurant_recommendations(spark: SparkSession, tables_dir: str,
+                                        cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Five restaurants to try for every customer who can be won back."""
+    t = _tables(spark, tables_dir)
+    return recommendations.personal_recommendations(
+        _segmentation(spark, tables_dir, cfg), t.orders, t.restaurants, segments.RECOVERABLE)
+
+
 # --- restaurant partnerships ------------------------------------------------------------------
 
 def restaurant_performance(spark: SparkSession, tables_dir: str,

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winback.functions.exact import exact_mean, exact_sum
+from winback.functions.flags import is_live
 from winback.operators.prepare import distinct_orders
 from winback.sources.readers import Tables
 from winback.sources.store import StoredTable
@@ -44,7 +45,7 @@ def customer_history(t: Tables, days: list[datetime]) -> DataFrame:
               .select("*", as_of).where(F.col("order_timestamp") < F.add_months("as_of", 1)))
     # The order's age in days on the day in question; below 0 for those that came later.
     age = F.timestamp_diff("SECOND", F.col("order_timestamp"), F.col("as_of")) / 86_400
-    known, live = F.col("order_timestamp") < F.col("as_of"), ~F.col("is_cancelled").eqNullSafe("Y")
+    known, live = F.col("order_timestamp") < F.col("as_of"), is_live("is_cancelled")
     done = known & live
     late = F.col("actual_delivery_time_mins") - F.col("expected_delivery_time_mins")
     when = lambda cond, value: F.when(cond, value)
