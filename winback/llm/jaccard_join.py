@@ -5,12 +5,14 @@ the Jaccard similarity of their sets reaches a threshold.  The join runs in
 three steps:
 
 1. Routing.  Sets of a linked pair differ in at most d shingles, a number that
-   the threshold and the larger set's size fix.  Each set is cut into blocks by
-   shingle hash, so many that a linked pair agrees on whole blocks.  Documents that
-   share a block, directly or through others, form a neighbourhood.  Everything
-   outside it is ruled out without a comparison.  Blocks are as large as that
-   allows (`Similarity.cut`), for a small one may also be found where two
-   documents have no more than a phrase in common.
+   the threshold and the larger set's size fix.  Each large set is cut into blocks by
+   shingle hash, so many that a linked pair agrees on whole blocks.  Blocks are as
+   large as that allows (`Similarity.cut`), for a small one may also be found where two
+   documents have no more than a phrase in common.  Of a small set, the few shingles
+   that the fewest sets have go in place of blocks: if two linked sets shared none of
+   these, too many would differ.  Documents that share a block or such a shingle,
+   directly or through others, form a neighbourhood.  Everything outside it is ruled
+   out without a comparison.
 2. Search.  In a neighbourhood, shingles are hashed into groups, and the
    number of shingles per group makes each document a point.  The points form a
    tree whose nodes keep the largest count per group.  The sum over the groups of
@@ -19,11 +21,11 @@ three steps:
 3. Verification.  Surviving pairs are compared shingle by shingle, unless they
    are connected already.
 
-Only the block keys (two numbers a row) and the sets of documents that share a
+Only the keys (two numbers a row), the shingles of small sets and the sets of documents that share a
 block are shuffled.  A neighbourhood too large for one task is dealt out over
 tiles, each comparing two parts of it.  Equal sets are one point all the way.
-The result loses no link: documents have the same component exactly if a chain
-of links joins them.
+Documents have the same component if a chain of links joins them.  A link between small
+sets is never lost, one between large sets with a chance of about exp(-AGREEING).
 """
 
 from __future__ import annotations
@@ -77,8 +79,7 @@ class Similarity:
 
         Differing shingles fall into blocks at random.  Of the blocks with at least so many shingles,
         a linked pair is expected to agree on AGREEING or more, so the chance that it agrees on none is
-        below exp(-AGREEING).  Small sets can't have that: they get more blocks than differing shingles,
-        two at least, of any size.
+        below exp(-AGREEING).  Small sets can't have that: for them it is (0, 0).
         """
         for least in range(12, 1, -1):
             for blocks in range(top // (2 * least) + 1, top // least * 2):
@@ -86,7 +87,7 @@ class Similarity:
                        * _at_least(least, size * self.percent / 100 / blocks) >= AGREEING
                        for size in (top * 2 // 3, top)):
                     return blocks, least
-        return self.differing_at_most(top) + 2, 0
+        return 0, 0
 
     def size_bands(self, size: int) -> list[int]:
         """The bands in which a set of `size` meets its partners, each named by its largest size.
@@ -101,25 +102,28 @@ class Similarity:
         return bands
 
 
-def _block_keys(shingles: np.ndarray, similarity: Similarity) -> list[np.ndarray]:
-    """A key for each block of a sorted set of shingles, in each of its size bands."""
-    keys = []
+def _block_keys(shingles: np.ndarray, similarity: Similarity) -> tuple[np.ndarray, bool]:
+    """A key for each block of a sorted set of shingles, in each of its size bands that has blocks.
+
+    Also tells whether the set has a band without blocks.
+    """
+    keys, small = [np.zeros(0, np.uint64)], False
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles), dtype=np.uint64)])
     for top in similarity.size_bands(len(shingles)):
         if not similarity.differing_at_most(top):
             continue    # linked sets of this size are equal
         blocks, least = similarity.cut(top)
+        if not blocks:
+            small = True
+            continue
         width = np.uint64((1 << 64) // blocks + 1)
         cuts = np.searchsorted(shingles, np.arange(1, blocks, dtype=np.uint64) * width)
         cuts = np.concatenate([[0], cuts, [len(shingles)]])
         content = sums[cuts[1:]] - sums[cuts[:-1]]
         place = np.arange(blocks, dtype=np.uint64) + (np.uint64(top) << np.uint64(32))
-        sizes = np.diff(cuts)
-        if least or (sizes == 0).sum() < 2:   # else two agreeing blocks could both be empty
-            full = sizes >= max(least, 1)
-            content, place = content[full], place[full]
-        keys.append(mix(content ^ mix(place)))
-    return keys
+        full = np.diff(cuts) >= least
+        keys.append(mix(content[full] ^ mix(place[full])))
+    return np.concatenate(keys), small
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -139,20 +143,42 @@ def set_ids(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _describe(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    none = np.zeros(0, np.uint64)
     for batch in chunks(batches):
         ids = batch.column("doc_id")
-        sets, seen, keys, counts = shingle_sets(batch.column("text"), similarity.width), set(), [], []
+        sets, seen = shingle_sets(batch.column("text"), similarity.width), set()
+        keys, small = [none], [none]
+        n_keys, n_small = np.zeros((2, len(sets)), np.int64)
         prints = set_ids(sets)
-        for shingles, mark in zip(sets, prints.tolist()):
-            own = [] if mark in seen or not len(shingles) else _block_keys(shingles, similarity)
-            seen.add(mark)      # copies in the same chunk would send the same keys
-            keys += own
-            counts.append(sum(map(len, own)))
-        flat = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+        for i, (shingles, mark) in enumerate(zip(sets, prints.tolist())):
+            if mark in seen or not len(shingles):
+                continue        # copies in the same chunk would send the same keys
+            seen.add(mark)
+            own, is_small = _block_keys(shingles, similarity)
+            keys.append(own)
+            small.append(shingles if is_small else none)
+            n_keys[i], n_small[i] = len(own), len(small[-1])
         yield pa.RecordBatch.from_arrays(
             [ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(prints.view(np.int64)),
-             long_lists(flat.view(np.int64), np.array(counts))],
-            ["doc_id", "n_shingles", "set_id", "keys"])
+             long_lists(np.concatenate(keys).view(np.int64), n_keys),
+             long_lists(np.concatenate(small).view(np.int64), n_small)],
+            ["doc_id", "n_shingles", "set_id", "keys", "small"])
+
+
+def _rare_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """(set_id, key): of each small set, so many of its rarest shingles that linked sets share one.
+
+    A set has at least `percent` % of its shingles in common with a linked one, so one of any more
+    than the others.  A shingle that no other set has can't be shared and is only counted.
+    """
+    shingles = tables.store(sets.select("set_id", "n_shingles", F.explode("small").alias("key")).distinct())
+    counts = tables.store(shingles.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1))
+    common = (tables.join_measured(shingles, counts, "key", "inner").groupBy("set_id", "n_shingles")
+              .agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("common")))
+    others = F.expr(f"n_shingles - ceil(n_shingles * {similarity.percent} / 100)")
+    alone = F.col("n_shingles") - F.size("common")
+    n = F.greatest(others + 1 - alone, F.lit(0)).cast("int")
+    return common.select("set_id", F.explode(F.slice("common", F.lit(1), n).key).alias("key"))
 
 
 class CountTree:
@@ -241,10 +267,10 @@ def set_components(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     spark = docs.sparkSession
     described = tables.store(docs.select("doc_id", "text").mapInArrow(
         lambda batches: _describe(batches, similarity),
-        "doc_id bigint, n_shingles bigint, set_id bigint, keys array<bigint>"))
+        "doc_id bigint, n_shingles bigint, set_id bigint, keys array<bigint>, small array<bigint>"))
 
     sets = described.where("n_shingles > 0 and doc_id is not null")
-    keys = sets.select("set_id", F.explode("keys").alias("key"))
+    keys = sets.select("set_id", F.explode("keys").alias("key")).union(tables.store(_rare_shingles(sets, similarity)))
     lows = keys.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
     shared = lows.where("low < high").select("key", "low")
     near = connected_components(
