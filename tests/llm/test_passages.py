@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.test_models import labelled
 from tests.llm.texts import frame, odd_texts, prose
-from winback.llm.fingerprints import changed_passages, fingerprint, likeness, passage_hashes, passages, with_next
+from winback.llm.fingerprints import changed_passages, fingerprint, likeness, passage_hashes, passages
 from winback.llm.licenses import TEMPLATES, known_templates, license_notices
 
 
@@ -28,21 +26,20 @@ def test_an_edit_is_located(spark):
     new = old.replace(old.split()[150], "edited-here", 1)
     row = spark.createDataFrame([(old, new)], "old string, new string").select(
         changed_passages(F.col("old"), F.col("new")).alias("where"),
-        likeness(passage_hashes(F.col("old")), passage_hashes(F.col("new"))).alias("near"),
-        likeness(passage_hashes(F.col("old")), passage_hashes(F.lit(prose(2, 300)))).alias("far")).first()
+        likeness(*(fingerprint(passage_hashes(F.col(c))) for c in ("old", "new"))).alias("near"),
+        likeness(*(fingerprint(passage_hashes(c)) for c in (F.col("old"), F.lit(prose(2, 300))))).alias("far")).first()
     assert any("edited-here" in p for p in row["where"]) and len(row["where"]) <= 4
     assert row.far < 0.1 and 0.9 < row.near < 1
 
 
-def test_next_document_follows_by_descending_id(spark):
-    rows = [(i * 3, f"text {i}") for i in range(700)] + [(None, "no id"), (9, "text 3")]
-    found = Counter((r.doc_id, r.text, r.next_text) for r in with_next(frame(spark, rows)).collect())
-    order = [*sorted(set(rows[:700]), reverse=True), (None, "no id")]
-    expected = Counter((*a, b[1]) for a, b in zip(order, order[1:] + order[:1]))
-    expected[9, "text 3", "text 2"] += 1
-    assert found == expected
-    assert [r.next_text for r in with_next(frame(spark, [(1, "alone")])).collect()] == ["alone"]
-    assert with_next(frame(spark, [])).count() == 0
+def test_a_text_without_blanks_is_cut_too(spark):
+    # Made-up Chinese text, with its last third replaced.
+    old = "".join(chr(0x4E00 + i * 7 % 3000) + ("。" if i % 37 == 36 else "") for i in range(900))
+    new = old[:-300] + "".join(chr(0x5E00 + i) for i in range(300))
+    prints = [fingerprint(passage_hashes(F.lit(text))) for text in (old, new, "", old)]
+    row = spark.range(1).select(likeness(prints[0], prints[1]).alias("near"), likeness(prints[2], prints[2]).alias("none"),
+                                likeness(prints[0], prints[2]).alias("apart"), likeness(prints[0], prints[3]).alias("same")).first()
+    assert 0.4 < row.near < 0.8 and (row.none, row.apart, row.same) == (1, 0, 1)
 
 
 def test_licences_are_found_in_lines_and_paragraphs(spark):

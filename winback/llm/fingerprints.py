@@ -11,16 +11,14 @@ differing passages, locate the edits.  All of it is built-in Spark functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from winback.llm import tables
-from winback.operators.ranks import position
-
 # Up to 20 characters and the rest of the word, or less where a sentence or a line ends.
-PASSAGE = r"[^.!?\n]{0,20}[^.!?\n\x20]*[.!?\n\x20]?"
+# A word counts as no longer than 20 characters more, as some scripts have no blanks.
+PASSAGE = r"[^.!?。！？\n]{0,20}[^.!?。！？\n\x20]{0,20}[.!?。！？\n\x20]?"
 SECTION_PASSAGES = 16   # on average
-BLOCK_DOCS = 256        # neighbours that are brought together in one group
+ROOT_DIGITS, HASH_DIGITS, PASSAGE_DIGITS = 64, 16, 6
 
 
 def passages(text: Column) -> Column:
@@ -49,62 +47,33 @@ def fingerprint(hashes: Column) -> Column:
     return F.concat(root, F.lit(":"), F.array_join(tree, ","))
 
 
+def _sections(print_: Column) -> Column:
+    return F.split(F.substring(print_, ROOT_DIGITS + 2, 2**31 - 1), ",")
+
+
+def _count(sections: Column) -> Column:
+    """How many passages the sections have together."""
+    digits = F.aggregate(sections, F.lit(0), lambda n, s: n + F.length(s) - (HASH_DIGITS + 1))
+    return digits / PASSAGE_DIGITS
+
+
 def likeness(a: Column, b: Column) -> Column:
-    """The share of different passages that two texts have in common: 0 to 1, and 1 for two empty ones."""
-    sizes = F.size(F.array_distinct(a)) + F.size(F.array_distinct(b))
-    return F.when(sizes == 0, 1.0).otherwise(2.0 * F.size(F.array_intersect(a, b)) / sizes)
+    """How much two texts have in common, from their fingerprints alone: 0 to 1, and 1 for equal ones.
+
+    Equal sections count with all their passages.  Only those of differing sections are compared one
+    by one.  What a text repeats counts once.
+    """
+    ours, theirs = _sections(a), _sections(b)
+    same = _count(F.array_intersect(ours, theirs))
+    passages_of = lambda sections: F.array_distinct(F.regexp_extract_all(
+        F.array_join(F.transform(sections, lambda s: F.substring(s, HASH_DIGITS + 2, 2**31 - 1)), ""),
+        F.lit(f".{{{PASSAGE_DIGITS}}}"), F.lit(0)))
+    left, right = passages_of(F.array_except(ours, theirs)), passages_of(F.array_except(theirs, ours))
+    total = 2 * same + F.size(left) + F.size(right)
+    return F.when(total == 0, 1.0).otherwise(2 * (same + F.size(F.array_intersect(left, right))) / total)
 
 
 def changed_passages(old: Column, new: Column) -> Column:
     """The passages of `new` that stand in no section of `old`: where a text was edited, in order."""
     known = passage_hashes(old)
     return F.filter(passages(new), lambda p: ~F.array_contains(known, F.xxhash64(p)))
-
-
-def with_next(docs: DataFrame) -> DataFrame:
-    """`docs` (doc_id, text) plus next_text, the text of the document with the next smaller doc_id.
-
-    The last document is followed by the first.  Documents that share a doc_id
-    follow each other by a hash of their texts; a row that is there twice is one
-    document.  Rows without a doc_id come last.  An empty table gives no rows.
-
-    Only ids are ranked.  Each text then goes to the block of its rank, and the
-    first of a block to the one before as well.
-    """
-    docs = docs.select("doc_id", "text").withColumn("_print", F.xxhash64("text"))
-    keys = docs.select(F.col("doc_id").alias("_id"), F.col("_print").alias("_own")).distinct()
-    placed = tables.store(position(keys, [F.col("_id").desc_nulls_last(), F.col("_own")], "_row"))
-    total = placed.count()
-    spot = lambda block, row: F.struct(block.cast("bigint").alias("block"), row.cast("bigint").alias("row"))
-    row = F.col("_row")
-    block = F.floor(row / BLOCK_DOCS)
-    spots = F.filter(F.array(
-        spot(block, row),
-        F.when((row > 0) & (row % BLOCK_DOCS == 0), spot(block - 1, row)),
-        F.when(row == 0, spot(F.lit((total - 1) // BLOCK_DOCS), F.lit(total)))), lambda s: s.isNotNull())
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_print") == F.col("_own"))
-    dealt = tables.join_measured(docs, placed, same, "inner").select("doc_id", "text", row, F.explode(spots).alias("_at"))
-    following = Window.partitionBy("_at.block").orderBy("_at.row").rangeBetween(1, 1)
-    return (dealt.withColumn("next_text", F.first("text").over(following))
-            .where((F.col("_at.row") == row) & (F.col("_at.block") == block))
-            .select("doc_id", "text", "next_text"))
-
-
-def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per document, its fingerprint and how it compares with an edited text's and a neighbour's.
-
-    The edit replaces the last third of the text by the beginning of the next document.
-    """
-    docs = with_next(tables.read(spark, tables_dir, "documents"))
-    text, third = F.coalesce("text", F.lit("")), F.floor(F.col("n_chars") / 3).cast("int")
-    edited = F.concat(F.substring(text, F.lit(1), F.col("n_chars").cast("int") - third),
-                      F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), third))
-    hashed = (docs.withColumn("n_chars", F.char_length(text).cast("bigint")).withColumn("edited", edited)
-              .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-                      passage_hashes(F.col("text")).alias("own"), passage_hashes(F.col("edited")).alias("edited"),
-                      passage_hashes(F.col("next_text")).alias("next")))
-    return hashed.select(
-        "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"),
-        fingerprint(F.col("edited")).alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("edited")).alias("near_edited"),
-        likeness(F.col("own"), F.col("next")).alias("near_next"))
