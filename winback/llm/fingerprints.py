@@ -11,6 +11,8 @@ differing passages, locate the edits.  All of it is built-in Spark functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,6 +36,11 @@ def _hex(value: Column) -> Column:
     return F.lpad(F.hex(value), 16, "0")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def fingerprint(hashes: Column) -> Column:
     """The tree over a text's passage hashes, written as root:section,section,...
 
@@ -41,10 +48,10 @@ def fingerprint(hashes: Column) -> Column:
     """
     ends = lambda p: F.when(F.pmod(p, F.lit(SECTION_PASSAGES)) == 0, ",").otherwise("")
     sections = F.split(F.array_join(F.transform(hashes, lambda p: F.concat(_hex(p), ends(p))), ""), ",")
-    tree = F.transform(sections, lambda s: F.concat(
+    tree = lambda sections: F.transform(sections, lambda s: F.concat(
         _hex(F.xxhash64(s)), F.lit("="), F.regexp_replace(s, "(.{6}).{10}", "$1")))
-    root = F.sha2(F.array_join(F.transform(sections, lambda s: _hex(F.xxhash64(s))), ""), 256)
-    return F.concat(root, F.lit(":"), F.array_join(tree, ","))
+    root = lambda sections: F.sha2(F.array_join(F.transform(sections, lambda s: _hex(F.xxhash64(s))), ""), 256)
+    return _once(sections, lambda s: F.concat(root(s), F.lit(":"), F.array_join(tree(s), ",")))
 
 
 def _sections(print_: Column) -> Column:
@@ -63,14 +70,20 @@ def likeness(a: Column, b: Column) -> Column:
     Equal sections count with all their passages.  Only those of differing sections are compared one
     by one.  What a text repeats counts once.
     """
-    ours, theirs = _sections(a), _sections(b)
-    same = _count(F.array_intersect(ours, theirs))
-    passages_of = lambda sections: F.array_distinct(F.regexp_extract_all(
-        F.array_join(F.transform(sections, lambda s: F.substring(s, HASH_DIGITS + 2, 2**31 - 1)), ""),
-        F.lit(f".{{{PASSAGE_DIGITS}}}"), F.lit(0)))
-    left, right = passages_of(F.array_except(ours, theirs)), passages_of(F.array_except(theirs, ours))
-    total = 2 * same + F.size(left) + F.size(right)
-    return F.when(total == 0, 1.0).otherwise(2 * (same + F.size(F.array_intersect(left, right))) / total)
+    def passages_of(sections: Column) -> Column:
+        digits = F.array_join(F.transform(sections, lambda s: F.substring(s, HASH_DIGITS + 2, 2**31 - 1)), "")
+        return F.array_distinct(F.regexp_extract_all(digits, F.lit(f".{{{PASSAGE_DIGITS}}}"), F.lit(0)))
+
+    def compare(both: Column) -> Column:
+        same = _count(F.array_intersect(both.a, both.b))
+        left, right = F.array_except(both.a, both.b), F.array_except(both.b, both.a)
+        return _once(F.struct(same.alias("same"), passages_of(left).alias("a"), passages_of(right).alias("b")), share)
+
+    def share(x: Column) -> Column:
+        total = 2 * x.same + F.size(x.a) + F.size(x.b)
+        return F.when(total == 0, 1.0).otherwise(2 * (x.same + F.size(F.array_intersect(x.a, x.b))) / total)
+
+    return _once(F.struct(_sections(a).alias("a"), _sections(b).alias("b")), compare)
 
 
 def changed_passages(old: Column, new: Column) -> Column:
