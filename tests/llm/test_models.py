@@ -75,6 +75,16 @@ def test_no_labelled_text_leaves_all_undetermined(spark):
     assert identify(frame(spark, [])).count() == 0
 
 
+def test_a_language_with_few_documents_is_learned(spark):
+    few = F.pmod(F.xxhash64("id"), F.lit(languages.CALIBRATION_SHARE)) == 0
+    own = spark.range(9000, 20000).where(few & ~tables.held_out(F.col("id"))).first().id
+    rows = [(i, text, lang) for i, text, lang, *_ in labelled(200) if lang != "cc"]
+    docs = frame(spark, [(i, text, lang, "web", 0) for i, text, lang in rows] + [(own, sentence("cc", 1), "cc", "web", 0),
+                                                                                 (8000, sentence("cc", 2))])
+    found = {r.doc_id: (r.lang_pred, r.rejected) for r in identify(docs).collect()}
+    assert found[own] == found[8000] == ("cc", False)
+
+
 def test_probabilities_of_the_next_character_add_up_to_one():
     found, _ = sequences(pa.array([sentence("aa", 1), sentence("aa", 2)]))
     model = KneserNey(*np.unique(found, return_counts=True))
@@ -106,8 +116,15 @@ def test_held_out_toxicity(spark):
     assert by[9000] == by[9001] < 0.5 < by[9002] and len(scores) == 904
 
 
+def test_labels_without_a_document_take_no_place_in_the_sample(spark):
+    docs = frame(spark, [(i, "grumbold" if i % 2 else "fine") for i in range(40)])       # a made-up insult
+    known = spark.range(2000).selectExpr("id as doc_id", "cast(id % 2 as int) as toxic")
+    scores = score_toxicity(docs, train(docs, known, Training(most_texts=40))).collect()
+    assert all((r.score > 0.5) == (r.doc_id % 2 == 1) for r in scores)
+
+
 def test_toxicity_without_labels_or_documents(spark):
     none = spark.createDataFrame([], "doc_id bigint, toxic int")
     weights = train(frame(spark, [(1, "a")]), none)
-    assert [r.score for r in score_toxicity(frame(spark, [(1, "a")]), weights).collect()] == [0.5]
+    assert [r.score < 0.01 for r in score_toxicity(frame(spark, [(1, "a"), (2, None)]), weights).collect()] == [True, True]
     assert score_toxicity(frame(spark, []), weights).count() == 0

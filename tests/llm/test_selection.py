@@ -84,6 +84,11 @@ def test_sources_come_near_their_targets(spark):
     assert mixed == {i: n for i, n in zip(plan["doc_id"], plan["_copies"]) if n}
 
 
+def test_documents_without_an_id_are_drawn_apart(spark):
+    plan = mix_plan(frame(spark, [(None, prose(i, 20), "en", "a", 0) for i in range(1000)])).toPandas()
+    assert abs((plan["_size"] * plan["_copies"]).sum() / plan["_target"][0] - 1) < 0.1
+
+
 def test_mixing_odd_rows(spark):
     assert mix_sources(frame(spark, [])).count() == 0
     rows = [(1, None, None, "a", 0), (2, "", None, None, 0), (None, "x y", None, "b", 0)]

@@ -373,13 +373,15 @@ def identify(docs: DataFrame) -> DataFrame:
     """`docs` (doc_id, text, lang, ...) plus lang_pred, score, characters, entropy and rejected.
 
     The models learn from the rows that have a lang and aren't held out.  Some of
-    those rows calibrate the rejection instead: a text is rejected if it has no
+    those rows calibrate the rejection instead, but for languages that have no others: a text is rejected if it has no
     letter, or if its cross-entropy is above MARGIN times what 999 in 1,000
     of them stay below in its language, and by more than a text of its length may be by chance.  An empty table gives no rows; without any labelled
     row, all texts are `und`.
     """
     labelled = docs.where(~tables.held_out(F.col("doc_id"))).where("lang is not null").select("doc_id", "text", "lang")
     calibrates = F.pmod(F.xxhash64("doc_id"), F.lit(CALIBRATION_SHARE)) == 0
+    learned = [lang for lang, in labelled.where(~calibrates).select("lang").distinct().collect()]
+    calibrates &= F.col("lang").isin(learned)
     training = train(labelled.where(~calibrates))
     known = score_languages(labelled.where(calibrates), training)
     limits = dict(known.where("lang_pred = lang").groupBy("lang")

@@ -63,15 +63,15 @@ def mix_plan(docs: DataFrame, seed: int = 0, **shares) -> DataFrame:
     """`docs` plus _size, _source_size, _target and _copies.  `shares` goes to source_targets.
 
     A text that is NULL or blank has size 0.  Documents of a source without any
-    words stay once.  Rows that repeat a doc_id are repeated alike.  An empty
-    table gives no rows.  Other columns are passed on; their names may not be one of these.
+    words stay once.  Rows that repeat a doc_id are repeated alike, and so are rows
+    without one that have the same text.  An empty table gives no rows.  Other columns are passed on; their names may not be one of these.
     """
     sized = docs.withColumn("_size", word_count(F.col("text")))
     targets = source_targets(sized.select("source", F.col("_size").alias("size")), **shares).select(
         F.col("source").alias("_source"), F.col("source_size").alias("_source_size"),
         F.col("target").alias("_target"), F.col("rate").alias("_rate"))
     return (tables.join_measured(sized, tables.store(targets), F.col("source").eqNullSafe(F.col("_source")), "left")
-            .withColumn("_copies", copies(F.col("_rate"), F.col("doc_id"), seed)).drop("_source", "_rate"))
+            .withColumn("_copies", copies(F.col("_rate"), F.coalesce("doc_id", F.xxhash64("text")), seed)).drop("_source", "_rate"))
 
 
 def mix_sources(docs: DataFrame, seed: int = 0, **shares) -> DataFrame:

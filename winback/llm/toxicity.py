@@ -25,6 +25,7 @@ from winback.llm.words import ALPHANUMERIC, chunks, mix, words
 FEATURE_BITS = 20       # features are hashed to so many bits
 STEM_BYTES = (4, 5, 6)
 SKIP = 1                # words that may stand between the two of a pair
+NEVER = -30.0           # the constant of a model that has seen no label
 
 
 @dataclass(frozen=True)
@@ -84,11 +85,12 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     """The weight of every feature, learned from `docs` (doc_id, text) and `labels` (doc_id, toxic).
 
     A document with several labels is toxic if one says so.  Rows without doc_id
-    or label don't count.  The sample is drawn by a hash of the doc_id.  One task
-    reads it once per pass, in another order each time, and holds a batch at a time.
+    or label don't count, nor do labels without a document.  The sample is drawn by a
+    hash of the doc_id.  One task reads it once per pass, in another order each time,
+    and holds a batch at a time.  Without any label to learn from, no text counts as toxic.
     """
-    labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(
-        F.max("toxic").alias("toxic"))
+    labels = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+              .join(docs.select("doc_id"), "doc_id", "left_semi"))
     sample = tables.store(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.most_texts))
     texts = tables.join_measured(docs.select("doc_id", "text"), sample, "doc_id", "inner")
     passes = (texts.withColumn("run", F.explode(F.sequence(F.lit(1), F.lit(training.passes))))
@@ -97,6 +99,8 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
         lambda batches: _learn(batches, training), "feature bigint, weight double").toPandas()
     weights = np.zeros((1 << FEATURE_BITS) + 1)
     weights[learned["feature"].to_numpy(np.int64)] = learned["weight"]
+    if learned.empty:
+        weights[-1] = NEVER
     return weights
 
 
