@@ -76,6 +76,34 @@ def test_part_of_a_conflicting_feed_changes_nothing(spark, scratch_dir):
         assert sorted(r.total_amount for r in aside.collect()) == [40.0, 41.0, 42.0]
 
 
+def test_a_small_feed_rewrites_only_its_part(spark, scratch_dir):
+    many = [order(f"O{i}", "C1", "R1", "2025-01-01 10:00:00", float(i)) for i in range(500)]
+    assert orders_upsert(tables(spark, orders=many).orders, scratch_dir).count() == 500
+    store = StoredTable(spark, scratch_dir, "orders")
+    before = set(store.live_paths())
+    assert len(before) == 64
+    changed = tables(spark, orders=[order("O7", "C1", "R1", "2025-01-01 10:00:00", -7.0)]).orders
+    merged = {r.order_id: r.total_amount for r in orders_upsert(changed, scratch_dir).collect()}
+    assert merged == {f"O{i}": float(i) if i != 7 else -7.0 for i in range(500)}
+    after = set(store.live_paths())
+    assert len(after) == 64 and len(after - before) == 1
+    orders_upsert(changed.limit(0), scratch_dir)
+    assert set(store.live_paths()) == after
+
+
+def test_a_table_stored_whole_is_split_by_its_next_merge(spark, scratch_dir):
+    numbers = lambda *ids: spark.createDataFrame([(i,) for i in ids], "id bigint")
+    store = StoredTable(spark, scratch_dir, "t")
+    add = lambda new: lambda stored: new if stored is None else stored.union(new).distinct()
+    assert store.merge_parts(numbers().select("id"), add(numbers())).count() == 0
+    store.replace(numbers(*range(50)))
+    for parts in (4, 4, 8):
+        new = numbers(3, 100 + parts)
+        found = sorted(r.id for r in store.merge_parts(new, add(new), parts).collect())
+        assert found == [*range(50), 104, *([108] if parts == 8 else [])]
+        assert len(store.live_paths()) == parts
+
+
 def test_an_unreadable_log_is_an_error_and_no_empty_table(spark, scratch_dir):
     table = StoredTable(spark, scratch_dir, "t")
     table.replace(spark.range(2))

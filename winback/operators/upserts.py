@@ -3,6 +3,7 @@
 Both merges compute the new table state from the stored state and the feed
 with joins, then commit it atomically (see `winback.sources.store`), so
 rerunning a merge, or running it again after a stop, gives the same table.
+Tables merged by key are split by its hash; a feed rewrites only the parts it touches.
 """
 
 from __future__ import annotations
@@ -54,7 +55,7 @@ def orders_upsert(feed: DataFrame, root: str, table: str = "orders",
         clean = _new_rows(clean, aside.read())
         conflicting = _new_rows(conflicting, aside.read())
     aside.append(conflicting)
-    return store.replace(_replace_by_key(store.read() if store.exists() else None, clean, "order_id"))
+    return store.merge_parts(feed.select("order_id"), lambda stored: _replace_by_key(stored, clean, "order_id"))
 
 
 def _new_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
@@ -82,11 +83,13 @@ def _merge_latest(versions: DataFrame, key: str, rank: tuple[str, ...], store: S
     Versions equal in rank are told apart by their other columns, so the order of arrival never
     counts.  One partial + final aggregate: a key with very many versions is one row per task.
     """
-    if store.exists():
-        versions = versions.unionByName(store.read())
     others = [c for c in versions.columns if c != key and c not in rank]
-    newest = versions.groupBy(key).agg(F.max(F.struct(*rank, *others)).alias("newest"))
-    return store.replace(newest.select(key, "newest.*"))
+
+    def newest(stored: DataFrame | None) -> DataFrame:
+        known = versions if stored is None else versions.unionByName(stored)
+        return known.groupBy(key).agg(F.max(F.struct(*rank, *others)).alias("newest")).select(key, "newest.*")
+
+    return store.merge_parts(versions.select(key), newest)
 
 
 def merge_order_updates(orders: DataFrame, updates: DataFrame, root: str, table: str = "current_orders") -> DataFrame:
