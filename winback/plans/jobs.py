@@ -28,7 +28,7 @@ from winback.operators import details as det
 from winback.operators import features as feat
 from winback.operators import prepare as prep
 from winback.operators import quality, segments, upserts
-from winback.plans import campaigns, lasting_views, partners, recommendations, reports, returns, trends
+from winback.plans import campaigns, impact, lasting_views, partners, recommendations, reports, returns, trends
 from winback.session import apply_job_settings, store_dir_for
 from winback.sources import exports
 from winback.sources.readers import Tables, check_part_files, load_tables, table_path
@@ -438,6 +438,26 @@ def segment_history(spark: SparkSession, tables_dir: str, cfg: RecoveryConfig =
     return trends.segment_history(_tables(spark, tables_dir), cutoffs, cfg)
 
 
+def return_time_curves(spark: SparkSession, tables_dir: str, cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return impact.return_time_curves(t.orders, t.deliveries, cfg=cfg)
+
+
+def late_delivery_effect(spark: SparkSession, tables_dir: str, cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return impact.late_delivery_effect(t.orders, t.deliveries, t.restaurants, cfg=cfg)
+
+
+def orders_without_crisis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return impact.orders_without_crisis(t.orders, t.restaurants)
+
+
+def orders_forecast_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How near the forecast of `orders_without_crisis` came in the last month before the crisis."""
+    return impact.forecast_quality(orders_without_crisis(spark, tables_dir))
+
+
 def delivery_outage_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return trends.delivery_outage_days(t.orders, t.deliveries, t.restaurants)
