@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("fact_orders", "fact_order_items", "fact_ratings", "fact_delivery_performance",
-          "dim_customer", "dim_restaurant", "dim_menu_item", "dim_delivery_partner")
+          "fact_order_updates", "dim_customer", "dim_restaurant", "dim_menu_item", "dim_delivery_partner")
 
 
 @pytest.fixture(scope="session")

@@ -43,6 +43,18 @@ def campaign_targets(segments: DataFrame) -> DataFrame:
         _lookup(PLAYBOOK, "segmentation_level_2", "string").alias("action"))
 
 
+def control_groups(targets: DataFrame, campaign: str = "recovery", share: float = 0.1) -> DataFrame:
+    """Customers of a campaign, `share` of them set aside without an offer to measure its effect against.
+
+    The draw depends on the customer and the campaign's name alone, so nobody ever changes groups,
+    and another campaign draws anew.
+    """
+    draw = F.pmod(F.xxhash64("customer_id", F.lit(campaign)), F.lit(1_000_000)) / 1_000_000
+    return targets.where(F.col("action").isNotNull()).select(
+        "customer_id", "segmentation_level_2", "action",
+        F.when(draw < share, "control").otherwise("treated").alias("campaign_group"))
+
+
 def segment_share(counts: DataFrame) -> DataFrame:
     """Each segment pair's share of all customers and of its level-1 group.
 

@@ -1,4 +1,4 @@
-"""What the crisis and late deliveries cost: customers who stay away, and orders that never came."""
+"""What the crisis and late deliveries cost: customers who stay away, orders that never came, revenue taken back."""
 
 from __future__ import annotations
 
@@ -142,3 +142,51 @@ def forecast_quality(forecast: DataFrame) -> DataFrame:
                  F.sum("expected_orders").alias("expected_orders"), F.avg(miss).alias("mean_error"),
                  pct(F.sum(miss), F.sum("n_orders")).alias("error_pct"),
                  pct(F.count_if(F.col("n_orders").between(F.col("low"), F.col("high"))), F.count(F.lit(1))).alias("within_band_pct")))
+
+
+def delay_by_restaurant_load(orders: DataFrame, deliveries: DataFrame, cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Punctuality by how many other orders the restaurant had open when an order came in, per crisis phase.
+
+    Openings count up and deliveries count down.  They are summed within a restaurant's day, on top of
+    what the days before left open, so a restaurant with very many orders is spread over tasks.
+    """
+    placed = (_live_orders(orders).select("order_id", "restaurant_id", "order_timestamp")
+              .join(deliveries.select("order_id", "expected_delivery_time_mins", "actual_delivery_time_mins"), "order_id"))
+    minutes = F.col("actual_delivery_time_mins")
+    opens = F.coalesce(minutes > 0, F.lit(False)).cast("int")
+    done = F.col("order_timestamp") + F.make_dt_interval(mins=minutes.cast("int"))
+    moment = lambda at, change, order: F.struct(at.alias("at"), change.alias("change"), order.alias("is_order"))
+    moments = placed.select("*", opens.alias("opens"), F.inline(F.array(
+        moment(F.col("order_timestamp"), opens, F.lit(True)), moment(done, -opens, F.lit(False)))))
+    moments = moments.where("is_order or opens = 1").withColumn("on", F.to_date("at"))
+    place = ["restaurant_id", "on"]
+    before = Window.partitionBy("restaurant_id").orderBy("on").rowsBetween(Window.unboundedPreceding, -1)
+    carried = moments.groupBy(*place).agg(F.sum("change").alias("left")).select(
+        *place, F.coalesce(F.sum("left").over(before), F.lit(0)).alias("carried"))
+    so_far = Window.partitionBy(*place).orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    slack = F.col("expected_delivery_time_mins") - minutes
+    return (moments.withColumn("open", F.sum("change").over(so_far)).where("is_order").join(carried, place)
+            .groupBy(crisis_phase("order_timestamp", cfg).alias("crisis_phase"),
+                     (F.col("carried") + F.col("open") - F.col("opens")).alias("n_open"))
+            .agg(F.count(F.lit(1)).alias("n_orders"), F.countDistinct("restaurant_id").alias("n_restaurants"),
+                 F.avg(slack).alias("mean_slack_mins"), pct(F.count_if(slack >= 0), F.count(F.lit(1))).alias("on_time_pct")))
+
+
+def revenue_restatement(orders: DataFrame, current: DataFrame) -> DataFrame:
+    """Per month, the revenue first recorded, what later changed it, and the revenue now.
+
+    `current` holds every order's latest version (`upserts.merge_order_updates`).  An order counts in
+    the month of that version.
+    """
+    amount = F.col("total_amount").cast("decimal(18,2)")
+    version = lambda name: (is_live("is_cancelled").alias(f"{name}_live"), amount.alias(name))
+    both = (current.select("order_id", F.trunc("order_timestamp", "month").alias("month"), *version("now"))
+            .join(distinct_orders(orders).select("order_id", *version("then")), "order_id", "left"))
+    was, live = F.coalesce("then_live", F.lit(False)), F.col("now_live")
+    total = lambda when, value: F.coalesce(F.sum(F.when(when, value)), F.lit(0)).cast("double")
+    changed = F.col("then_live").isNull() | (was != live) | ~F.col("then").eqNullSafe(F.col("now"))
+    return both.groupBy("month").agg(
+        F.count(F.lit(1)).alias("n_orders"), F.count_if(changed).alias("n_changed"),
+        total(was, F.col("then")).alias("revenue_recorded"), total(was & ~live, F.col("then")).alias("cancelled_later"),
+        total(was & live, F.col("now") - F.col("then")).alias("amount_change"),
+        total(~was & live, F.col("now")).alias("added_later"), total(live, F.col("now")).alias("revenue_now"))

@@ -54,3 +54,43 @@ SELECT m.crisis_phase, count(*) AS n_late, count(share) AS n_matched, coalesce(a
   100 * avg(share) AS like_return_pct, late_return_pct - like_return_pct AS effect
 FROM matched m LEFT JOIN like_orders o ON o.crisis_phase = m.crisis_phase GROUP BY 1
 """
+
+DELAY_BY_RESTAURANT_LOAD_SQL = f"""
+WITH {_LIVE}, placed AS (
+  SELECT l.*, expected_delivery_time_mins - actual_delivery_time_mins AS slack,
+    order_timestamp + to_minutes(CAST(actual_delivery_time_mins AS BIGINT)) AS done_at
+  FROM live l JOIN fact_delivery_performance p ON p.order_id = l.order_id
+), loads AS (
+  SELECT a.*, (SELECT count(*) FROM placed b WHERE b.restaurant_id = a.restaurant_id AND b.order_id <> a.order_id
+                 AND b.order_timestamp <= a.order_timestamp AND b.done_at > a.order_timestamp) AS n_open
+  FROM placed a
+)
+SELECT crisis_phase, n_open, count(*) AS n_orders, count(DISTINCT restaurant_id) AS n_restaurants,
+  avg(slack) AS mean_slack_mins, 100.0 * count(*) FILTER (WHERE slack >= 0) / count(*) AS on_time_pct
+FROM loads GROUP BY ALL
+"""
+
+REVENUE_RESTATEMENT_SQL = """
+WITH feed AS (SELECT DISTINCT * FROM fact_orders),
+versions AS (
+  SELECT order_id, order_timestamp, total_amount, is_cancelled, order_timestamp AS dated, -1 AS update_id FROM feed
+  UNION ALL
+  SELECT order_id, order_timestamp, total_amount, is_cancelled, updated_at, update_id FROM fact_order_updates
+), now AS (
+  SELECT * FROM versions QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY dated DESC, update_id DESC) = 1
+), amounts AS (
+  SELECT CAST(date_trunc('month', n.order_timestamp) AS DATE) AS month, t.order_id IS NOT NULL AS known,
+    CASE WHEN t.order_id IS NOT NULL AND t.is_cancelled IS DISTINCT FROM 'Y' THEN CAST(t.total_amount AS DECIMAL(18, 2)) END AS recorded,
+    CASE WHEN n.is_cancelled IS DISTINCT FROM 'Y' THEN CAST(n.total_amount AS DECIMAL(18, 2)) END AS current_amount,
+    t.total_amount IS DISTINCT FROM n.total_amount AS other_amount
+  FROM now n LEFT JOIN feed t ON t.order_id = n.order_id
+)
+SELECT month, count(*) AS n_orders,
+  count(*) FILTER (WHERE NOT known OR other_amount OR (recorded IS NULL) <> (current_amount IS NULL)) AS n_changed,
+  coalesce(sum(recorded), 0) AS revenue_recorded,
+  coalesce(sum(recorded) FILTER (WHERE current_amount IS NULL), 0) AS cancelled_later,
+  coalesce(sum(current_amount - recorded), 0) AS amount_change,
+  coalesce(sum(current_amount) FILTER (WHERE recorded IS NULL), 0) AS added_later,
+  coalesce(sum(current_amount), 0) AS revenue_now
+FROM amounts GROUP BY 1
+"""

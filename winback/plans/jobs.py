@@ -28,7 +28,7 @@ from winback.operators import details as det
 from winback.operators import features as feat
 from winback.operators import prepare as prep
 from winback.operators import quality, segments, upserts
-from winback.plans import campaigns, impact, lasting_views, partners, recommendations, reports, returns, trends
+from winback.plans import bundles, campaigns, impact, lasting_views, partners, recommendations, reports, returns, trends
 from winback.session import apply_job_settings, store_dir_for
 from winback.sources import exports
 from winback.sources.readers import Tables, check_part_files, load_tables, table_path
@@ -296,6 +296,11 @@ def campaign_targets(spark: SparkSession, tables_dir: str,
     return campaigns.campaign_targets(_segmentation(spark, tables_dir, cfg))
 
 
+def campaign_control_groups(spark: SparkSession, tables_dir: str, cfg: RecoveryConfig = DEFAULT_CONFIG,
+                            campaign: str = "recovery", share: float = 0.1) -> DataFrame:
+    return campaigns.control_groups(campaign_targets(spark, tables_dir, cfg), campaign, share)
+
+
 def complaint_followup_queue(spark: SparkSession, tables_dir: str,
                              cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
     segs = _segmentation(spark, tables_dir, cfg)
@@ -448,6 +453,21 @@ def late_delivery_effect(spark: SparkSession, tables_dir: str, cfg: RecoveryConf
     return impact.late_delivery_effect(t.orders, t.deliveries, t.restaurants, cfg=cfg)
 
 
+def delay_by_restaurant_load(spark: SparkSession, tables_dir: str, cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return impact.delay_by_restaurant_load(t.orders, t.deliveries, cfg)
+
+
+def revenue_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What later cancellations, refunds and corrections did to each month's revenue; merges the updates first."""
+    return impact.revenue_restatement(_tables(spark, tables_dir).orders, order_updates_merge(spark, tables_dir))
+
+
+def dishes_ordered_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return bundles.dishes_ordered_together(t.orders, t.order_items, t.menu_items)
+
+
 def orders_without_crisis(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return impact.orders_without_crisis(t.orders, t.restaurants)
