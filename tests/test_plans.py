@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
+
 from winback.operators import details, features
+from winback.session import apply_job_settings
 from winback.sources.readers import load_tables
 
 
@@ -22,3 +27,26 @@ def test_feature_scan_prunes_line_columns(spark, small_dir):
     plan = _plan(features.customer_rfm(t))
     line_scan = [ln for ln in plan.splitlines() if "fact_order_items" in ln]
     assert line_scan and all("quantity" not in ln and "unit_price" not in ln for ln in line_scan)
+
+
+@pytest.fixture()
+def moved(spark, capsys):
+    """The columns that each shuffle of a query moves, when no table is small enough for a broadcast."""
+    apply_job_settings(spark)
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+
+    def columns(df) -> list[list[str]]:
+        capsys.readouterr()
+        df.explain("formatted")
+        found = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+        return [re.findall(r"(\w+)#", columns) for columns in found]
+
+    yield columns
+    spark.conf.set(setting, before)
+
+
+def test_the_wide_table_moves_each_line_once(spark, small_dir, moved):
+    shuffles = moved(details.order_details(load_tables(spark, small_dir)))
+    assert sum("item_id" in columns for columns in shuffles) == 1
