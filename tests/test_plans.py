@@ -50,3 +50,8 @@ def moved(spark, capsys):
 def test_the_wide_table_moves_each_line_once(spark, small_dir, moved):
     shuffles = moved(details.order_details(load_tables(spark, small_dir)))
     assert sum("item_id" in columns for columns in shuffles) == 1
+
+
+def test_matched_lines_are_moved_once_and_not_grouped(spark, small_dir, moved):
+    t = load_tables(spark, small_dir)
+    assert sum("item_id" in columns for columns in moved(details.join_orders(t.order_items, t.orders))) == 1
