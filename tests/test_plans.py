@@ -55,3 +55,8 @@ def test_the_wide_table_moves_each_line_once(spark, small_dir, moved):
 def test_matched_lines_are_moved_once_and_not_grouped(spark, small_dir, moved):
     t = load_tables(spark, small_dir)
     assert sum("item_id" in columns for columns in moved(details.join_orders(t.order_items, t.orders))) == 1
+
+
+def test_no_partial_features_are_moved(spark, small_dir, moved):
+    shuffles = moved(features.customer_rfm(load_tables(spark, small_dir)))
+    assert shuffles and not any({"sum", "count", "max"} & set(columns) for columns in shuffles)

@@ -7,17 +7,14 @@ an order, review, delivery, restaurant or courier attribute.  So the rows are
 never materialized.  Instead
 
 * order lines are reduced to (order_id, restaurant_id, n_lines) and reviews
-  to their distinct rows with a copy count, each by a partial + final
-  aggregate, so a hot order or a large group of copied rows is combined
-  map-side before any shuffle;
-* the reduced tables are joined at order grain (all joins keyed on order_id);
+  to their distinct rows with a copy count, after one shuffle by order_id;
+* the reduced tables are joined at order grain, and reuse that partitioning;
 * each joined row carries a weight, n_lines x n_copies, the number of wide-table
   rows it stands for, and every count, sum and mean below is weighted by it.
 
-All features then come out of one `groupBy('customer_id').agg(...)`: a
-partial aggregate per partition, one shuffle of at most one row per customer
-and partition, and a final aggregate, so a customer holding a large share of
-the rows never lands in one task as raw rows.
+All features then come out of one `groupBy('customer_id').agg(...)`.  The rows are
+brought together by customer first: a customer's few orders lie in as many partitions,
+and a row is far smaller than the sums and counts that a partial aggregate would send for it.
 
 `live` means is_cancelled = 0; `pre` means pre_crisis = 1 and `post` means
 pre_crisis = 0 (Crisis and Recovery).  Money, ratings and scores are rounded
@@ -187,7 +184,7 @@ def aggregate_features(rows: DataFrame, cfg: RecoveryConfig = DEFAULT_CONFIG,
     if WEIGHT not in rows.columns:
         rows = rows.withColumn(WEIGHT, F.lit(1).cast("bigint"))
     exprs = _feature_exprs(cfg)
-    return rows.groupBy("customer_id").agg(*(exprs[c].alias(c) for c in columns))
+    return rows.repartition("customer_id").groupBy("customer_id").agg(*(exprs[c].alias(c) for c in columns))
 
 
 def _dimension_attributes(rows: DataFrame, t: Tables, cfg: RecoveryConfig) -> DataFrame:
@@ -210,16 +207,14 @@ def line_grain_rows(t: Tables, cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFram
     orders = prepare_orders(t.orders, cfg).select(
         "order_id", "customer_id", "restaurant_id", "delivery_partner_id", "order_timestamp",
         "pre_crisis", "is_cancelled", "total_amount", "discount_amount")
-    lines = (t.order_items.groupBy("order_id", "restaurant_id")
+    lines = (t.order_items.select("order_id", "restaurant_id").repartition("order_id").groupBy("order_id", "restaurant_id")
              .agg(F.count(F.lit(1)).alias("_lines")))
     reviews = prepare_ratings(
-        reviews_with_keys(t.ratings)
+        reviews_with_keys(t.ratings).drop("review_timestamp").repartition("order_id")
         .groupBy(*REVIEW_KEYS, "rating", "review_text", "sentiment_score")
         .agg(F.count(F.lit(1)).alias("_copies")))
     deliveries = prepare_deliveries(t.deliveries).select("order_id", "delayed_delivery_mins")
-    # Deliveries first: the order side is then hash-partitioned on order_id,
-    # which the line and review joins reuse (their keys include order_id), so
-    # only the small pre-aggregated line and review tables are moved to match.
+    # All four are hash-partitioned on order_id, which every join key includes.
     rows = (orders.join(deliveries, "order_id", "left")
             .join(lines, ["order_id", "restaurant_id"], "inner")
             .join(reviews, list(REVIEW_KEYS), "left")
