@@ -7,6 +7,7 @@ import re
 import pytest
 
 from winback.operators import details, features
+from winback.plans import reports
 from winback.session import apply_job_settings
 from winback.sources.readers import load_tables
 
@@ -60,3 +61,9 @@ def test_matched_lines_are_moved_once_and_not_grouped(spark, small_dir, moved):
 def test_no_partial_features_are_moved(spark, small_dir, moved):
     shuffles = moved(features.customer_rfm(load_tables(spark, small_dir)))
     assert shuffles and not any({"sum", "count", "max"} & set(columns) for columns in shuffles)
+
+
+def test_orders_carry_no_sketch_of_customers(spark, small_dir):
+    plan = _plan(reports.approx_monthly_active_customers(load_tables(spark, small_dir).orders))
+    sketches = [ln for ln in plan.splitlines() if "approx_count_distinct" in ln]
+    assert sketches and all("order_id" not in ln for ln in sketches)
