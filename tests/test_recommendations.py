@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+import numpy as np
 from tests.builders import order, restaurant, tables
 from winback.plans import jobs, recommendations
 from winback.plans.recommendations import recommend
@@ -65,3 +66,10 @@ def test_every_recoverable_customer_gets_recommendations(spark, small_dir):
     chosen = jobs.customer_segmentation(spark, small_dir).where("segmentation_level_1 = 'Recoverable'")
     assert set(found.customer_id) == {r.customer_id for r in chosen.collect()}
     assert found.groupby("customer_id")["rank"].max().eq(5).all() and not found.duplicated(["customer_id", "restaurant_id"]).any()
+
+
+def test_highest_scores_come_first_and_equal_ones_in_order():
+    never = recommendations.NEVER
+    scores = np.array([[1, 3, 3, 2, 3], [never, 5, never, never, never], [0, 0, 0, 0, 0]], np.float32)
+    line, column = recommendations._highest(scores, 2)
+    assert list(zip(line.tolist(), column.tolist())) == [(0, 1), (0, 2), (1, 1), (2, 0), (2, 1)]

@@ -39,6 +39,19 @@ def _numbered(counts: DataFrame, key: str, number: str) -> DataFrame:
     return ranks.position(found, [F.col(key).asc()], number).withColumn(number, F.col(number).cast("int"))
 
 
+def _highest(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of each row's k highest scores above NEVER, best first, of equal ones the first.
+
+    Only what reaches a row's k-th highest score is sorted.
+    """
+    least = np.partition(scores, -k, axis=1)[:, -k, None] if k < scores.shape[1] else NEVER
+    line, column = np.nonzero((scores >= least) & (scores > NEVER))
+    order = np.lexsort((column, -scores[line, column], line))
+    line, column = line[order], column[order]
+    kept = np.arange(len(line)) - np.searchsorted(line, line) < k
+    return line[kept], column[kept]
+
+
 def _best(customers: DataFrame, numbers: np.ndarray, factors: np.ndarray, popular: np.ndarray, k: int) -> DataFrame:
     """(customer_id, place, score): each customer's k best restaurants among `numbers`, by number."""
     shared = customers.sparkSession.sparkContext.broadcast((numbers, factors, popular))
@@ -58,12 +71,10 @@ def _best(customers: DataFrame, numbers: np.ndarray, factors: np.ndarray, popula
                 where = np.minimum(np.searchsorted(places, gone), len(places) - 1)
                 there = places[where] == gone
                 scores[row[there], where[there]] = NEVER
-                best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-                score = np.take_along_axis(scores, best, axis=1)
-                line, column = np.nonzero(score > NEVER)
+                line, column = _highest(scores, k)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("customer_id").take(pa.array(line)), pa.array(places[best[line, column]]),
-                     pa.array(score[line, column].astype(np.float64))], ["customer_id", "place", "score"])
+                    [batch.column("customer_id").take(pa.array(line)), pa.array(places[column]),
+                     pa.array(scores[line, column].astype(np.float64))], ["customer_id", "place", "score"])
 
     return customers.mapInArrow(choose, "customer_id string, place int, score double")
 
