@@ -53,6 +53,19 @@ def test_the_wide_table_moves_each_line_once(spark, small_dir, moved):
     assert sum("item_id" in columns for columns in shuffles) == 1
 
 
+def test_the_wide_table_moves_each_review_once_and_nothing_worked_out(spark, small_dir, moved):
+    shuffles = moved(details.order_details(load_tables(spark, small_dir)))
+    assert sum("review_text" in columns for columns in shuffles) == 1
+    worked_out = {"crisis_phase", "pre_crisis", "delayed_delivery_mins", "review_sentiment", "food_sentiment"}
+    assert not any(worked_out & set(columns) for columns in shuffles)
+
+
+def test_the_wide_table_sorts_no_wide_lines(spark, small_dir):
+    plan = _plan(details.order_details(load_tables(spark, small_dir)))
+    joins = [ln for ln in plan.splitlines() if "menu_item_id" in ln and "Join" in ln]
+    assert joins and all("ShuffledHashJoin" in ln for ln in joins)
+
+
 def test_matched_lines_are_moved_once_and_not_grouped(spark, small_dir, moved):
     t = load_tables(spark, small_dir)
     assert sum("item_id" in columns for columns in moved(details.join_orders(t.order_items, t.orders))) == 1
