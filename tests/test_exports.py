@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from winback.session import apply_job_settings
 from winback.sources.exports import CSV_READ_OPTIONS, export_csv, export_for_bi, register_views
 
 
@@ -40,6 +41,18 @@ def test_export_round_trip_and_rerun(spark, scratch_dir):
     assert {"crisis_phase=Pre-Crisis", "crisis_phase=Crisis", "crisis_phase=Recovery"} <= folders
 
 
+def test_rows_are_not_sorted_to_be_split_by_phase(spark, scratch_dir):
+    apply_job_settings(spark)
+    spark.sql(f"CREATE TABLE made_up_phases (n bigint, crisis_phase string) USING parquet "
+              f"PARTITIONED BY (crisis_phase) LOCATION '{scratch_dir}/phases'")
+    try:
+        plan = spark.sql("EXPLAIN INSERT INTO made_up_phases SELECT id, IF(id > 2, 'Crisis', 'Recovery') FROM range(9)")
+        text = plan.first()[0]
+        assert "WriteFiles" in text and "Sort" not in text
+    finally:
+        spark.sql("DROP TABLE made_up_phases")
+
+
 def test_csv_keeps_every_value(spark, scratch_dir):
     # Made-up texts with all that CSV can lose.
     texts = [None, "", " both ends ", 'a "quoted", text', "line\nbreak", "cr\rlf\r\n", "back\\slash", "\\", '"', "😀", "\t", "null"]
