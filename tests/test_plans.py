@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from winback.operators import details, features
-from winback.plans import reports
+from winback.plans import lasting_views, reports
 from winback.session import apply_job_settings
 from winback.sources.readers import load_tables
 
@@ -76,6 +77,16 @@ def test_no_partial_features_are_moved(spark, small_dir, moved):
     assert shuffles and not any({"sum", "count", "max"} & set(columns) for columns in shuffles)
 
 
+def test_the_lasting_scores_move_only_customers_near_a_border(spark, moved):
+    # Made-up customers, all alike.
+    customers = spark.range(9).select(F.col("id").cast("string").alias("customer_id"), *(
+        F.lit(0).alias(c) for c in features.CUSTOMER_RFM_COLUMNS[1:]))
+    customers.createOrReplaceTempView("made_up_alike")
+    shuffles = moved(spark.sql(lasting_views.scores_sql("made_up_alike")))
+    customers_moved = [columns for columns in shuffles if {"customer_id", "key"} & set(columns)]
+    assert len(customers_moved) == 1 and "border_places" in customers_moved[0]
+
+
 def test_orders_carry_no_sketch_of_customers(spark, small_dir):
     plan = _plan(reports.approx_monthly_active_customers(load_tables(spark, small_dir).orders))
     sketches = [ln for ln in plan.splitlines() if "approx_count_distinct" in ln]

@@ -10,7 +10,10 @@ compare them with the jobs `customer_rfm`, `customer_rfm_scores` and `customer_s
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from winback.config import DEFAULT_CONFIG, RecoveryConfig
 from winback.functions.prep import PREP_BANDS
@@ -18,12 +21,13 @@ from winback.operators import segments as seg
 from winback.operators.details import ORDER_DETAILS_COLUMNS
 from winback.operators.features import CUSTOMER_RFM_COLUMNS
 from winback.operators.quintiles import BUCKETS
+from winback.session import apply_job_settings
 from winback.sources.store import StoredTable
 
 SOURCE = "order_details"
 VIEWS = ("customer_rfm", "customer_rfm_scores", "customer_segmentation")
 
-# The quintile windows are cut into about so many parts per score, at values found in a sample of so many customers.
+# The cuts around the quintile borders lie one in so many of the customers apart, as found in a sample of so many.
 PARTS = 200
 SAMPLE = 100_000
 
@@ -66,59 +70,52 @@ def features_sql(source: str, cfg: RecoveryConfig = DEFAULT_CONFIG) -> str:
 
 
 def scores_sql(source: str) -> str:
-    """`source` with its quintile scores, equal to NTILE over all customers, but sorted in many parts.
+    """`source` with its quintile scores, equal to NTILE over all customers, but never sorted as a whole.
 
-    Rows between two neighbouring cuts are one part.  Rows that equal a cut can be very many, so
-    they are cut again by customer_id, whose order is that of a number made of its first bytes that
-    differ.  A row's rank is its place in its part and the sizes of the parts before.  The cuts come
-    from a sample that depends on customer_id alone; where they lie changes no score.
+    A score is one more than the number of quintile borders that a customer reaches.  The borders are
+    exact: cuts from a sample, close around each border, part the customers by value and customer_id.
+    Counts tell which part holds a border, and only the rows of such parts are sorted.  The sample
+    depends on customer_id alone; where its cuts lie changes no score.
     """
     metrics = {**seg.PRE_SCORES, **seg.POST_SCORES}
-    values = ", ".join(f"STRUCT({i} AS metric, CAST({'-' if descending else ''}{c} AS DOUBLE) + 0D AS value)"
-                       for i, (c, descending) in enumerate(metrics.values()))
-    shares = f"ARRAY({', '.join(f'{i / PARTS}D' for i in range(1, PARTS))})"
-    picked = ",\n    ".join(f"MAX(IF(metric = {i}, score, NULL)) AS {name}" for i, name in enumerate(metrics))
+    values = [f"CAST({'-' if descending else ''}{c} AS DOUBLE) + 0D" for c, descending in metrics.values()]
+    near = [i / PARTS for i in range(1, PARTS) if any(abs(i * BUCKETS - j * PARTS) <= 2 * BUCKETS for j in range(1, BUCKETS))]
+    scores = ",\n  ".join(f"SIZE(FILTER(borders, b -> b.metric = {i} AND b.key <= STRUCT({value} AS value, customer_id))) + 1 AS {name}"
+                          for i, (name, value) in enumerate(zip(metrics, values)))
     return f"""
-WITH ids AS (
-  SELECT COUNT(*) AS n, HEX(MIN(customer_id)) AS low, HEX(MAX(customer_id)) AS high FROM {source}
-), known AS (
-  SELECT n, COALESCE(ARRAY_MIN(FILTER(SEQUENCE(1, LENGTH(high)), i -> SUBSTR(low, i, 1) <> SUBSTR(high, i, 1))), 1) AS differs
-  FROM ids
-), numbered AS (
-  SELECT *, CAST(CONV(RPAD(SUBSTR(HEX(customer_id), (SELECT differs FROM known), 12), 12, '0'), 16, 10) AS DOUBLE) AS id_number,
-    PMOD(XXHASH64(customer_id), GREATEST((SELECT n FROM known) DIV {SAMPLE}, 1)) = 0 AS sampled
-  FROM {source}
-), long AS (
-  SELECT customer_id, id_number, sampled, INLINE(ARRAY({values})) FROM numbered
+WITH long AS (
+  SELECT customer_id, metric, STRUCT(value, customer_id) AS key
+  FROM {source} LATERAL VIEW POSEXPLODE(ARRAY({", ".join(values)})) AS metric, value
+), sampled AS (
+  SELECT metric, SORT_ARRAY(COLLECT_LIST(key)) AS keys
+  FROM long WHERE PMOD(XXHASH64(customer_id), GREATEST((SELECT COUNT(*) FROM {source}) DIV {SAMPLE}, 1)) = 0
+  GROUP BY metric
 ), cuts AS (
-  SELECT metric, ARRAY_DISTINCT(PERCENTILE(value, {shares})) AS cuts, PERCENTILE(id_number, {shares}) AS id_cuts
-  FROM long WHERE sampled GROUP BY metric
+  SELECT MAP_FROM_ENTRIES(COLLECT_LIST(STRUCT(metric,
+    TRANSFORM(ARRAY({", ".join(f"{share}D" for share in near)}), share -> keys[INT(share * SIZE(keys))])))) AS cuts
+  FROM sampled
 ), parted AS (
-  SELECT customer_id, metric, value, SIZE(FILTER(cuts, c -> c < value)) AS part,
-    IF(ARRAY_CONTAINS(cuts, value), SIZE(FILTER(id_cuts, c -> c < id_number)), -1) AS tie_part
-  FROM long JOIN cuts USING (metric)
+  SELECT /*+ BROADCAST(cuts) */ metric, key, COALESCE(SIZE(FILTER(cuts[metric], c -> c <= key)), 0) AS part FROM long CROSS JOIN cuts
 ), sizes AS (
-  SELECT metric, part, tie_part, COUNT(*) AS n FROM parted GROUP BY metric, part, tie_part
-), offsets AS (
-  SELECT metric, part, tie_part, SUM(n) OVER (PARTITION BY metric) AS total,
-    SUM(n) OVER (PARTITION BY metric ORDER BY part, tie_part) - n AS before
+  SELECT metric, part, COUNT(*) AS n FROM parted GROUP BY metric, part
+), places AS (
+  SELECT metric, part, n, SUM(n) OVER (PARTITION BY metric) AS total,
+    SUM(n) OVER (PARTITION BY metric ORDER BY part) - n AS before
   FROM sizes
+), wanted AS (
+  SELECT metric, part, before, FILTER(
+    TRANSFORM(SEQUENCE(1, {BUCKETS - 1}), i -> i * (total DIV {BUCKETS}) + LEAST(i, total % {BUCKETS})),
+    place -> place >= before AND place < before + n) AS border_places
+  FROM places
 ), ranked AS (
-  SELECT customer_id, metric, total,
-    before + ROW_NUMBER() OVER (PARTITION BY metric, part, tie_part ORDER BY value, customer_id) - 1 AS place
-  FROM parted JOIN offsets USING (metric, part, tie_part)
-), scored AS (
-  SELECT customer_id, metric, CAST(IF(place < (total % {BUCKETS}) * (total DIV {BUCKETS} + 1),
-    place DIV (total DIV {BUCKETS} + 1),
-    (place - total % {BUCKETS}) DIV GREATEST(total DIV {BUCKETS}, 1)) + 1 AS INT) AS score
-  FROM ranked
-), scores AS (
-  SELECT customer_id,
-    {picked}
-  FROM scored GROUP BY customer_id
+  SELECT /*+ BROADCAST(w) */ metric, key, border_places, before + ROW_NUMBER() OVER (PARTITION BY metric, part ORDER BY key) - 1 AS place
+  FROM parted JOIN (SELECT * FROM wanted WHERE SIZE(border_places) > 0) w USING (metric, part)
+), borders AS (
+  SELECT COLLECT_LIST(STRUCT(metric, key)) AS borders FROM ranked WHERE ARRAY_CONTAINS(border_places, place)
 )
-SELECT {", ".join(f"s.{c}" for c in CUSTOMER_RFM_COLUMNS)}, {", ".join(metrics)}
-FROM {source} s JOIN scores USING (customer_id)"""
+SELECT /*+ BROADCAST(borders) */ {", ".join(CUSTOMER_RFM_COLUMNS)},
+  {scores}
+FROM {source} CROSS JOIN borders"""
 
 
 def segments_sql(source: str) -> str:
@@ -170,6 +167,9 @@ def publish_lasting_views(details: StoredTable, cfg: RecoveryConfig = DEFAULT_CO
         spark.sql(f"CREATE OR REPLACE VIEW {_name(spark, view)} AS {sql(_name(spark, source))}")
         source = view
     other = spark.newSession()
-    found = [other.table(_name(spark, view)) for view in VIEWS]
-    return spark.createDataFrame([(view, len(df.columns), df.count()) for view, df in zip(VIEWS, found)],
-                                 "view_name string, n_columns int, n_rows bigint")
+    apply_job_settings(other)
+    found = {view: other.table(_name(spark, view)) for view in VIEWS}
+    # One query counts all views, so that what they share is worked out once.
+    counts = reduce(DataFrame.unionByName, (df.agg(F.lit(view).alias("view_name"), F.lit(len(df.columns)).alias("n_columns"),
+                                                   F.count(F.lit(1)).alias("n_rows")) for view, df in found.items()))
+    return spark.createDataFrame(counts.collect(), "view_name string, n_columns int, n_rows bigint")
