Deal the orders of a busy restaurant into parts in the wide table

Symptom: materialize_order_details, which builds the same wide table as order_details, spilled to disk on large tables, and one task ran on long after the others.
Evidence: Building it for order_details on a hundred times sf0.1 (0.91 GB, 34 million lines) spilled 220 MB, 242 per GB of input, all in the one task that sorted the lines, orders and reviews of the restaurant with a tenth of the orders.
Fix: Restaurants with more than a quarter of an average partition's orders are dealt into parts by order_id, each with its own copy of the restaurant and its dishes. Lines and reviews still move once.
Effect: at 1 GB of input CPU 2035 -> 1590 s, shuffle 4.12 -> 4.21 GB, spill 0.08 -> 0.00 GB, read 2.80 -> 2.84 GB, longest task 134 -> 30 s, peak JVM execution memory of a task 1376 -> 550 MB; at 6 GB of input CPU 9848 -> 7469 s, shuffle 29.37 -> 29.96 GB, spill 1.76 -> 0.10 GB, read 16.66 -> 16.90 GB, longest task 453 -> 38 s, peak JVM execution memory of a task 2416 -> 856 MB; with hot keys, at 1 GB of input CPU 1549 -> 1205 s, shuffle 4.08 -> 4.20 GB, spill 0.49 -> 0.12 GB, read 2.09 -> 2.13 GB, longest task 48 -> 21 s, peak JVM execution memory of a task 1158 -> 775 MB.

@@ -3,9 +3,11 @@
 Join plan.  Wide rows are never shuffled.  Deliveries, customers and couriers are joined while there
 is one row per order.  Orders, reviews, lines, restaurants and dishes then meet by restaurant_id: with
 `spark.sql.requireAllClusterKeysForCoPartition=false` all joins whose keys include it reuse that
-partitioning, so each line and each review moves once.  What can be worked out from an order or a review
-is added after its last move.  Deliveries, restaurants and dishes are looked up in hash tables, so only narrow
-lines are sorted.  Lines and reviews are joined as they are, so repeated rows stay repeated.
+partitioning, so each line and each review moves once.  A busy restaurant's orders are dealt into parts, each
+with its own copy of the restaurant and its dishes, so no task has to hold all of them.  What can be worked
+out from an order or a review is added after its last move.  Deliveries, restaurants and dishes are looked up
+in hash tables, so only narrow lines are sorted.  Lines and reviews are joined as they are, so repeated rows
+stay repeated.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from winback.operators.prepare import (
     prepare_restaurants,
     with_order_labels,
 )
+from winback.session import shuffle_partitions
 from winback.sources.readers import Tables
 
 REVIEW_KEYS = ("order_id", "customer_id", "restaurant_id")
@@ -163,6 +166,39 @@ def join_delivery_performance(order_items: DataFrame, orders: DataFrame,
     return _lines_with(order_items, orders, d, ["order_id"], cols)
 
 
+# --- busy restaurants -------------------------------------------------------------------------
+
+PART = "_part"
+PARTS_PER_PARTITION = 4
+
+
+def busy_restaurants(orders: DataFrame) -> DataFrame:
+    """The restaurants whose orders are dealt into several parts, with the number of parts in `_parts`.
+
+    A part has at most a quarter of an average shuffle partition, so parts fill the partitions evenly.
+    However many restaurants there are, fewer than four per partition can be busy.
+    """
+    n_parts = PARTS_PER_PARTITION * shuffle_partitions(orders.sparkSession)
+    part_size = orders.agg(F.count(F.lit(1)) / n_parts).scalar()
+    return (orders.groupBy("restaurant_id").agg(F.count(F.lit(1)).alias("_orders"))
+            .select("restaurant_id", F.ceil(F.col("_orders") / part_size).alias("_parts"))
+            .where(F.col("_parts") > 1))
+
+
+def with_part(df: DataFrame, busy: DataFrame) -> DataFrame:
+    """Adds the part of its restaurant that a row belongs to: the same for all rows of an order."""
+    part = F.pmod(F.xxhash64("order_id"), F.col("_parts"))
+    return (df.join(F.broadcast(busy), "restaurant_id", "left")
+            .withColumn(PART, F.coalesce(part, F.lit(0))).drop("_parts"))
+
+
+def in_every_part(df: DataFrame, busy: DataFrame) -> DataFrame:
+    """Repeats what belongs to a restaurant for each of the restaurant's parts."""
+    parts = F.sequence(F.lit(0).cast("bigint"), F.coalesce("_parts", F.lit(1)) - 1)
+    return (df.join(F.broadcast(busy), "restaurant_id", "left")
+            .withColumn(PART, F.explode(parts)).drop("_parts"))
+
+
 # --- the wide table ---------------------------------------------------------------------------
 
 def order_details(t: Tables, cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -178,15 +214,17 @@ def order_details(t: Tables, cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
         "delivery_partner_id", "partner_name", F.col("city").alias("delivery_partner_city"),
         "vehicle_type", "employment_type", "avg_rating",
         F.col("is_active").alias("is_delivery_partner_active")))
+    busy = busy_restaurants(t.orders)
+    restaurant = ["restaurant_id", PART]
     orders = (distinct_orders(t.orders)
               .join(t.deliveries.hint("shuffle_hash"), "order_id", "left")
               .join(cust, "customer_id", "left")
-              .join(couriers, "delivery_partner_id", "left")
-              .repartition("restaurant_id"))
-    reviews = prepare_ratings(reviews_with_keys(t.ratings).repartition("restaurant_id"))
+              .join(couriers, "delivery_partner_id", "left"))
+    orders = with_part(orders, busy).repartition(*restaurant)
+    reviews = prepare_ratings(with_part(reviews_with_keys(t.ratings), busy).repartition(*restaurant))
     # restaurant_id comes first in the keys: rows of one restaurant stand together and are stored in less space.
     order_side = (with_order_labels(prepare_deliveries(orders), cfg)
-                  .join(reviews, ["restaurant_id", "order_id", "customer_id"], "left"))
+                  .join(reviews, [*restaurant, "order_id", "customer_id"], "left"))
 
     rest = (prepare_restaurants(t.restaurants).select(
         "restaurant_id", "restaurant_name", F.col("city").alias("restaurant_city"),
@@ -195,10 +233,10 @@ def order_details(t: Tables, cfg: RecoveryConfig = DEFAULT_CONFIG) -> DataFrame:
     dishes = (prepare_menu_items(t.menu_items).select(
         "menu_item_id", "restaurant_id", "item_name", "category", "is_veg",
         F.col("price").alias("menu_price")))
-    return (t.order_items.repartition("restaurant_id")
-            .join(order_side, ["restaurant_id", "order_id"], "inner")
-            .join(rest.hint("shuffle_hash"), "restaurant_id", "left")
-            .join(dishes.hint("shuffle_hash"), ["menu_item_id", "restaurant_id"], "left")
+    return (with_part(t.order_items, busy).repartition(*restaurant)
+            .join(order_side, [*restaurant, "order_id"], "inner")
+            .join(in_every_part(rest, busy).hint("shuffle_hash"), restaurant, "left")
+            .join(in_every_part(dishes, busy).hint("shuffle_hash"), ["menu_item_id", *restaurant], "left")
             .select(*ORDER_DETAILS_COLUMNS))
 
 
