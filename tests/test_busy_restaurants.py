@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import COURIER, customer, delivery, line, order, restaurant, review, tables
 from winback.operators import details
 from winback.session import apply_job_settings
+from winback.sources import exports
 
 
 @pytest.fixture()
@@ -27,18 +28,28 @@ def one_busy_restaurant(spark):
         menu=[("M1", "R1", "Soup", "Starter", "Y", 10.0), ("M2", "R2", "Rice", "Main", "N", 10.0)])
 
 
-def test_no_task_holds_all_lines_of_a_busy_restaurant(spark, one_busy_restaurant):
+@pytest.fixture()
+def small_partitions_kept(spark):
     apply_job_settings(spark)
     setting = "spark.sql.adaptive.coalescePartitions.enabled"
     spark.conf.set(setting, "false")
-    try:
-        wide = details.order_details(one_busy_restaurant).where("restaurant_id = 'R1'")
-        tasks = [r["count"] for r in wide.groupBy(F.spark_partition_id()).count().collect()]
-    finally:
-        spark.conf.set(setting, "true")
+    yield
+    spark.conf.set(setting, "true")
+
+
+def test_no_task_holds_all_lines_of_a_busy_restaurant(one_busy_restaurant, small_partitions_kept):
+    wide = details.order_details(one_busy_restaurant).where("restaurant_id = 'R1'")
+    tasks = [r["count"] for r in wide.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(tasks) == 202 and max(tasks) < 101
 
 
+def test_no_task_exports_all_lines_of_a_busy_restaurant(spark, one_busy_restaurant, small_partitions_kept, scratch_dir):
+    exports.export_for_bi(details.order_details(one_busy_restaurant), one_busy_restaurant.customers, scratch_dir)
+    lines = spark.read.parquet(f"{scratch_dir}/order_details").where("restaurant_id = 'R1'")
+    files = [r["count"] for r in lines.groupBy(F.input_file_name()).count().collect()]
+    assert sum(files) == 202 and max(files) < 101
+
+
 def test_every_part_of_a_busy_restaurant_has_its_dishes_and_reviews(spark, one_busy_restaurant):
     apply_job_settings(spark)
     rows = details.order_details(one_busy_restaurant).collect()
